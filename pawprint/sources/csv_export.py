@@ -33,8 +33,12 @@ RECORD_TYPE = T.StructType(
     ]
 )
 
+LINE_EFFECT_TYPE = T.StructType(
+    [T.StructField("from_out", T.BooleanType()), T.StructField("from_in", T.BooleanType())]
+)
+
 
-@F.pandas_udf("struct<from_out:boolean,from_in:boolean>")
+@F.pandas_udf(LINE_EFFECT_TYPE)
 def _line_effect(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(
         {
