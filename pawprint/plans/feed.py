@@ -151,15 +151,15 @@ FROM f GROUP BY day"""
 
 CREATOR_COMMENT_CHANGES_SQL = """
 WITH v AS (SELECT DISTINCT * FROM comment_log),
-c AS (SELECT comment_id, arg_min(creator_name, ingested_at) AS creator_name,
-             arg_min(comment, ingested_at) AS first_comment, arg_max(comment, ingested_at) AS last_comment,
-             arg_max(is_deleted, ingested_at) AS deleted, count(DISTINCT ingested_at) AS nv,
-             arg_min(comment IS NULL, ingested_at) AS first_null, arg_max(comment IS NULL, ingested_at) AS last_null
-      FROM v GROUP BY comment_id)
+r AS (SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY ingested_at) AS up,
+             row_number() OVER (PARTITION BY comment_id ORDER BY ingested_at DESC) AS down,
+             count(*) OVER (PARTITION BY comment_id) AS nv FROM v),
+c AS (SELECT f.comment_id, f.creator_name, f.comment AS first_comment, l.comment AS last_comment,
+             l.is_deleted AS deleted, f.nv
+      FROM (SELECT * FROM r WHERE up = 1) f JOIN (SELECT * FROM r WHERE down = 1) l USING (comment_id))
 SELECT creator_name, count(*) AS n_comments, count(*) FILTER (WHERE nv > 1) AS n_redelivered,
        count(*) FILTER (WHERE deleted) AS n_deleted,
-       count(*) FILTER (WHERE NOT deleted AND (first_null <> last_null
-                        OR (NOT first_null AND first_comment <> last_comment))) AS n_edited
+       count(*) FILTER (WHERE NOT deleted AND first_comment IS DISTINCT FROM last_comment) AS n_edited
 FROM c GROUP BY creator_name"""
 
 SURVEY_LATEST_SQL = """
