@@ -18,6 +18,27 @@ TOKEN_PATTERN = "[a-z0-9_]+"
 # Pet-owner phrases of the keyword rule, matched as case-sensitive substrings.
 OWNER_PHRASES = ("dog", "I have a dog", "cat", "I have a cat", "my puppy", "my pup", "my kitty")
 
+# Spark's default English stop-word list (StopWordsRemover, "english"), 181 words in its order.
+ENGLISH_STOP_WORDS = (
+    "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours", "yourself",
+    "yourselves", "he", "him", "his", "himself", "she", "her", "hers", "herself", "it", "its",
+    "itself", "they", "them", "their", "theirs", "themselves", "what", "which", "who", "whom",
+    "this", "that", "these", "those", "am", "is", "are", "was", "were", "be", "been", "being",
+    "have", "has", "had", "having", "do", "does", "did", "doing", "a", "an", "the", "and", "but",
+    "if", "or", "because", "as", "until", "while", "of", "at", "by", "for", "with", "about",
+    "against", "between", "into", "through", "during", "before", "after", "above", "below", "to",
+    "from", "up", "down", "in", "out", "on", "off", "over", "under", "again", "further", "then",
+    "once", "here", "there", "when", "where", "why", "how", "all", "any", "both", "each", "few",
+    "more", "most", "other", "some", "such", "no", "nor", "not", "only", "own", "same", "so",
+    "than", "too", "very", "s", "t", "can", "will", "just", "don", "should", "now", "i'll",
+    "you'll", "he'll", "she'll", "we'll", "they'll", "i'd", "you'd", "he'd", "she'd", "we'd",
+    "they'd", "i'm", "you're", "he's", "she's", "it's", "we're", "they're", "i've", "we've",
+    "you've", "they've", "isn't", "aren't", "wasn't", "weren't", "haven't", "hasn't", "hadn't",
+    "don't", "doesn't", "didn't", "won't", "wouldn't", "shan't", "shouldn't", "mustn't", "can't",
+    "couldn't", "cannot", "could", "here's", "how's", "let's", "ought", "that's", "there's",
+    "what's", "when's", "where's", "who's", "why's", "would",
+)
+
 # Words removed before topic counts, on top of Spark's default English stop-word list.
 CUSTOM_STOP_WORDS = (
     "im", "get", "got", "one", "hes", "shes", "dog", "dogs", "cats", "cat", "kitty", "much",
@@ -34,17 +55,10 @@ def tokens(text: Column | str, pattern: str = TOKEN_PATTERN) -> Column:
                                 F.lit(pattern), 0)
 
 
-def english_stop_words() -> list[str]:
-    """Spark's default English stop-word list (181 words)."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    return list(StopWordsRemover.loadDefaultStopWords("english"))
-
-
 def stop_words(extra: Iterable[str] = CUSTOM_STOP_WORDS) -> list[str]:
     """Default English stop words plus ``extra``, lower-cased, without repeats."""
     seen: dict[str, None] = {}
-    for w in [*english_stop_words(), *extra]:
+    for w in [*ENGLISH_STOP_WORDS, *extra]:
         seen.setdefault(w.lower(), None)
     return list(seen)
 
