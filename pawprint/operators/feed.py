@@ -30,7 +30,10 @@ def latest_versions(
     aggs = [F.max_by(F.struct(*carried), "ingested_at").alias("_cur")]
     if with_version_count:
         aggs.append(F.count_distinct("ingested_at").alias("n_versions"))
-    out = log.groupBy("comment_id").agg(*aggs)
+    # Re-deliveries are a few percent of rows, so a map-side partial aggregate would sort every
+    # input partition for almost no reduction; shuffling on comment_id first lets the sort-based
+    # aggregate run once, after the shuffle.
+    out = log.repartition("comment_id").groupBy("comment_id").agg(*aggs)
     cols = [F.col("comment_id")] + [F.col(f"_cur.{c}").alias(c) for c in carried]
     if with_version_count:
         cols.append(F.col("n_versions"))
@@ -59,7 +62,7 @@ def comments_with_text(
 
 def feed_row_counts(log: DataFrame) -> DataFrame:
     """Raw rows, current comments, current comments with text and deleted comments, in one pass."""
-    per_comment = log.groupBy("comment_id").agg(
+    per_comment = log.repartition("comment_id").groupBy("comment_id").agg(
         F.max_by(F.struct("is_deleted", "comment"), "ingested_at").alias("_cur"),
         F.count(F.lit(1)).alias("_rows"),
     )

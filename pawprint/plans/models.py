@@ -35,8 +35,7 @@ def labeled_features(spark: SparkSession, root: str) -> DataFrame:
     """comment_id, label and averaged word-vector features of every current comment with text."""
     vectors = read_table(spark, root, "word_vectors")
     lab = tm.with_tokens(labeled(spark, root, ())).select("comment_id", "label", "tokens")
-    feats = ft.mean_word_vectors(lab.select("comment_id", "tokens"), vectors, ft.vector_dims(vectors))
-    return lab.select("comment_id", "label").join(feats, "comment_id")
+    return ft.mean_word_vectors(lab, vectors, ft.vector_dims(vectors), keep=["label"])
 
 
 def index_categorical_dimensions(spark: SparkSession, root: str, max_categories: int = 4) -> DataFrame:

@@ -103,34 +103,38 @@ def parse_export_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
         "file_id", "line_no", "line", "block", F.col("_fx.from_out").alias("lo"), F.col("_fx.from_in").alias("li")
     )
 
-    # 1. Each block's composed function, folded in line order over at most block_lines values.
-    fold = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("line_no", "lo", "li"))),
-        F.struct(F.lit(False).alias("o"), F.lit(True).alias("i")),
-        lambda acc, x: F.struct(_apply(x["lo"], x["li"], acc["o"]).alias("o"),
-                                _apply(x["lo"], x["li"], acc["i"]).alias("i")),
+    # 1. Per block, folded in line order over at most block_lines values: for either entering
+    #    state (outside / inside quotes), the state after the block and the block's last line
+    #    that starts a record.
+    def step(acc, x):
+        nxt = []
+        for state, last in (("o", "o_last"), ("i", "i_last")):
+            nxt.append(_apply(x["lo"], x["li"], acc[state]).alias(state))
+            nxt.append(F.when(~acc[state], x["line_no"]).otherwise(acc[last]).alias(last))
+        return F.struct(*nxt)
+
+    init = F.struct(F.lit(False).alias("o"), F.lit(None).cast("int").alias("o_last"),
+                    F.lit(True).alias("i"), F.lit(None).cast("int").alias("i_last"))
+    fold = F.aggregate(F.array_sort(F.collect_list(F.struct("line_no", "lo", "li"))), init, step)
+    blocks = base.groupBy("file_id", "block").agg(fold.alias("_f")).select(
+        "file_id", "block", F.col("_f.o").alias("bo"), F.col("_f.i").alias("bi"),
+        F.col("_f.o_last").alias("o_last"), F.col("_f.i_last").alias("i_last"),
     )
-    blocks = base.groupBy("file_id", "block").agg(
-        fold.alias("_f"),
-    ).select("file_id", "block", F.col("_f.o").alias("bo"), F.col("_f.i").alias("bi"))
 
-    # 2. State entering each block (False = outside quotes; a file starts outside).
+    # 2. State entering each block (False = outside quotes; a file starts outside), and the last
+    #    record start in any earlier block of the file.
     blocks = with_entering_state(blocks, ["file_id"], "block", "bo", "bi", F.lit(False), "block_in")
-    # 3. State entering each line.
-    lines_b = base.join(blocks.select("file_id", "block", "block_in"), ["file_id", "block"])
-    lines_b = with_entering_state(lines_b, ["file_id", "block"], "line_no", "lo", "li", F.col("block_in"), "line_in")
-    starts = lines_b.withColumn("_start", F.when(~F.col("line_in"), F.col("line_no")))
+    blocks = blocks.withColumn("_last", F.when(F.col("block_in"), F.col("i_last")).otherwise(F.col("o_last")))
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_id", "block", "block_in", F.max("_last").over(earlier).alias("_prev_start"))
 
-    # Record of each line: the last record start at or before it, looking back across blocks.
+    # 3. State entering each line, and the record each line belongs to.
+    lines_b = base.join(blocks, ["file_id", "block"])
+    lines_b = with_entering_state(lines_b, ["file_id", "block"], "line_no", "lo", "li", F.col("block_in"), "line_in")
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    starts = starts.withColumn("_rec_in_block", F.max("_start").over(in_block))
-    last_start = starts.groupBy("file_id", "block").agg(F.max("_start").alias("_blk_last"))
-    prev = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last_start = last_start.withColumn("_prev_start", F.max("_blk_last").over(prev)).select(
-        "file_id", "block", "_prev_start"
-    )
-    tagged = starts.join(last_start, ["file_id", "block"]).withColumn(
-        "first_line_no", F.coalesce("_rec_in_block", "_prev_start").cast("int")
+    tagged = lines_b.withColumn(
+        "first_line_no",
+        F.coalesce(F.max(F.when(~F.col("line_in"), F.col("line_no"))).over(in_block), F.col("_prev_start")).cast("int"),
     )
 
     records = tagged.groupBy("file_id", "first_line_no").agg(

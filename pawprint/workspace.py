@@ -32,3 +32,15 @@ def job_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> st
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder, for one run's scratch output."""
     return f"{checkpoint_root(spark)}/pawprint-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` computed once and saved to the checkpoint folder, cutting its lineage.
+
+    Used for small aggregated tables that several later steps read; without a checkpoint
+    folder the plan is returned unchanged (recomputed by each reader, same result).
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
