@@ -24,14 +24,19 @@ def owner_label(latest: DataFrame) -> DataFrame:
     return latest.select("user_id", owner.alias("owner"))
 
 
-def keyword_survey_agreement(labeled: DataFrame, survey_labels: DataFrame) -> DataFrame:
-    """Confusion counts, precision and recall of keyword owners against surveyed owners."""
-    kw = (
+def keyword_owner_users(labeled: DataFrame) -> DataFrame:
+    """Per usable integer user id: ``kw`` 1 if any of its comments has label 1, else 0."""
+    return (
         labeled.select(parse_user_id("userid").alias("user_id"), "label")
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.max("label").alias("kw"))
     )
+
+
+def keyword_survey_agreement(labeled: DataFrame, survey_labels: DataFrame) -> DataFrame:
+    """Confusion counts, precision and recall of keyword owners against surveyed owners."""
+    kw = keyword_owner_users(labeled)
     both = kw.join(survey_labels.where(F.col("owner").isNotNull()), "user_id")
     k, s = F.col("kw") == 1, F.col("owner")
     counts = both.agg(

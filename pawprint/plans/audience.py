@@ -262,3 +262,38 @@ PREDICTED_CREATOR_OWNER_AUDIENCE_SQL = LABELED_COMMENTS_SQL + _SCORED_SQL + """
 SELECT x.creator_name, count(*) AS n_commenters, count(*) FILTER (WHERE po.o) AS n_owners
 FROM (SELECT DISTINCT creator_name, userid FROM pl) x JOIN po ON x.userid IS NOT DISTINCT FROM po.userid
 GROUP BY x.creator_name"""
+
+
+def owner_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel market: distinct commenters on known channels of that country, owners among
+    them (owner status from all comments) and the share, to compare markets."""
+    pairs = aud.owner_pairs(labeled(spark, root, ("creator_name", "userid")), ["creator_name"])
+    profiles = read_table(spark, root, "creator_profiles").select("creator_name", "country")
+    per_user = pairs.join(profiles, "creator_name").groupBy("country", "userid").agg(F.max("is_owner").alias("o"))
+    out = per_user.groupBy("country").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_commenters"), F.sum("o").cast("bigint").alias("n_owners")
+    )
+    return out.select("country", "n_commenters", "n_owners",
+                      rounded_ratio(F.col("n_owners"), F.col("n_commenters")).alias("owner_share"))
+
+
+def creator_monthly_owner_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per creator and UTC month of posting: distinct commenters and owners among them (owner
+    status from all comments), to see which channels gain owner viewers."""
+    df = labeled(spark, root, ("creator_name", "userid", "posted_at")).withColumn("month", utc_month("posted_at"))
+    return aud.key_owner_audience(df, ("creator_name", "month")).select(
+        "creator_name", "month", "n_commenters", "n_owners")
+
+
+OWNER_SHARE_BY_COUNTRY_SQL = LABELED_COMMENTS_SQL + _OWNERS_SQL + """
+SELECT country, count(*) AS n_commenters, count(*) FILTER (WHERE o = 1) AS n_owners,
+       round(count(*) FILTER (WHERE o = 1) / count(*)::DOUBLE, 3) AS owner_share FROM (
+  SELECT DISTINCT p.country, l.userid, o.o
+  FROM lab l JOIN creator_profiles p ON l.creator_name = p.creator_name
+  JOIN owners o ON l.userid IS NOT DISTINCT FROM o.userid)
+GROUP BY country"""
+
+CREATOR_MONTHLY_OWNER_AUDIENCE_SQL = LABELED_COMMENTS_SQL + _OWNERS_SQL + """
+SELECT p.creator_name, p.month, count(*) AS n_commenters, count(*) FILTER (WHERE o.o = 1) AS n_owners
+FROM (SELECT DISTINCT creator_name, date_trunc('month', (posted_at AT TIME ZONE 'UTC'))::DATE AS month, userid FROM lab) p
+JOIN owners o ON p.userid IS NOT DISTINCT FROM o.userid GROUP BY p.creator_name, p.month"""

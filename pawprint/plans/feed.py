@@ -180,3 +180,32 @@ SELECT count(*) FILTER (WHERE k = 1 AND owner) AS tp, count(*) FILTER (WHERE k =
        count(*) FILTER (WHERE k = 0 AND owner) AS fn, count(*) FILTER (WHERE k = 0 AND NOT owner) AS tn,
        tp / nullif(tp + fp, 0)::DOUBLE AS precision, tp / nullif(tp + fn, 0)::DOUBLE AS recall
 FROM kw JOIN s USING (user_id) WHERE owner IS NOT NULL"""
+
+
+def survey_owner_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of surveyed users whose latest answer says they own a dog or a cat, beside the
+    keyword owner share of the same users, as a check on the size of the segment."""
+    labels = survey_owner_labels(spark, root)
+    kw = sv.keyword_owner_users(labeled(spark, root, ("userid",)))
+    joined = labels.join(kw, "user_id", "left")
+    return joined.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_surveyed"),
+        F.count("owner").cast("bigint").alias("n_answered"),
+        F.count(F.when(F.col("owner"), 1)).cast("bigint").alias("n_survey_owners"),
+        F.count(F.when(F.col("owner").isNotNull() & (F.col("kw") == 1), 1)).cast("bigint").alias("n_keyword_owners"),
+    ).select(
+        "n_surveyed", "n_answered", "n_survey_owners", "n_keyword_owners",
+        F.round(F.col("n_survey_owners") / F.nullif(F.col("n_answered"), F.lit(0)), 3).alias("survey_share"),
+        F.round(F.col("n_keyword_owners") / F.nullif(F.col("n_answered"), F.lit(0)), 3).alias("keyword_share"),
+    )
+
+
+SURVEY_OWNER_SHARE_SQL = LABELED_COMMENTS_SQL + r"""
+, kw AS (SELECT trim(userid, ' ' || chr(9))::BIGINT AS user_id, max(label) AS k FROM lab
+         WHERE regexp_full_match(userid, '[ \t]*[0-9]{1,18}[ \t]*') GROUP BY 1)
+, s AS (""" + SURVEY_OWNER_LABELS_SQL + """)
+SELECT count(*) AS n_surveyed, count(owner) AS n_answered, count(*) FILTER (WHERE owner) AS n_survey_owners,
+       count(*) FILTER (WHERE owner IS NOT NULL AND k = 1) AS n_keyword_owners,
+       round(count(*) FILTER (WHERE owner) / nullif(count(owner), 0)::DOUBLE, 3) AS survey_share,
+       round(count(*) FILTER (WHERE owner IS NOT NULL AND k = 1) / nullif(count(owner), 0)::DOUBLE, 3) AS keyword_share
+FROM s LEFT JOIN kw USING (user_id)"""

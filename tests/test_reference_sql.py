@@ -65,6 +65,10 @@ CASES = {
     "comment_embeddings": (models.comment_embeddings, models.COMMENT_EMBEDDINGS_SQL),
     "stream_daily_owner_comments": (streams.stream_daily_owner_comments, streams.STREAM_DAILY_OWNER_COMMENTS_SQL),
     "comment_upsert_stream": (streams.comment_upsert_stream, streams.COMMENT_UPSERT_STREAM_SQL),
+    "owner_share_by_country": (audience.owner_share_by_country, audience.OWNER_SHARE_BY_COUNTRY_SQL),
+    "creator_monthly_owner_audience": (audience.creator_monthly_owner_audience,
+                                       audience.CREATOR_MONTHLY_OWNER_AUDIENCE_SQL),
+    "survey_owner_share": (feed.survey_owner_share, feed.SURVEY_OWNER_SHARE_SQL),
 }
 
 
