@@ -208,11 +208,6 @@ def owner_audience_report(spark: SparkSession, root: str, k_terms: int = 100, k_
     return share.unionByName(terms).unionByName(creators.toDF(*terms.columns))
 
 
-def embedding_vocabulary_check(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
-    """Words the fitted Word2Vec model learned (for comparison with the vocabulary job)."""
-    return train_word_vectors(spark, root, min_count=min_count).select(F.col("word").alias("token"))
-
-
 def _embedding_sql(dims: int = 24) -> str:
     cols = ", ".join(f"coalesce(sum(v.vector[{i + 1}]::DOUBLE) / max(t.n), 0.0)" for i in range(dims))
     return LABELED_COMMENTS_SQL + f"""

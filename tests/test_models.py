@@ -95,3 +95,30 @@ def test_index_categorical(spark):
     assert got[1] == ([0.0, 1.0, 0.1], [0, 1])
     assert got[2] == ([2.0, 1.0, 0.2], [0, 1])
     assert got[3] == ([1.0, 0.0, 0.3], [0, 1])
+
+
+def test_word_vectors_learn_exactly_the_vocabulary(spark, data_dir):
+    from pawprint.plans import terms
+
+    root = f"{data_dir}/sf0.001"
+    learned = {r.word for r in models.train_word_vectors(spark, root, size=8).collect()}
+    vocab = {r.token for r in terms.embedding_vocabulary(spark, root).collect()}
+    assert learned == vocab
+
+
+def test_feature_model_averages_over_all_tokens(spark, data_dir):
+    from pawprint.operators import features as ft
+    from pawprint.plans.common import labeled
+
+    root = f"{data_dir}/sf0.001"
+    comments = labeled(spark, root, ()).select("comment_id", "comment")
+    model = ft.feature_pipeline(size=8).fit(comments)
+    vectors = {r.word: np.array(r.vector.toArray()) for r in model.stages[1].getVectors().collect()}
+    out = model.transform(comments).select("comment_id", "tokens", "features").collect()
+    for r in out[:200]:
+        expected = np.zeros(8)
+        for t in r.tokens:
+            expected += vectors.get(t, 0.0)
+        if r.tokens:
+            expected /= len(r.tokens)
+        assert np.allclose(np.array(r.features.toArray()), expected, atol=1e-6)
