@@ -79,12 +79,13 @@ def late_arrival_report(log: DataFrame) -> DataFrame:
         .select(F.col("id").cast("int").alias("band_order"))
         .withColumn("band", F.element_at(names, F.col("band_order")))
     )
-    total = first.select(F.count(F.lit(1))).scalar()
+    n = F.coalesce("n_comments", F.lit(0)).cast("bigint")
+    # Five rows: the share of all comments is the band count over the sum of the five.
     return bands.join(per_band, "band_order", "left").select(
         "band",
         "band_order",
-        F.coalesce("n_comments", F.lit(0)).cast("bigint").alias("n_comments"),
-        (F.coalesce("n_comments", F.lit(0)) / total.cast("double")).alias("share"),
+        n.alias("n_comments"),
+        (n / F.sum(n).over(Window.partitionBy()).cast("double")).alias("share"),
         "max_delay_hours",
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pawprint.functions import text
 from pawprint.operators.audience import rank_top
+from pawprint.workspace import checkpointed
 
 
 def with_tokens(comments: DataFrame, text_col: str = "comment", out_col: str = "tokens",
@@ -85,14 +86,15 @@ def term_document_frequency(df: DataFrame, terms_col: str = "terms", doc_col: st
 def term_lift(df: DataFrame, terms_col: str = "terms", flag_col: str = "label", min_count: int = 20) -> DataFrame:
     """Terms used more by flag-1 comments than others, relative to each group's term total.
 
-    lift = (n_owner / T1) / ((n_other + 1) / (T0 + 1)). The totals are scalar subqueries over
-    the same per-term counts, so no table is joined against a one-row table.
+    lift = (n_owner / T1) / ((n_other + 1) / (T0 + 1)). The per-term counts (one row per
+    vocabulary word) are checkpointed once; the totals are scalar subqueries over them.
     """
     occ = df.select(F.col(flag_col).alias("_f"), F.explode(F.col(terms_col)).alias("term"))
     counts = occ.groupBy("term").agg(
         F.sum(F.when(F.col("_f") == 1, 1).otherwise(0)).cast("bigint").alias("n_owner"),
         F.sum(F.when(F.col("_f") == 1, 0).otherwise(1)).cast("bigint").alias("n_other"),
     )
+    counts = checkpointed(counts)
     t1 = counts.select(F.sum("n_owner")).scalar()
     t0 = counts.select(F.sum("n_other")).scalar()
     lift = (F.col("n_owner") / t1.cast("double")) / ((F.col("n_other") + 1) / (t0 + 1).cast("double"))
