@@ -57,7 +57,7 @@ def creator_profile_match(current: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def first_arrivals(log: DataFrame) -> DataFrame:
     """Per comment: its earliest version's ``ingested_at`` and ``posted_at``."""
-    return log.groupBy("comment_id").agg(
+    return log.repartition("comment_id").groupBy("comment_id").agg(
         F.min_by(F.struct("ingested_at", "posted_at"), "ingested_at").alias("_first")
     ).select("comment_id", "_first.ingested_at", "_first.posted_at")
 
@@ -118,7 +118,7 @@ def feed_delivery_report(log: DataFrame) -> DataFrame:
 
 def creator_comment_changes(log: DataFrame) -> DataFrame:
     """Per creator of a comment's first version: re-delivered, deleted and edited comments."""
-    per_comment = log.groupBy("comment_id").agg(
+    per_comment = log.repartition("comment_id").groupBy("comment_id").agg(
         F.min_by(F.struct("creator_name", "comment"), "ingested_at").alias("_first"),
         F.max_by(F.struct("comment", "is_deleted"), "ingested_at").alias("_last"),
         F.count_distinct("ingested_at").alias("_nv"),

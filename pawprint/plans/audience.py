@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pawprint.operators import audience as aud
 from pawprint.operators.labeling import class_filter
+from pawprint.operators.sql_views import CREATOR_UNION_COUNTS_SPARK_SQL, query_view
 from pawprint.operators.feed import preview
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
 from pawprint.sources.sinks import publish_table, read_published
@@ -76,7 +77,8 @@ def creator_comment_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def creator_comment_counts_union(spark: SparkSession, root: str) -> DataFrame:
-    return aud.key_counts(labeled(spark, root, ("creator_name",)), scope="all_plus_owners", out_col="n")
+    """Comments per creator plus owner comments again, as SQL over the labeled-comments view."""
+    return query_view(labeled(spark, root, ("creator_name",)), "labeled_comments", CREATOR_UNION_COUNTS_SPARK_SQL)
 
 
 def top_creators_reference(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
