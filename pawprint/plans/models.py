@@ -71,9 +71,9 @@ def training_split(spark: SparkSession, root: str, neg_per_pos: float = 1.0) ->
 
 
 def _fit_defaults(train: DataFrame) -> dict:
-    md.require_both_classes(train)
     data = md.as_training(train).select("_x", "_y").persist()
     try:
+        md.require_both_classes(data, "_y")
         return {
             "logistic_regression": md.logistic_regression(max_iter=10, reg=0.001).fit(data),
             "random_forest": md.random_forest(10, SEED).fit(data),

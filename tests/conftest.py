@@ -32,14 +32,29 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck(data_dir):
-    """DuckDB connection with the sf0.01 tables registered as views under their names."""
+TABLES = ["comment_log", "csv_lines", "creator_profiles", "owner_survey", "word_vectors", "model_scores"]
+
+
+def duck_for(root: str):
+    """DuckDB connection with the tables of ``root`` registered as views under their names."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    root = f"{data_dir}/sf0.01"
-    for t in ["comment_log", "csv_lines", "creator_profiles", "owner_survey", "word_vectors", "model_scores"]:
+    for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(data_dir):
+    return duck_for(f"{data_dir}/sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(data_dir):
+    """The small tables with nulls, repeated rows and repeated keys, when they are present."""
+    root = f"{data_dir}/odd"
+    if not os.path.exists(f"{root}/comment_log.parquet"):
+        pytest.skip("no odd tables next to the scale folders")
+    return root, duck_for(root)

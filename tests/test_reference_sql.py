@@ -78,3 +78,10 @@ def test_matches_reference_sql(spark, duck, data_dir, name):
     got = rows_of(job(spark, f"{data_dir}/sf0.01"))
     expected = sorted_rows(duck.sql(sql).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_duck, name):
+    root, con = odd_duck
+    job, sql = CASES[name]
+    assert rows_of(job(spark, root)) == sorted_rows(con.sql(sql).fetchall())
