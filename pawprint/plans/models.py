@@ -7,6 +7,8 @@ negatives, drawn by hash of comment_id, so a rerun trains on exactly the same ro
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from pawprint.operators import terms as tm
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
 from pawprint.sources.sinks import publish_table, read_published
 from pawprint.sources.tables import read_table
-from pawprint.workspace import fresh_folder, job_folder
+from pawprint.workspace import job_folder
 
 SEED = 100
 
@@ -147,7 +149,7 @@ def comment_feature_model(spark: SparkSession, root: str, out_dir: str | None =
 
     comments = labeled(spark, root, ()).select("comment_id", "comment")
     model = ft.feature_pipeline().fit(comments)
-    path = f"{job_folder(spark, 'feature_models', out_dir)}/{fresh_folder(spark, 'model').rsplit('/', 1)[-1]}"
+    path = f"{job_folder(spark, 'feature_models', out_dir)}/model-{uuid.uuid4().hex[:12]}"
     model.save(path)
     loaded = ft.load_feature_model(path)
     return loaded.transform(comments).select("comment_id", vector_to_array("features").alias("features"))
