@@ -5,7 +5,9 @@ doubled quote inside it stands for one quote. Quotes inside an unquoted field ar
 record ends at a line break outside quotes. A closing quote followed by anything other than a
 comma or the record end, or a quote that never closes, makes the record 'bad_quote'.
 
-The helpers run inside Arrow-batched pandas UDFs; Spark distributes the lines and records.
+The line rule runs in the JVM as two regular expressions; ``line_end_inside_quotes`` is the
+same rule as a state machine, kept as its plain statement for tests. ``parse_record`` runs in an
+Arrow-batched pandas UDF over whole records, which Spark distributes.
 """
 
 from __future__ import annotations
@@ -30,6 +32,18 @@ def _step(state: int, ch: str) -> int:
     return START if ch == "," else PLAIN
 
 
+# The same rule as regular expressions (Java syntax, for Spark's rlike), one per entering state.
+# QUOTED_BODY is the inside of a quoted field: no quote except doubled ones, written so that
+# the repeated group only loops per doubled quote and possessively, so long lines do not
+# backtrack. A closing quote may be followed by other text up to the next comma.
+QUOTED_BODY = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{QUOTED_BODY}"(?:[^",][^,]*+)?|[^",][^,]*+|)'
+# The line break after the line is inside quotes, for a line starting a new record ...
+ENDS_INSIDE_FROM_RECORD_START = f'^(?:{_FIELD},)*+"{QUOTED_BODY}\\z'
+# ... and for a line that starts inside a quoted field.
+ENDS_INSIDE_FROM_INSIDE = f'^{QUOTED_BODY}(?:"(?:[^",][^,]*+)?,(?:{_FIELD},)*+"{QUOTED_BODY})?\\z'
+
+
 def line_end_inside_quotes(line: str, starts_inside: bool) -> bool:
     """Whether the line break after ``line`` falls inside a quoted field.
 

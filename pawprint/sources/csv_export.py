@@ -2,7 +2,7 @@
 
 A quoted comment can span lines, so where a record starts depends on every earlier line of
 the file. Each line's effect on the quote state is a function of the state it starts in
-(outside or inside quotes), computed per line. These functions compose, so the state at each
+(outside or inside quotes), computed per line with two regular expressions. These functions compose, so the state at each
 line is a prefix composition, done in two levels without putting a whole file in one task:
 
 1. lines are cut into blocks of ``block_lines`` consecutive lines; each block's composed
@@ -33,21 +33,6 @@ RECORD_TYPE = T.StructType(
     ]
 )
 
-LINE_EFFECT_TYPE = T.StructType(
-    [T.StructField("from_out", T.BooleanType()), T.StructField("from_in", T.BooleanType())]
-)
-
-
-@F.pandas_udf(LINE_EFFECT_TYPE)
-def _line_effect(lines: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "from_out": [rec.line_end_inside_quotes(s, False) for s in lines],
-            "from_in": [rec.line_end_inside_quotes(s, True) for s in lines],
-        }
-    )
-
-
 @F.pandas_udf(RECORD_TYPE)
 def _parse(texts: pd.Series) -> pd.DataFrame:
     out = {"status": [], "creator_name": [], "userid": [], "comment": []}
@@ -99,8 +84,11 @@ def parse_export_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
         "line_no",
         F.regexp_replace("line", "\r\\z", "").alias("line"),
     ).withColumn("block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long"))
-    base = base.withColumn("_fx", _line_effect("line")).select(
-        "file_id", "line_no", "line", "block", F.col("_fx.from_out").alias("lo"), F.col("_fx.from_in").alias("li")
+    # Each line's effect on the quote state, as two JVM regular-expression tests.
+    base = base.select(
+        "file_id", "line_no", "line", "block",
+        F.col("line").rlike(rec.ENDS_INSIDE_FROM_RECORD_START).alias("lo"),
+        F.col("line").rlike(rec.ENDS_INSIDE_FROM_INSIDE).alias("li"),
     )
 
     # 1. Per block, folded in line order over at most block_lines values: for either entering

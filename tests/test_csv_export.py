@@ -93,3 +93,20 @@ def test_matches_sequential_parse(spark, data_dir, block_lines):
     expected = sequential_parse([tuple(r) for r in lines.collect()])
     got = {tuple(r) for r in parse_export_lines(lines, block_lines).collect()}
     assert got == expected
+
+
+def test_line_rules_as_regex_equal_the_state_machine(spark):
+    import itertools
+
+    from pyspark.sql import functions as F
+
+    lines = ["".join(t) for n in range(8) for t in itertools.product('a,"', repeat=n)]
+    lines += ['say ""hi"", ok"', '"x"y,"z', 'a\r', '"' + "w, " * 3000]
+    df = spark.createDataFrame([(l,) for l in lines], "line string").select(
+        "line",
+        F.col("line").rlike(rec.ENDS_INSIDE_FROM_RECORD_START).alias("lo"),
+        F.col("line").rlike(rec.ENDS_INSIDE_FROM_INSIDE).alias("li"),
+    )
+    for r in df.collect():
+        assert r.lo == rec.line_end_inside_quotes(r.line, False), r.line
+        assert r.li == rec.line_end_inside_quotes(r.line, True), r.line
