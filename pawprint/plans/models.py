@@ -21,7 +21,7 @@ from pawprint.operators import terms as tm
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
 from pawprint.sources.sinks import publish_table, read_published
 from pawprint.sources.tables import read_table
-from pawprint.workspace import job_folder
+from pawprint.workspace import checkpointed, job_folder
 
 SEED = 100
 
@@ -72,65 +72,79 @@ def training_split(spark: SparkSession, root: str, neg_per_pos: float = 1.0) ->
     return sp.stratified_split(data, shares, seed=SEED)
 
 
-def _fit_defaults(train: DataFrame) -> dict:
-    data = md.as_training(train).select("_x", "_y").persist()
-    try:
-        md.require_both_classes(data, "_y")
-        return {
-            "logistic_regression": md.logistic_regression(max_iter=10, reg=0.001).fit(data),
-            "random_forest": md.random_forest(10, SEED).fit(data),
-            "boosted_trees": md.boosted_trees(10, SEED).fit(data),
+_FITTED: dict[tuple[str, str, int], dict] = {}
+
+
+def reference_models(spark: SparkSession, root: str, folds: int = 5) -> dict:
+    """The three classifiers as the reference builds them, fitted on the training split.
+
+    Logistic regression is tuned by a 5-fold search over maxIter {10, 100, 1000} x reg
+    {0.1, 0.01}, the forest has 10 untuned trees, and the boosted trees are tuned over depth
+    {2, 4, 6} x bins {20, 60} x rounds {10, 20}. The fits are kept for the session and table
+    folder, so the summary, holdout scores, searches and workflow of one session share them.
+    Returns {"models": {name: model}, "searches": {name: table of settings and mean AUC}}.
+    """
+    key = (spark.sparkContext.applicationId, root, folds)
+    if key not in _FITTED:
+        train = training_split(spark, root).where(F.col("split") == "train").persist()
+        try:
+            lr_cv, lr_table = md.tune(md.logistic_regression(), train, md.LR_GRID, folds=folds, seed=SEED)
+            gbt_cv, gbt_table = md.tune(md.boosted_trees(seed=SEED), train, md.GBT_GRID, folds=folds, seed=SEED)
+            rf = md.random_forest(10, SEED).fit(md.as_training(train))
+        finally:
+            train.unpersist()
+        _FITTED[key] = {
+            "models": {"logistic_regression": lr_cv.bestModel, "random_forest": rf,
+                       "boosted_trees": gbt_cv.bestModel},
+            "searches": {"logistic_regression": lr_table, "boosted_trees": gbt_table},
         }
-    finally:
-        data.unpersist()
+    return _FITTED[key]
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """10-tree forest on the training split, untuned; returns its feature importances."""
-    train = training_split(spark, root).where(F.col("split") == "train")
-    md.require_both_classes(train)
-    model = md.random_forest(10, SEED).fit(md.as_training(train))
+    model = reference_models(spark, root)["models"]["random_forest"]
     return md.feature_importances("random_forest", model, spark)
 
 
 def fit_boosted_trees(spark: SparkSession, root: str, max_iter: int = 10) -> DataFrame:
-    """Boosted trees (logistic loss) on the training split; returns its feature importances."""
+    """Boosted trees (logistic loss, ``max_iter`` rounds) on the training split; returns its
+    feature importances."""
     train = training_split(spark, root).where(F.col("split") == "train")
-    md.require_both_classes(train)
-    model = md.boosted_trees(max_iter, SEED).fit(md.as_training(train))
+    data = md.as_training(train).persist()
+    try:
+        md.require_both_classes(data, "_y")
+        model = md.boosted_trees(max_iter, SEED).fit(data)
+    finally:
+        data.unpersist()
     return md.feature_importances("boosted_trees", model, spark)
 
 
 def tune_logistic_regression(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """5-fold search over maxIter {10, 100, 1000} x reg {0.1, 0.01}; one row per setting."""
-    train = training_split(spark, root).where(F.col("split") == "train")
-    _, table = md.tune(md.logistic_regression(), train, md.LR_GRID, folds=folds, seed=SEED)
-    return table
+    return reference_models(spark, root, folds)["searches"]["logistic_regression"]
 
 
 def tune_boosted_trees(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """5-fold search over depth {2, 4, 6} x bins {20, 60} x rounds {10, 20}; one row per setting."""
-    train = training_split(spark, root).where(F.col("split") == "train")
-    _, table = md.tune(md.boosted_trees(seed=SEED), train, md.GBT_GRID, folds=folds, seed=SEED)
-    return table
+    return reference_models(spark, root, folds)["searches"]["boosted_trees"]
 
 
 def model_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Settings of the three fitted models: logistic maxIter, reg and mix; ensembles' sizes."""
-    train = training_split(spark, root).where(F.col("split") == "train")
-    rows = [r for name, m in _fit_defaults(train).items() for r in md.model_settings(name, m)]
+    """Chosen settings of the three models: logistic maxIter, reg and mix; ensembles' sizes."""
+    fitted = reference_models(spark, root)["models"]
+    rows = [r for name, m in fitted.items() for r in md.model_settings(name, m)]
     return spark.createDataFrame(rows, "model_name string, setting string, value double")
 
 
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Each fitted classifier applied to the test split: label, score and prediction per comment."""
-    split = training_split(spark, root)
-    models = _fit_defaults(split.where(F.col("split") == "train"))
-    test = split.where(F.col("split") == "test")
-    parts = [md.score(m, test).withColumn("model_name", F.lit(name)) for name, m in models.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    fitted = reference_models(spark, root)["models"]
+    test = training_split(spark, root).where(F.col("split") == "test")
+    out = None
+    for name, m in fitted.items():
+        part = md.score(m, test).withColumn("model_name", F.lit(name))
+        out = part if out is None else out.unionByName(part)
     return out.select("model_name", "comment_id", "label", "score", "prediction")
 
 
@@ -160,29 +174,22 @@ def owner_classifier_workflow(spark: SparkSession, root: str, folds: int = 5,
     """Raw comments to a chosen classifier and scores for every comment.
 
     Labels, features, a balanced stratified split, a tuned logistic regression, an untuned
-    forest and tuned boosted trees; the models are compared on the test split by AUC, then
-    accuracy, then name, and the winner scores every comment into the published scores table.
-    Returns the comparison with the chosen model at rank 1.
+    forest and tuned boosted trees (:func:`reference_models`); the models are compared on the
+    test split by AUC, then accuracy, then name, and the winner scores every comment into the
+    published scores table. Returns the comparison with the chosen model at rank 1.
     """
-    split = training_split(spark, root).persist()
-    try:
-        train = split.where(F.col("split") == "train")
-        test = split.where(F.col("split") == "test")
-        lr_cv, _ = md.tune(md.logistic_regression(), train, md.LR_GRID, folds=folds, seed=SEED)
-        gbt_cv, _ = md.tune(md.boosted_trees(seed=SEED), train, md.GBT_GRID, folds=folds, seed=SEED)
-        rf = md.random_forest(10, SEED).fit(md.as_training(train))
-        models = {"logistic_regression": lr_cv.bestModel, "random_forest": rf, "boosted_trees": gbt_cv.bestModel}
-        holdout = None
-        for name, m in models.items():
-            part = md.score(m, test).withColumn("model_name", F.lit(name))
-            holdout = part if holdout is None else holdout.unionByName(part)
-        comparison = ev.compare_models(holdout).persist()
-        chosen = comparison.where(F.col("rank") == 1).first()["model_name"]
-        scores = md.score(models[chosen], split, keep=("comment_id", "label")).withColumn("model_name", F.lit(chosen))
-        publish_table(scores, job_folder(spark, "workflow_scores", out_dir))
-        return comparison
-    finally:
-        split.unpersist()
+    fitted = reference_models(spark, root, folds)["models"]
+    split = training_split(spark, root)
+    test = split.where(F.col("split") == "test")
+    holdout = None
+    for name, m in fitted.items():
+        part = md.score(m, test).withColumn("model_name", F.lit(name))
+        holdout = part if holdout is None else holdout.unionByName(part)
+    comparison = checkpointed(ev.compare_models(holdout))
+    chosen = comparison.where(F.col("rank") == 1).first()["model_name"]
+    scores = md.score(fitted[chosen], split, keep=("comment_id", "label")).withColumn("model_name", F.lit(chosen))
+    publish_table(scores, job_folder(spark, "workflow_scores", out_dir))
+    return comparison
 
 
 def owner_audience_report(spark: SparkSession, root: str, k_terms: int = 100, k_creators: int = 20) -> DataFrame:
