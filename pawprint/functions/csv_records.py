@@ -5,9 +5,9 @@ doubled quote inside it stands for one quote. Quotes inside an unquoted field ar
 record ends at a line break outside quotes. A closing quote followed by anything other than a
 comma or the record end, or a quote that never closes, makes the record 'bad_quote'.
 
-The line rule runs in the JVM as two regular expressions; ``line_end_inside_quotes`` is the
-same rule as a state machine, kept as its plain statement for tests. ``parse_record`` runs in an
-Arrow-batched pandas UDF over whole records, which Spark distributes.
+Spark applies the rules as the regular expressions below. ``line_end_inside_quotes`` and
+``parse_record`` state the same rules as a character-by-character state machine; tests check the
+expressions against them.
 """
 
 from __future__ import annotations
@@ -44,6 +44,14 @@ ENDS_INSIDE_FROM_RECORD_START = f'^(?:{_FIELD},)*+"{QUOTED_BODY}\\z'
 ENDS_INSIDE_FROM_INSIDE = f'^{QUOTED_BODY}(?:"(?:[^",][^,]*+)?,(?:{_FIELD},)*+"{QUOTED_BODY})?\\z'
 
 
+# A well-quoted record: fields separated by commas, each quoted (closing quote followed by a
+# comma or the record end), unquoted (not starting with a quote) or empty.
+_STRICT_FIELD = f'(?:"{QUOTED_BODY}"|[^",][^,]*+|)'
+WELL_QUOTED_RECORD = f'^(?:{_STRICT_FIELD},)*+{_STRICT_FIELD}\\z'
+# One field of a well-quoted record, starting at the record start or right after a comma.
+RECORD_FIELD = f'(?:^|(?<=,))({_STRICT_FIELD})'
+
+
 def line_end_inside_quotes(line: str, starts_inside: bool) -> bool:
     """Whether the line break after ``line`` falls inside a quoted field.
 

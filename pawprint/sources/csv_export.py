@@ -12,36 +12,44 @@ line is a prefix composition, done in two levels without putting a whole file in
 3. the state entering each line comes from a window over its block, the same way.
 
 Lines that start outside quotes start records. Each line is tagged with its record's first
-line, lines are grouped per record (a record is small), joined with line feeds and parsed.
+line, lines are grouped per record (a record is small), joined with line feeds and parsed with
+regular expressions; no step leaves the JVM.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pawprint.functions import csv_records as rec
 
-RECORD_TYPE = T.StructType(
-    [
-        T.StructField("status", T.StringType()),
-        T.StructField("creator_name", T.StringType()),
-        T.StructField("userid", T.StringType()),
-        T.StructField("comment", T.StringType()),
-    ]
-)
-
-@F.pandas_udf(RECORD_TYPE)
-def _parse(texts: pd.Series) -> pd.DataFrame:
-    out = {"status": [], "creator_name": [], "userid": [], "comment": []}
-    for t in texts:
-        status, fields = rec.parse_record(t)
-        out["status"].append(status)
-        for name, value in zip(("creator_name", "userid", "comment"), fields or (None, None, None)):
-            out[name].append(value)
-    return pd.DataFrame(out)
+def parse_record_text(text: Column) -> Column:
+    """Struct (status, creator_name, userid, comment) of one record's text, in the JVM.
+
+    'bad_quote' when the record is not well quoted; else its fields are extracted in order, and
+    the record is 'bad_field_count' unless there are exactly three. Quoted fields lose their
+    outer quotes and doubled quotes become one; empty fields become null.
+    """
+    raw = F.regexp_extract_all(text, F.lit(rec.RECORD_FIELD), 1)
+
+    def clean(f: Column) -> Column:
+        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
+        value = F.when(f.startswith('"'), inner).otherwise(f)
+        return F.when(value != "", value)
+
+    fields = F.transform(raw, clean)
+    status = (
+        F.when(~text.rlike(rec.WELL_QUOTED_RECORD), F.lit(rec.BAD_QUOTE))
+        .when(F.size(raw) != 3, F.lit(rec.BAD_FIELD_COUNT))
+        .otherwise(F.lit(rec.OK))
+    )
+    ok = status == rec.OK
+    return F.struct(
+        status.alias("status"),
+        F.when(ok, fields[0]).alias("creator_name"),
+        F.when(ok, fields[1]).alias("userid"),
+        F.when(ok, fields[2]).alias("comment"),
+    )
 
 
 def _apply(fn_out: Column, fn_in: Column, state: Column) -> Column:
@@ -129,7 +137,7 @@ def parse_export_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_ls")
     ).select("file_id", "first_line_no", F.concat_ws("\n", F.transform("_ls", lambda x: x["line"])).alias("text"))
     records = records.where((F.col("first_line_no") > 1) & (F.col("text") != ""))
-    parsed = records.withColumn("_r", _parse("text"))
+    parsed = records.withColumn("_r", parse_record_text(F.col("text")))
     return parsed.select(
         "file_id", "first_line_no",
         F.col("_r.creator_name").alias("creator_name"), F.col("_r.userid").alias("userid"),

@@ -110,3 +110,19 @@ def test_line_rules_as_regex_equal_the_state_machine(spark):
     for r in df.collect():
         assert r.lo == rec.line_end_inside_quotes(r.line, False), r.line
         assert r.li == rec.line_end_inside_quotes(r.line, True), r.line
+
+
+def test_record_rules_as_regex_equal_the_state_machine(spark):
+    import itertools
+
+    from pyspark.sql import functions as F
+
+    from pawprint.sources.csv_export import parse_record_text
+
+    texts = ["".join(t) for n in range(1, 8) for t in itertools.product('a,"\n', repeat=n)]
+    texts += ['A,6,"say ""hi"", ok"', 'A,7,"l1\nl2"', ',10,z', 'A,1,', '"""",x,""']
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_record_text(F.col("text")).alias("r"))
+    for row in df.collect():
+        status, fields = rec.parse_record(row.text)
+        got = (row.r.status, [row.r.creator_name, row.r.userid, row.r.comment])
+        assert got == (status, fields or [None, None, None]), row.text
