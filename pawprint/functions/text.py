@@ -74,6 +74,7 @@ def remove_stop_words(token_array: Column | str, words: Sequence[str]) -> Column
 
 
 def contains_any(text: Column, phrases: Sequence[str]) -> Column:
+    """True where ``text`` contains at least one of ``phrases`` (case-sensitive)."""
     cond = F.lit(False)
     for p in phrases:
         cond = cond | text.contains(p)

@@ -21,6 +21,7 @@ def parse_user_id(raw: Column | str) -> Column:
 
 
 def is_documented_user_id(raw: Column | str) -> Column:
+    """True where the raw id is, after spaces and tabs, one or more ASCII digits."""
     col = F.col(raw) if isinstance(raw, str) else raw
     return col.isNotNull() & col.rlike(DIGITS_PATTERN)
 

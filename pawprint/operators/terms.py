@@ -18,6 +18,7 @@ from pawprint.workspace import checkpointed
 
 def with_tokens(comments: DataFrame, text_col: str = "comment", out_col: str = "tokens",
                 pattern: str = text.TOKEN_PATTERN) -> DataFrame:
+    """Adds the comment's lower-case word tokens, order and repeats kept."""
     return comments.withColumn(out_col, text.tokens(text_col, pattern))
 
 

@@ -29,50 +29,61 @@ def write_keyword_labels(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def keyword_labels_whole_word(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword label where each phrase must stand as whole words (case-sensitive)."""
     return labeled(spark, root, (), whole_word=True).select("comment_id", "label")
 
 
 def keyword_labels_ignore_case(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword label with letter case ignored on both sides."""
     return labeled(spark, root, (), ignore_case=True).select("comment_id", "label")
 
 
 def positive_comments(spark: SparkSession, root: str, value: int = 1) -> DataFrame:
+    """Comments of one keyword class (default the owner class) with their raw columns."""
     cols = ["comment_id", "creator_name", "userid", "comment"]
     return class_filter(labeled(spark, root, ("creator_name", "userid")), "label", value, cols)
 
 
 def comment_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first ``n`` current comments with text in comment_id order."""
     df = labeled(spark, root, ("creator_name", "userid")).select("comment_id", "creator_name", "userid", "comment")
     return preview(df, ["comment_id"], n)
 
 
 def distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct raw commenter ids among current comments with text (null is one user)."""
     return aud.distinct_users(labeled(spark, root, ("userid",)))
 
 
 def owner_users(spark: SparkSession, root: str) -> DataFrame:
+    """Commenters with at least one owner comment."""
     return aud.owner_users(labeled(spark, root, ("userid",)))
 
 
 def owner_users_first(spark: SparkSession, root: str) -> DataFrame:
+    """Commenters whose first comment (by posting time, then id) is an owner comment."""
     return aud.owner_users_first(labeled(spark, root, ("userid", "posted_at")))
 
 
 def owner_share(spark: SparkSession, root: str) -> DataFrame:
+    """Commenters, owners and the owner share rounded to 3 places."""
     return aud.owner_share(labeled(spark, root, ("userid",)))
 
 
 def owner_segment(spark: SparkSession, root: str) -> DataFrame:
+    """The segment itself: every owner with owner-comment and comment counts and first owner time."""
     return aud.owner_segment(labeled(spark, root, ("userid", "posted_at")))
 
 
 def write_owner_segment(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the segment table and returns it as written."""
     base = job_folder(spark, "owner_segment", out_dir)
     publish_table(owner_segment(spark, root), base)
     return read_published(spark, base)
 
 
 def creator_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Owner comments per raw creator_name."""
     return aud.key_counts(labeled(spark, root, ("creator_name",)), scope="owners")
 
 
@@ -82,28 +93,33 @@ def creator_comment_counts_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_creators_reference(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """First ``k`` creators by union counts (all comments plus owner comments again)."""
     counts = creator_comment_counts_union(spark, root)
     order = [F.col("n").desc(), F.col("creator_name").asc_nulls_last()]
     return aud.rank_top(counts, order, k).select("rank", "creator_name", "n")
 
 
 def creator_owner_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw creator_name: distinct commenters and how many of them are owners anywhere."""
     return aud.key_owner_audience(labeled(spark, root, ("creator_name", "userid")))
 
 
 def write_creator_owner_audience(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the creator audience table and returns it as written."""
     base = job_folder(spark, "creator_owner_audience", out_dir)
     publish_table(creator_owner_audience(spark, root), base)
     return read_published(spark, base)
 
 
 def top_owner_creators(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """First ``k`` creators by distinct owners among their commenters."""
     order = [F.col("n_owners").desc(), F.col("creator_name").asc_nulls_last()]
     ranked = aud.rank_top(creator_owner_audience(spark, root), order, k)
     return ranked.select("rank", "creator_name", "n_owners", "n_commenters")
 
 
 def video_owner_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per video: distinct commenters, owners among them and owner comments."""
     df = labeled(spark, root, ("video_id", "userid"))
     return aud.key_owner_audience(df, ("video_id",), with_owner_rows=True)
 
@@ -136,6 +152,7 @@ def category_owner_audience(spark: SparkSession, root: str) -> DataFrame:
 
 
 def creator_audience_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Creator audience of known channels with their profile and owner share."""
     profiles = read_table(spark, root, "creator_profiles").select(
         "creator_name", "channel_id", "category", "country", "subscribers"
     )
@@ -158,12 +175,14 @@ def _scored_by_model(spark: SparkSession, root: str, model_name: str) -> DataFra
 
 
 def predicted_owner_share(spark: SparkSession, root: str, model_name: str = "logistic_regression") -> DataFrame:
+    """Share of scored commenters that an exported model predicts to be owners."""
     scored = _scored_by_model(spark, root, model_name).where(F.col("prediction").isNotNull())
     return aud.owner_share(scored, flag_col="predicted")
 
 
 def predicted_creator_owner_audience(spark: SparkSession, root: str,
                                      model_name: str = "logistic_regression") -> DataFrame:
+    """Per creator: distinct commenters and those an exported model predicts to be owners."""
     scored = _scored_by_model(spark, root, model_name).withColumn("predicted", F.coalesce("predicted", F.lit(0)))
     return aud.key_owner_audience(scored, ("creator_name",), flag_col="predicted")
 

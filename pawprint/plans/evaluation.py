@@ -22,53 +22,65 @@ def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     return scores.join(lab, "comment_id").dropDuplicates(["comment_id", "model_name"])
 
 
-def confusion_counts(spark, root):
+def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """tp, fp, tn, fn of each exported model against the keyword label."""
     return ev.confusion_counts(scored_rows(spark, root))
 
 
-def classification_metrics(spark, root):
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, precision and recall of each exported model."""
     return ev.classification_metrics(scored_rows(spark, root))
 
 
-def threshold_metrics(spark, root):
+def threshold_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and metrics of each exported model at thresholds 0.1 to 0.9."""
     return ev.threshold_metrics(scored_rows(spark, root))
 
 
-def score_calibration(spark, root):
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, mean score and keyword-label rate per tenth of the score range, per model."""
     return ev.score_calibration(scored_rows(spark, root))
 
 
-def roc_auc(spark, root):
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact area under the ROC curve of each exported model."""
     return ev.roc_auc(scored_rows(spark, root))
 
 
-def roc_auc_binned(spark, root):
+def roc_auc_binned(spark: SparkSession, root: str) -> DataFrame:
+    """Area under the ROC curve of each exported model from at most 1,000 score bins."""
     return ev.roc_auc_binned(scored_rows(spark, root))
 
 
-def roc_curve(spark, root):
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """False and true positive rates of each exported model at every distinct score."""
     return ev.roc_curve(scored_rows(spark, root))
 
 
-def pr_curve(spark, root):
+def pr_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Recall and precision of each exported model at every distinct score."""
     return ev.pr_curve(scored_rows(spark, root))
 
 
-def compare_models(spark, root):
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """The exported models' AUC and metrics side by side, ranked to pick one."""
     return ev.compare_models(scored_rows(spark, root))
 
 
-def model_agreement(spark, root):
+def model_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often each pair of exported models agrees on the comments both scored."""
     scores = read_table(spark, root, "model_scores").dropDuplicates(["comment_id", "model_name"])
     return ev.model_agreement(scores)
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = 100) -> DataFrame:
+    """Train, test or unused per labeled comment by the reference's class shares."""
     df = labeled(spark, root, ()).select("comment_id", "label")
     return sp.stratified_split(df, sp.REFERENCE_SHARES, seed=seed)
 
 
 def train_test_split(spark: SparkSession, root: str, weights=(0.7, 0.3), seed: int = 100) -> DataFrame:
+    """Part index per current comment with text by normalised ``weights``."""
     df = labeled(spark, root, ()).select("comment_id")
     return sp.weighted_split(df, list(weights), seed=seed)
 

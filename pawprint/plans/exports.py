@@ -13,6 +13,7 @@ from pawprint.workspace import job_folder
 
 
 def csv_export_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the raw export lines with their status."""
     return parse_export_lines(read_table(spark, root, "csv_lines"))
 
 

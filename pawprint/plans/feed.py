@@ -30,6 +30,7 @@ def write_comment_feed_current(spark: SparkSession, root: str, out_dir: str | No
 
 
 def comment_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Current comments failing the input rules, with the failed checks in order."""
     cur = fd.current_comments(read_comment_log(spark, root), ["creator_name", "userid", "comment"])
     _, failed = q.split_quarantine(cur)
     return failed.select("comment_id", "creator_name", "userid", "comment", "reasons")
@@ -46,39 +47,48 @@ def write_comment_feed_quarantine(spark: SparkSession, root: str, out_dir: str |
 
 
 def feed_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows, current comments, those with text and deleted comments."""
     return fd.feed_row_counts(read_comment_log(spark, root))
 
 
 def commenter_id_map(spark: SparkSession, root: str) -> DataFrame:
+    """Integer user id (or null) of every raw commenter id in current comments."""
     return q.commenter_id_map(fd.current_comments(read_comment_log(spark, root), ["userid"]))
 
 
 def creator_profile_match(spark: SparkSession, root: str) -> DataFrame:
+    """Which raw creator names match a channel profile exactly."""
     cur = fd.current_comments(read_comment_log(spark, root), ["creator_name"])
     return q.creator_profile_match(cur, read_table(spark, root, "creator_profiles"))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Comments per first-arrival delay band, for choosing how long streams wait."""
     return q.late_arrival_report(read_comment_log(spark, root))
 
 
 def feed_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: rows, repeats, new comments, re-deliveries and deletions."""
     return q.feed_delivery_report(read_comment_log(spark, root))
 
 
 def creator_comment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per creator: comments re-delivered, deleted or edited after first delivery."""
     return q.creator_comment_changes(read_comment_log(spark, root))
 
 
 def survey_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each surveyed user's latest answer and number of answers."""
     return sv.survey_latest(read_table(spark, root, "owner_survey"))
 
 
 def survey_owner_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Owner label (true, false or unknown) from each user's latest answer."""
     return sv.owner_label(survey_latest(spark, root))
 
 
 def keyword_survey_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of keyword owners with surveyed owners: counts, precision, recall."""
     return sv.keyword_survey_agreement(labeled(spark, root, ("userid",)), survey_owner_labels(spark, root))
 
 

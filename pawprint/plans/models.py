@@ -41,6 +41,7 @@ def labeled_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_categorical_dimensions(spark: SparkSession, root: str, max_categories: int = 4) -> DataFrame:
+    """Comment embeddings with few-valued dimensions replaced by category indices."""
     return ft.index_categorical(comment_embeddings(spark, root), max_categories)
 
 
@@ -58,6 +59,7 @@ def score_all_comments(spark: SparkSession, root: str, reg: float = 0.001) -> Da
 
 
 def write_score_all_comments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the scored comments table and returns it as written."""
     base = job_folder(spark, "comment_scores", out_dir)
     publish_table(score_all_comments(spark, root), base)
     return read_published(spark, base)

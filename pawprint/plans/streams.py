@@ -16,18 +16,22 @@ CURRENT_COLUMNS = ["comment_id", "video_id", "creator_name", "userid", "comment"
 
 
 def labeled_live(live: DataFrame) -> DataFrame:
+    """Live comments with text and their keyword label."""
     return label_comments(live.where(F.col("comment").isNotNull()))
 
 
 def keyword_label_table(live: DataFrame) -> DataFrame:
+    """Labeled comments table derived from the live comments."""
     return labeled_live(live).select("comment_id", "creator_name", "userid", "label")
 
 
 def creator_owner_audience_table(live: DataFrame) -> DataFrame:
+    """Creator audience derived from the live comments."""
     return aud.key_owner_audience(labeled_live(live), ("creator_name",))
 
 
 def daily_owner_comments_table(live: DataFrame) -> DataFrame:
+    """Per UTC posting day: comments, owner comments and distinct commenters."""
     lab = labeled_live(live).withColumn("day", utc_day("posted_at"))
     per_user = lab.groupBy("day", "userid").agg(F.count(F.lit(1)).alias("_n"), count_if(F.col("label") == 1).alias("_o"))
     return per_user.groupBy("day").agg(
@@ -55,16 +59,19 @@ def comment_upsert_stream(spark: SparkSession, root: str, base: str | None = Non
 
 
 def stream_keyword_label(spark: SparkSession, root: str, base: str | None = None, **opts) -> DataFrame:
+    """Labeled comments table kept current from the feed stream."""
     tables = {"keyword_label": keyword_label_table}
     return _run(spark, root, base, tables, **opts).current(spark, "keyword_label")
 
 
 def stream_creator_owner_audience(spark: SparkSession, root: str, base: str | None = None, **opts) -> DataFrame:
+    """Creator audience kept current from the feed stream, edits and deletions included."""
     tables = {"creator_owner_audience": creator_owner_audience_table}
     return _run(spark, root, base, tables, **opts).current(spark, "creator_owner_audience")
 
 
 def stream_daily_owner_comments(spark: SparkSession, root: str, base: str | None = None, **opts) -> DataFrame:
+    """Daily comment, owner-comment and commenter counts kept current from the feed stream."""
     tables = {"daily_owner_comments": daily_owner_comments_table}
     return _run(spark, root, base, tables, **opts).current(spark, "daily_owner_comments")
 

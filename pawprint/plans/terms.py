@@ -11,10 +11,12 @@ from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
 
 
 def comment_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-case word tokens of every current comment with text."""
     return tm.with_tokens(labeled(spark, root, ())).select("comment_id", "tokens")
 
 
 def comment_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens without English and custom stop words, per comment."""
     return tm.with_terms(labeled(spark, root, ())).select("comment_id", "terms")
 
 
@@ -23,27 +25,33 @@ def _owner_terms(spark: SparkSession, root: str, columns=()) -> DataFrame:
 
 
 def owner_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Term occurrences in owner comments."""
     return tm.term_counts(_owner_terms(spark, root))
 
 
 def owner_term_counts_union(spark: SparkSession, root: str) -> DataFrame:
+    """Term occurrences counting owner comments twice, as the reference's union does."""
     df = tm.with_terms(labeled(spark, root, ()))
     return tm.term_counts(df, weight=F.lit(1) + F.col("label"))
 
 
 def top_owner_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent owner terms with their rank."""
     return tm.top_terms(owner_term_counts(spark, root), k)
 
 
 def creator_top_terms(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per creator, the ``k`` terms owners use most on that channel."""
     return tm.top_terms_per_key(_owner_terms(spark, root, ("creator_name",)), ["creator_name"], k=k)
 
 
 def owner_term_document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per owner term: occurrences, owner comments using it and distinct owners."""
     return tm.term_document_frequency(_owner_terms(spark, root, ("userid",)))
 
 
 def owner_term_lift(spark: SparkSession, root: str, min_count: int = 20) -> DataFrame:
+    """Terms owners use more than other commenters, relative to each group's total."""
     return tm.term_lift(tm.with_terms(labeled(spark, root, ())), min_count=min_count)
 
 
@@ -70,30 +78,36 @@ def _sql_with_terms() -> str:
 
 
 def comment_tokens_sql() -> str:
+    """DuckDB statement of :func:`comment_tokens`."""
     return LABELED_COMMENTS_SQL + "SELECT comment_id, regexp_extract_all(lower(comment), '[a-z0-9_]+') AS tokens FROM lab"
 
 
 def comment_terms_sql() -> str:
+    """DuckDB statement of :func:`comment_terms`."""
     return _sql_with_terms() + """
 SELECT t.comment_id, coalesce(list(o.term ORDER BY o.i) FILTER (WHERE o.term IS NOT NULL), []) AS terms
 FROM tok t LEFT JOIN termocc o USING (comment_id) GROUP BY t.comment_id"""
 
 
 def owner_term_counts_sql() -> str:
+    """DuckDB statement of :func:`owner_term_counts`."""
     return _sql_with_terms() + "SELECT term, count(*) AS n FROM termocc WHERE label = 1 GROUP BY term"
 
 
 def owner_term_counts_union_sql() -> str:
+    """DuckDB statement of :func:`owner_term_counts_union`."""
     return _sql_with_terms() + "SELECT term, sum(1 + label)::BIGINT AS n FROM termocc GROUP BY term"
 
 
 def top_owner_terms_sql() -> str:
+    """DuckDB statement of :func:`top_owner_terms`."""
     return _sql_with_terms() + """
 SELECT row_number() OVER (ORDER BY n DESC, term)::INTEGER AS rank, term, n FROM (
   SELECT term, count(*) AS n FROM termocc WHERE label = 1 GROUP BY term) ORDER BY rank LIMIT 100"""
 
 
 def creator_top_terms_sql() -> str:
+    """DuckDB statement of :func:`creator_top_terms`."""
     return _sql_with_terms() + """
 SELECT creator_name, rank, term, n FROM (
   SELECT creator_name, term, n,
@@ -103,6 +117,7 @@ WHERE rank <= 10"""
 
 
 def owner_term_document_frequency_sql() -> str:
+    """DuckDB statement of :func:`owner_term_document_frequency`."""
     return _sql_with_terms() + """
 SELECT term, count(*) AS n, count(DISTINCT comment_id) AS n_comments,
        count(DISTINCT userid) + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END) AS n_users
@@ -110,6 +125,7 @@ FROM termocc WHERE label = 1 GROUP BY term"""
 
 
 def owner_term_lift_sql() -> str:
+    """DuckDB statement of :func:`owner_term_lift`."""
     return _sql_with_terms() + """
 , c AS (SELECT term, count(*) FILTER (WHERE label = 1) AS n_owner, count(*) FILTER (WHERE label = 0) AS n_other
         FROM termocc GROUP BY term)
@@ -119,4 +135,5 @@ FROM c, t WHERE n_owner >= 20"""
 
 
 def embedding_vocabulary_sql() -> str:
+    """DuckDB statement of :func:`embedding_vocabulary`."""
     return _sql_with_terms() + "SELECT term AS token, count(*) AS n FROM occ GROUP BY term HAVING count(*) >= 5"

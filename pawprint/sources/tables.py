@@ -79,6 +79,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -88,4 +89,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_comment_log(spark: SparkSession, root: str) -> DataFrame:
+    """The raw comment feed of folder ``root``."""
     return read_table(spark, root, "comment_log")
