@@ -20,6 +20,7 @@ def parse_lines(spark, lines, block_lines=4096, file_id=1):
 
 @pytest.mark.parametrize("block_lines", [4096, 2, 1])
 def test_edge_cases(spark, block_lines):
+    # Export lines made up for the test, several of them deliberately malformed.
     lines = [
         HEADER,
         "A,1,plain",
@@ -57,6 +58,7 @@ def test_edge_cases(spark, block_lines):
 
 
 def test_unclosed_quote_runs_to_end_of_file(spark):
+    # A made-up file whose quote never closes.
     got = parse_lines(spark, [HEADER, 'A,1,"never closed', "B,2,x", "C,3,y"], block_lines=1)
     assert got == {2: (None, None, None, "bad_quote")}
 

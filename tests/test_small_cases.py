@@ -13,6 +13,7 @@ from pawprint.operators import evaluation as ev
 from pawprint.operators import terms as tm
 from pawprint.operators.labeling import label_comments
 
+# Comments made up for the test: case, substring, apostrophe, punctuation-only and null-key cases.
 COMMENTS = [
     (1, "A", "1", "my dog naps", 1.0, 1),
     (2, "A", "1", "Nice video", 0.0, 2),
@@ -43,6 +44,7 @@ def test_keyword_label_is_case_sensitive_substring(scored):
 
 
 def test_label_variants(spark):
+    # Made-up comments for the test.
     df = spark.createDataFrame([(1, "my dog."), (2, "dogs"), (3, "hotdog"), (4, "My Dog"), (5, "my puppy"),
                                 (6, "Vacation"), (7, "CAT")], "comment_id long, comment string")
     whole = as_dict(label_comments(df, whole_word=True), "comment_id", "label")
