@@ -23,7 +23,7 @@ def latest_versions(
 ) -> DataFrame:
     """One row per comment_id: its latest copy's ``columns`` and ``is_deleted``.
 
-    Copies at the same ``ingested_at`` are identical by the feed's contract, so the pick is
+    Copies at the same ``ingested_at`` are identical by the feed's guarantee, so the pick is
     deterministic. Only ``columns`` are carried through the shuffle.
     """
     carried = [c for c in dict.fromkeys([*columns, "is_deleted"]) if c != "comment_id"]

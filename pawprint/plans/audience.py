@@ -92,7 +92,7 @@ def creator_comment_counts_union(spark: SparkSession, root: str) -> DataFrame:
     return query_view(labeled(spark, root, ("creator_name",)), "labeled_comments", CREATOR_UNION_COUNTS_SPARK_SQL)
 
 
-def top_creators_reference(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def top_creators_by_union_counts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """First ``k`` creators by union counts (all comments plus owner comments again)."""
     counts = creator_comment_counts_union(spark, root)
     order = [F.col("n").desc(), F.col("creator_name").asc_nulls_last()]
@@ -231,7 +231,7 @@ SELECT creator_name, count(*) AS n_comments FROM lab WHERE label = 1 GROUP BY cr
 CREATOR_COMMENT_COUNTS_UNION_SQL = LABELED_COMMENTS_SQL + """
 SELECT creator_name, sum(1 + label)::BIGINT AS n FROM lab GROUP BY creator_name"""
 
-TOP_CREATORS_REFERENCE_SQL = LABELED_COMMENTS_SQL + """
+TOP_CREATORS_BY_UNION_COUNTS_SQL = LABELED_COMMENTS_SQL + """
 SELECT row_number() OVER (ORDER BY n DESC, creator_name ASC NULLS LAST)::INTEGER AS rank, creator_name, n FROM (
   SELECT creator_name, sum(1 + label)::BIGINT AS n FROM lab GROUP BY creator_name)
 ORDER BY rank LIMIT 20"""

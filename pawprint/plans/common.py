@@ -16,7 +16,7 @@ def labeled(spark: SparkSession, root: str, columns=LABEL_COLUMNS, **rule) -> Da
 
 
 # Current comments with text and their keyword label, as DuckDB SQL over view comment_log.
-# Each reference query below appends its own SELECT to this WITH clause.
+# Each statement below appends its own SELECT to this WITH clause.
 LABELED_COMMENTS_SQL = """
 WITH latest AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -74,9 +74,9 @@ def model_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = 100) -> DataFrame:
-    """Train, test or unused per labeled comment by the reference's class shares."""
+    """Train, test or unused per labeled comment by the fixed downsampling shares."""
     df = labeled(spark, root, ()).select("comment_id", "label")
-    return sp.stratified_split(df, sp.REFERENCE_SHARES, seed=seed)
+    return sp.stratified_split(df, sp.DOWNSAMPLING_SHARES, seed=seed)
 
 
 def train_test_split(spark: SparkSession, root: str, weights=(0.7, 0.3), seed: int = 100) -> DataFrame:

@@ -77,8 +77,8 @@ def training_split(spark: SparkSession, root: str, neg_per_pos: float = 1.0) ->
 _FITTED: dict[tuple[str, str, int], dict] = {}
 
 
-def reference_models(spark: SparkSession, root: str, folds: int = 5) -> dict:
-    """The three classifiers as the reference builds them, fitted on the training split.
+def classifier_suite(spark: SparkSession, root: str, folds: int = 5) -> dict:
+    """The three owner classifiers, fitted on the training split.
 
     Logistic regression is tuned by a 5-fold search over maxIter {10, 100, 1000} x reg
     {0.1, 0.01}, the forest has 10 untuned trees, and the boosted trees are tuned over depth
@@ -105,7 +105,7 @@ def reference_models(spark: SparkSession, root: str, folds: int = 5) -> dict:
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """10-tree forest on the training split, untuned; returns its feature importances."""
-    model = reference_models(spark, root)["models"]["random_forest"]
+    model = classifier_suite(spark, root)["models"]["random_forest"]
     return md.feature_importances("random_forest", model, spark)
 
 
@@ -124,24 +124,24 @@ def fit_boosted_trees(spark: SparkSession, root: str, max_iter: int = 10) -> Dat
 
 def tune_logistic_regression(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """5-fold search over maxIter {10, 100, 1000} x reg {0.1, 0.01}; one row per setting."""
-    return reference_models(spark, root, folds)["searches"]["logistic_regression"]
+    return classifier_suite(spark, root, folds)["searches"]["logistic_regression"]
 
 
 def tune_boosted_trees(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """5-fold search over depth {2, 4, 6} x bins {20, 60} x rounds {10, 20}; one row per setting."""
-    return reference_models(spark, root, folds)["searches"]["boosted_trees"]
+    return classifier_suite(spark, root, folds)["searches"]["boosted_trees"]
 
 
 def model_summary(spark: SparkSession, root: str) -> DataFrame:
     """Chosen settings of the three models: logistic maxIter, reg and mix; ensembles' sizes."""
-    fitted = reference_models(spark, root)["models"]
+    fitted = classifier_suite(spark, root)["models"]
     rows = [r for name, m in fitted.items() for r in md.model_settings(name, m)]
     return spark.createDataFrame(rows, "model_name string, setting string, value double")
 
 
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Each fitted classifier applied to the test split: label, score and prediction per comment."""
-    fitted = reference_models(spark, root)["models"]
+    fitted = classifier_suite(spark, root)["models"]
     test = training_split(spark, root).where(F.col("split") == "test")
     out = None
     for name, m in fitted.items():
@@ -176,11 +176,11 @@ def owner_classifier_workflow(spark: SparkSession, root: str, folds: int = 5,
     """Raw comments to a chosen classifier and scores for every comment.
 
     Labels, features, a balanced stratified split, a tuned logistic regression, an untuned
-    forest and tuned boosted trees (:func:`reference_models`); the models are compared on the
+    forest and tuned boosted trees (:func:`classifier_suite`); the models are compared on the
     test split by AUC, then accuracy, then name, and the winner scores every comment into the
     published scores table. Returns the comparison with the chosen model at rank 1.
     """
-    fitted = reference_models(spark, root, folds)["models"]
+    fitted = classifier_suite(spark, root, folds)["models"]
     split = training_split(spark, root)
     test = split.where(F.col("split") == "test")
     holdout = None

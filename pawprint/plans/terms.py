@@ -30,7 +30,7 @@ def owner_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def owner_term_counts_union(spark: SparkSession, root: str) -> DataFrame:
-    """Term occurrences counting owner comments twice, as the reference's union does."""
+    """Term occurrences with owner comments counted twice: the union of all comments with the owner comments."""
     df = tm.with_terms(labeled(spark, root, ()))
     return tm.term_counts(df, weight=F.lit(1) + F.col("label"))
 

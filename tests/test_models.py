@@ -69,7 +69,7 @@ def test_splits_ignore_partitioning(spark, data_dir):
     counts = {(r.split, r.label): r.n for r in evaluation.split_counts(spark, root).collect()}
     for label in (0, 1):
         total = sum(counts[(s, label)] for s in ("train", "test", "unused"))
-        for split, (train, test) in [("train", sp.REFERENCE_SHARES[label])]:
+        for split, (train, test) in [("train", sp.DOWNSAMPLING_SHARES[label])]:
             n, p = total, train
             assert abs(counts[(split, label)] - n * p) <= 4 * (n * p * (1 - p)) ** 0.5 + 1
 

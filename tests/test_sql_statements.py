@@ -20,7 +20,7 @@ CASES = {
     "owner_segment": (audience.owner_segment, audience.OWNER_SEGMENT_SQL),
     "creator_comment_counts": (audience.creator_comment_counts, audience.CREATOR_COMMENT_COUNTS_SQL),
     "creator_comment_counts_union": (audience.creator_comment_counts_union, audience.CREATOR_COMMENT_COUNTS_UNION_SQL),
-    "top_creators_reference": (audience.top_creators_reference, audience.TOP_CREATORS_REFERENCE_SQL),
+    "top_creators_by_union_counts": (audience.top_creators_by_union_counts, audience.TOP_CREATORS_BY_UNION_COUNTS_SQL),
     "creator_owner_audience": (audience.creator_owner_audience, audience.CREATOR_OWNER_AUDIENCE_SQL),
     "top_owner_creators": (audience.top_owner_creators, audience.TOP_OWNER_CREATORS_SQL),
     "video_owner_audience": (audience.video_owner_audience, audience.VIDEO_OWNER_AUDIENCE_SQL),
@@ -73,7 +73,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, data_dir, name):
+def test_matches_sql_statement(spark, duck, data_dir, name):
     job, sql = CASES[name]
     got = rows_of(job(spark, f"{data_dir}/sf0.01"))
     expected = sorted_rows(duck.sql(sql).fetchall())
@@ -81,7 +81,7 @@ def test_matches_reference_sql(spark, duck, data_dir, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_duck, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd_duck, name):
     root, con = odd_duck
     job, sql = CASES[name]
     assert rows_of(job(spark, root)) == sorted_rows(con.sql(sql).fetchall())
