@@ -7,8 +7,9 @@ are raw strings compared exactly; a null id is one user and a null creator one g
 Scale notes: a few users and one creator hold a large share of all comments. Every count first
 reduces comments to distinct (user, key) pairs with a partial (map-side) aggregation, so a hot
 user or creator becomes one row per partition before any shuffle. Owner status is global per
-user; it is spread to that user's pairs with a window over user, whose partitions hold at most
-one row per key the user touched.
+user: one flag per user, also combined map-side, joined to the pairs on the user. A very active
+user can still have many pairs; the join is where adaptive execution splits such a skewed
+partition (or broadcasts the flags when they are small), which a window over user could not.
 """
 
 from __future__ import annotations
@@ -85,14 +86,13 @@ def key_owner_audience(
     ``with_owner_rows`` adds ``n_owner_comments``, the key's rows with flag 1.
     """
     keys = list(key_cols)
-    pair_aggs = [F.max(F.col(flag_col)).alias("_here")]
+    pair_aggs = []
     if with_owner_rows:
         pair_aggs.append(count_if(F.col(flag_col) == 1).alias("_owner_rows"))
-    pairs = labeled.groupBy(user_col, *keys).agg(*pair_aggs)
-    pairs = pairs.withColumn("_owner", F.max("_here").over(Window.partitionBy(user_col)))
+    pairs = owner_pairs(labeled, keys, user_col, flag_col, pair_aggs)
     aggs = [
         F.count(F.lit(1)).cast("bigint").alias("n_commenters"),
-        count_if(F.col("_owner") == 1).alias("n_owners"),
+        count_if(F.col("is_owner") == 1).alias("n_owners"),
     ]
     if with_owner_rows:
         aggs.append(F.sum("_owner_rows").cast("bigint").alias("n_owner_comments"))
@@ -104,12 +104,20 @@ def owner_pairs(
     key_cols: Sequence[str],
     user_col: str = "userid",
     flag_col: str = "label",
+    pair_aggs: Sequence = (),
 ) -> DataFrame:
-    """Distinct (user, key) pairs with the user's global owner flag ``is_owner``."""
-    pairs = labeled.groupBy(user_col, *key_cols).agg(F.max(F.col(flag_col)).alias("_here"))
-    return pairs.select(
-        user_col, *key_cols, F.max("_here").over(Window.partitionBy(user_col)).cast("int").alias("is_owner")
-    )
+    """Distinct (user, key) pairs with the user's global owner flag ``is_owner`` (0/1).
+
+    ``pair_aggs`` are extra aggregates computed per pair.
+    """
+    keys = list(key_cols)
+    if pair_aggs:
+        pairs = labeled.groupBy(user_col, *keys).agg(*pair_aggs)
+    else:
+        pairs = labeled.select(user_col, *keys).distinct()
+    flags = user_owner_flags(labeled, user_col, flag_col).withColumnRenamed(user_col, "_u")
+    joined = pairs.join(flags, pairs[user_col].eqNullSafe(flags["_u"]))
+    return joined.drop("_u")
 
 
 def rank_top(

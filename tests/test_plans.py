@@ -42,7 +42,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_audience_combines_before_shuffling_pairs(spark, data_dir):
-    text = plan_text(audience.creator_owner_audience(spark, f"{data_dir}/sf0.01"))
+    df = audience.creator_owner_audience(spark, f"{data_dir}/sf0.01")
+    text = plan_text(df)
     assert "partial_max" in text and "partial_count" in text
-    # The raw feed is shuffled once, on comment_id.
-    assert text.count("hashpartitioning(comment_id") == 1
+    df.collect()
+    final = plan_text(df)
+    # Pairs and owner flags both read the current comments; their shuffle on comment_id runs once.
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
