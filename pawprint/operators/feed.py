@@ -2,8 +2,9 @@
 
 The feed delivers a comment more than once: exact repeats, re-deliveries with edited text and
 later copies that mark a deletion. The copy with the latest ``ingested_at`` is the current
-state. One hash-partitioned aggregation on ``comment_id`` finds it; ``comment_id`` is spread
-evenly, so this shuffle has no hot key whatever the creator or user skew.
+state. One aggregation on ``comment_id`` finds it. The aggregate combines map-side before its
+shuffle, so a comment delivered very many times (a hot group of copies) reaches its reducer as at
+most one partial row per input partition, not as all of its copies.
 """
 
 from __future__ import annotations
@@ -30,10 +31,7 @@ def latest_versions(
     aggs = [F.max_by(F.struct(*carried), "ingested_at").alias("_cur")]
     if with_version_count:
         aggs.append(F.count_distinct("ingested_at").alias("n_versions"))
-    # Re-deliveries are a few percent of rows, so a map-side partial aggregate would sort every
-    # input partition for almost no reduction; shuffling on comment_id first lets the sort-based
-    # aggregate run once, after the shuffle.
-    out = log.repartition("comment_id").groupBy("comment_id").agg(*aggs)
+    out = log.groupBy("comment_id").agg(*aggs)
     cols = [F.col("comment_id")] + [F.col(f"_cur.{c}").alias(c) for c in carried]
     if with_version_count:
         cols.append(F.col("n_versions"))
@@ -62,7 +60,7 @@ def comments_with_text(
 
 def feed_row_counts(log: DataFrame) -> DataFrame:
     """Raw rows, current comments, current comments with text and deleted comments, in one pass."""
-    per_comment = log.repartition("comment_id").groupBy("comment_id").agg(
+    per_comment = log.groupBy("comment_id").agg(
         F.max_by(F.struct("is_deleted", "comment"), "ingested_at").alias("_cur"),
         F.count(F.lit(1)).alias("_rows"),
     )

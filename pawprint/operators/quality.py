@@ -57,7 +57,7 @@ def creator_profile_match(current: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def first_arrivals(log: DataFrame) -> DataFrame:
     """Per comment: its earliest version's ``ingested_at`` and ``posted_at``."""
-    return log.repartition("comment_id").groupBy("comment_id").agg(
+    return log.groupBy("comment_id").agg(
         F.min_by(F.struct("ingested_at", "posted_at"), "ingested_at").alias("_first")
     ).select("comment_id", "_first.ingested_at", "_first.posted_at")
 
@@ -91,34 +91,46 @@ def late_arrival_report(log: DataFrame) -> DataFrame:
 
 
 def versions(log: DataFrame) -> DataFrame:
-    """One row per (comment_id, ingested_at) version with its row count and first-version flag.
+    """One row per (comment_id, ingested_at) version with its row count and deletion flag.
 
-    The feed is hash-partitioned once on comment_id; the version aggregate and the per-comment
-    window both reuse that partitioning, so the raw rows shuffle only once.
+    Copies of a version combine map-side, so a hot group of copies shuffles as partial rows.
     """
-    by_comment = log.repartition("comment_id")
-    v = by_comment.groupBy("comment_id", "ingested_at").agg(
+    return log.groupBy("comment_id", "ingested_at").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.max("is_deleted").alias("is_deleted")
     )
-    first = F.min("ingested_at").over(Window.partitionBy("comment_id"))
-    return v.withColumn("is_first", F.col("ingested_at") == first)
 
 
 def feed_delivery_report(log: DataFrame) -> DataFrame:
-    """Per UTC arrival day: raw rows, exact repeats, new comments, re-deliveries and deletions."""
-    v = versions(log).withColumn("day", utc_day("ingested_at"))
-    return v.groupBy("day").agg(
+    """Per UTC arrival day: raw rows, exact repeats, new comments, re-deliveries and deletions.
+
+    A comment is new on the day of its first version and re-delivered on the days of the others,
+    so per day n_redelivered is the day's versions minus its first versions. Both sides are
+    per-day aggregates (a few rows per day) over the one shared version aggregate; every step
+    combines map-side, so no comment's versions need to meet in one task.
+    """
+    v = versions(log)
+    per_version = v.groupBy(utc_day("ingested_at").alias("day")).agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
-        (F.sum("n_rows") - F.count(F.lit(1))).cast("bigint").alias("n_repeats"),
-        count_if(F.col("is_first")).alias("n_new"),
-        count_if(~F.col("is_first")).alias("n_redelivered"),
+        F.count(F.lit(1)).cast("bigint").alias("_n_versions"),
         count_if(F.col("is_deleted")).alias("n_deletions"),
     )
+    per_first = v.groupBy("comment_id").agg(F.min("ingested_at").alias("_first")).groupBy(
+        utc_day("_first").alias("day")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("n_new"))
+    n_new = F.coalesce(F.col("n_new"), F.lit(0)).cast("bigint")
+    return per_version.join(per_first, "day", "left").select(
+        "day",
+        "n_rows",
+        (F.col("n_rows") - F.col("_n_versions")).cast("bigint").alias("n_repeats"),
+        n_new.alias("n_new"),
+        (F.col("_n_versions") - n_new).cast("bigint").alias("n_redelivered"),
+        "n_deletions",
+    )
 
 
 def creator_comment_changes(log: DataFrame) -> DataFrame:
     """Per creator of a comment's first version: re-delivered, deleted and edited comments."""
-    per_comment = log.repartition("comment_id").groupBy("comment_id").agg(
+    per_comment = log.groupBy("comment_id").agg(
         F.min_by(F.struct("creator_name", "comment"), "ingested_at").alias("_first"),
         F.max_by(F.struct("comment", "is_deleted"), "ingested_at").alias("_last"),
         F.count_distinct("ingested_at").alias("_nv"),
