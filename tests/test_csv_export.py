@@ -97,6 +97,34 @@ def test_matches_sequential_parse(spark, data_dir, block_lines):
     assert got == expected
 
 
+@pytest.mark.parametrize("block_lines", [2, 3])
+def test_random_files_match_sequential_parse(spark, block_lines):
+    # Made-up export files of random short lines over a quote-heavy alphabet: many records span
+    # blocks and groups of blocks, and many files end inside a quote that never closes.
+    import random
+
+    rnd = random.Random(7 + block_lines)
+    rows = []
+    for f in range(12):
+        n_lines = rnd.choice([1, 2, 9, 40, 70])
+        for n in range(1, n_lines + 1):
+            line = "".join(rnd.choice('aa,,"') for _ in range(rnd.randint(0, 6)))
+            rows.append((f, n, line + ("\r" if rnd.random() < 0.1 else "")))
+    df = spark.createDataFrame(rows, "file_id long, line_no int, line string")
+    got = {tuple(r) for r in parse_export_lines(df, block_lines).collect()}
+    expected = sequential_parse(rows)
+    assert any(r[-1] == "bad_quote" for r in expected)
+    assert got == expected
+
+
+def test_unclosed_quote_after_many_groups(spark):
+    # A made-up file: 30 good records, then a quote that never closes, then 20 more lines.
+    lines = [HEADER] + [f"A,{i},c{i}" for i in range(30)] + ['B,x,"open'] + [f"C,{i},d" for i in range(20)]
+    got = parse_lines(spark, lines, block_lines=2)
+    assert got[32] == (None, None, None, "bad_quote")
+    assert len(got) == 31 and all(got[n][3] == "ok" for n in range(2, 32))
+
+
 def test_line_rules_as_regex_equal_the_state_machine(spark):
     import itertools
 

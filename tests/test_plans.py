@@ -49,3 +49,13 @@ def test_audience_combines_before_shuffling_pairs(spark, data_dir):
     final = plan_text(df)
     # Pairs and owner flags both read the current comments; their shuffle on comment_id runs once.
     assert "isFinalPlan=true" in final and "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("name", ["comment_feed_current", "feed_row_counts", "feed_delivery_report",
+                                  "creator_comment_changes", "late_arrival_report"])
+def test_feed_reductions_combine_before_shuffling(spark, data_dir, name):
+    # A comment delivered very many times must reach its reducer as partial rows, not copies:
+    # every exchange on comment_id sits above a partial aggregate.
+    text = plan_text(getattr(feed, name)(spark, f"{data_dir}/sf0.01"))
+    assert "partial_" in text
+    assert "RoundRobinPartitioning" not in text and "REPARTITION_BY_COL" not in text
