@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawprint.functions.values import count_if, rounded_ratio
+from pawprint.functions.values import count_if, rounded_ratio, utc_day
 
 
 def user_owner_flags(labeled: DataFrame, user_col: str = "userid", flag_col: str = "label") -> DataFrame:
@@ -120,6 +120,42 @@ def owner_pairs(
     return joined.drop("_u")
 
 
+def key_owner_growth(
+    labeled: DataFrame,
+    key_cols: Sequence[str] = ("video_id",),
+    user_col: str = "userid",
+    flag_col: str = "label",
+    time_col: str = "posted_at",
+) -> DataFrame:
+    """Per key and day since the key's first row: commenters and owners joining, and to date.
+
+    A user joins a key on the UTC date of their first row on it; ``day`` is the number of UTC
+    calendar days from the key's first row by anyone (0 on that date). Owners are owners anywhere,
+    as in ``key_owner_audience``, so on a key's last row ``n_owners_to_date`` equals that key's
+    ``n_owners``. One row per key and day on which at least one user joins.
+
+    Joins are counted per (key, date) with map-side combining, so a hot key is reduced to one row
+    per date before it shuffles; the key's first date and the running totals then come from a
+    window over that key's dates only.
+    """
+    keys = list(key_cols)
+    pairs = owner_pairs(labeled, keys, user_col, flag_col, [F.min(time_col).alias("_joined_at")])
+    per_date = pairs.groupBy(*keys, utc_day("_joined_at").alias("_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_new_commenters"),
+        count_if(F.col("is_owner") == 1).alias("n_new_owners"),
+    )
+    whole = Window.partitionBy(*keys)
+    to_date = whole.orderBy("_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_date.select(
+        *keys,
+        F.datediff("_date", F.min("_date").over(whole)).alias("day"),
+        "n_new_commenters",
+        "n_new_owners",
+        F.sum("n_new_commenters").over(to_date).cast("bigint").alias("n_commenters_to_date"),
+        F.sum("n_new_owners").over(to_date).cast("bigint").alias("n_owners_to_date"),
+    )
+
+
 def rank_top(
     df: DataFrame,
     order: Sequence,

@@ -124,6 +124,15 @@ def video_owner_audience(spark: SparkSession, root: str) -> DataFrame:
     return aud.key_owner_audience(df, ("video_id",), with_owner_rows=True)
 
 
+def video_owner_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per video and UTC day since its first comment: commenters and owners joining, and to date.
+
+    Shows how quickly owners gather on a video, to time campaigns around the videos they favour.
+    """
+    df = labeled(spark, root, ("video_id", "userid", "posted_at"))
+    return aud.key_owner_growth(df, ("video_id",))
+
+
 def monthly_owner_share(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC month of posting: commenters, those with an owner comment that month, and the share."""
     df = labeled(spark, root, ("userid", "posted_at")).withColumn("month", utc_month("posted_at"))
@@ -252,6 +261,17 @@ SELECT p.video_id, count(*) AS n_commenters, count(*) FILTER (WHERE o.o = 1) AS
 FROM (SELECT video_id, userid, sum(label) AS k FROM lab GROUP BY video_id, userid) p
 JOIN owners o ON p.userid IS NOT DISTINCT FROM o.userid GROUP BY p.video_id"""
 
+VIDEO_OWNER_GROWTH_SQL = LABELED_COMMENTS_SQL + _OWNERS_SQL + """,
+pairs AS (SELECT video_id, userid, (min(posted_at) AT TIME ZONE 'UTC')::DATE AS joined_on FROM lab GROUP BY ALL),
+per_day AS (
+  SELECT p.video_id, p.joined_on, count(*) AS n_new_commenters, count(*) FILTER (WHERE o.o = 1) AS n_new_owners
+  FROM pairs p JOIN owners o ON p.userid IS NOT DISTINCT FROM o.userid GROUP BY 1, 2)
+SELECT video_id, (joined_on - min(joined_on) OVER (PARTITION BY video_id))::INTEGER AS day,
+       n_new_commenters, n_new_owners,
+       sum(n_new_commenters) OVER w::BIGINT AS n_commenters_to_date,
+       sum(n_new_owners) OVER w::BIGINT AS n_owners_to_date
+FROM per_day WINDOW w AS (PARTITION BY video_id ORDER BY joined_on ROWS UNBOUNDED PRECEDING)"""
+
 MONTHLY_OWNER_SHARE_SQL = LABELED_COMMENTS_SQL + """
 SELECT month, count(*) AS n_users, sum(o)::BIGINT AS n_owners, round(sum(o)::DOUBLE / count(*), 3) AS fraction
 FROM (SELECT date_trunc('month', (posted_at AT TIME ZONE 'UTC'))::DATE AS month, userid, max(label) AS o

@@ -167,3 +167,30 @@ def test_model_agreement_pairs_once(spark):
     df = spark.createDataFrame(rows, "comment_id long, model_name string, score double, prediction double")
     got = {(r.model_a, r.model_b): (r.n_common, r.n_agree) for r in ev.model_agreement(df).collect()}
     assert got == {("a", "b"): (2, 1), ("a", "c"): (1, 1), ("b", "c"): (1, 0)}
+
+
+def test_video_owner_growth_days_and_owner_elsewhere(spark):
+    # Made-up comments: user 1 is an owner through a comment on another video; a null user is
+    # one user; days are UTC calendar days, so one second before and at midnight differ.
+    day = 86_400
+    rows = [
+        ("v1", "1", "nice", 3600),
+        ("v1", "2", "fun", day - 1),
+        ("v1", None, "my cat", day),
+        ("v1", "1", "again", 3 * day),
+        ("v1", "3", "ok", 5 * day + 7),
+        ("v2", "1", "my dog", 100),
+    ]
+    df = label_comments(
+        spark.createDataFrame(rows, "video_id string, userid string, comment string, t long")
+        .withColumn("posted_at", F.timestamp_seconds("t"))
+    )
+    got = sorted(tuple(r) for r in aud.key_owner_growth(df, ("video_id",)).collect())
+    assert got == [
+        ("v1", 0, 2, 1, 2, 1),
+        ("v1", 1, 1, 1, 3, 2),
+        ("v1", 5, 1, 0, 4, 2),
+        ("v2", 0, 1, 1, 1, 1),
+    ]
+    audience = {r.video_id: (r.n_commenters, r.n_owners) for r in aud.key_owner_audience(df, ("video_id",)).collect()}
+    assert audience == {"v1": (4, 2), "v2": (1, 1)}

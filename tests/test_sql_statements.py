@@ -24,6 +24,7 @@ CASES = {
     "creator_owner_audience": (audience.creator_owner_audience, audience.CREATOR_OWNER_AUDIENCE_SQL),
     "top_owner_creators": (audience.top_owner_creators, audience.TOP_OWNER_CREATORS_SQL),
     "video_owner_audience": (audience.video_owner_audience, audience.VIDEO_OWNER_AUDIENCE_SQL),
+    "video_owner_growth": (audience.video_owner_growth, audience.VIDEO_OWNER_GROWTH_SQL),
     "monthly_owner_share": (audience.monthly_owner_share, audience.MONTHLY_OWNER_SHARE_SQL),
     "category_owner_audience": (audience.category_owner_audience, audience.CATEGORY_OWNER_AUDIENCE_SQL),
     "creator_audience_profile": (audience.creator_audience_profile, audience.CREATOR_AUDIENCE_PROFILE_SQL),
