@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawprint.functions.values import count_if, parse_user_id, ratio
+from pawprint.functions.values import count_if, parse_user_id, ratio, rounded_ratio
+from pawprint.operators.audience import user_owner_flags
 
 
 def survey_latest(survey: DataFrame) -> DataFrame:
@@ -48,3 +49,40 @@ def keyword_survey_agreement(labeled: DataFrame, survey_labels: DataFrame) -> Da
         ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
     )
+
+
+def corrected_owner_share(labeled: DataFrame, survey_labels: DataFrame) -> DataFrame:
+    """The keyword owner share of all commenters, corrected by the rule's survey agreement.
+
+    The rule flags n_owners of n_users commenters. Among surveyed users who answered, precision
+    is the share of flagged users who say they own a pet and recall the share of those owners the
+    rule flags, so the rule's flagged count times precision over recall estimates the true owner
+    count. ``corrected_share`` is that estimate over n_users, at most 1, rounded to 3 places; it
+    is null when precision or recall is unknown or recall is 0.
+
+    Both inputs are reduced to one row each; the two rows are stacked and folded into one by a
+    global aggregate, so no join of the two sides is needed.
+    """
+    users = user_owner_flags(labeled).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_users"), count_if(F.col("is_owner") == 1).alias("n_owners")
+    )
+    agreement = keyword_survey_agreement(labeled, survey_labels).select("tp", "fp", "fn", "tn")
+    none = F.lit(None).cast("bigint")
+    stacked = users.select("n_users", "n_owners", *[none.alias(c) for c in ("tp", "fp", "fn", "tn")]).unionByName(
+        agreement.select(none.alias("n_users"), none.alias("n_owners"), "tp", "fp", "fn", "tn")
+    )
+    cols = ("n_users", "n_owners", "tp", "fp", "fn", "tn")
+    one = stacked.agg(*[F.max(c).alias(c) for c in cols])
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    precision, recall = ratio(tp, tp + fp), ratio(tp, tp + fn)
+    estimate = ratio(F.col("n_owners"), F.col("n_users")) * F.try_divide(precision, F.nullif(recall, F.lit(0.0)))
+    return one.select(
+        "n_users",
+        "n_owners",
+        rounded_ratio(F.col("n_owners"), F.col("n_users")).alias("keyword_share"),
+        "tp", "fp", "fn", "tn",
+        precision.alias("precision"),
+        recall.alias("recall"),
+        # least() skips nulls, so an undefined estimate must stay null explicitly.
+        F.when(estimate.isNotNull(), F.round(F.least(F.lit(1.0), estimate), 3)).alias("corrected_share"),
+    )

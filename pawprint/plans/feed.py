@@ -210,6 +210,29 @@ def survey_owner_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def survey_weighted_owner_share(spark: SparkSession, root: str) -> DataFrame:
+    """The keyword owner share of all commenters corrected by the rule's survey precision and
+    recall, as a less biased estimate of the segment's size."""
+    return sv.corrected_owner_share(labeled(spark, root, ("userid",)), survey_owner_labels(spark, root))
+
+
+SURVEY_WEIGHTED_OWNER_SHARE_SQL = LABELED_COMMENTS_SQL + r"""
+, kw AS (SELECT trim(userid, ' ' || chr(9))::BIGINT AS user_id, max(label) AS k FROM lab
+         WHERE regexp_full_match(userid, '[ \t]*[0-9]{1,18}[ \t]*') GROUP BY 1)
+, s AS (""" + SURVEY_OWNER_LABELS_SQL + """)
+, a AS (SELECT count(*) FILTER (WHERE k = 1 AND owner) AS tp, count(*) FILTER (WHERE k = 1 AND NOT owner) AS fp,
+               count(*) FILTER (WHERE k = 0 AND owner) AS fn, count(*) FILTER (WHERE k = 0 AND NOT owner) AS tn
+        FROM kw JOIN s USING (user_id) WHERE owner IS NOT NULL)
+, u AS (SELECT count(*) AS n_users, count(*) FILTER (WHERE o = 1) AS n_owners
+        FROM (SELECT userid, max(label) AS o FROM lab GROUP BY userid))
+, one AS (SELECT (SELECT n_users FROM u) AS n_users, (SELECT n_owners FROM u) AS n_owners, a.*,
+                 tp / nullif(tp + fp, 0)::DOUBLE AS precision, tp / nullif(tp + fn, 0)::DOUBLE AS recall FROM a)
+SELECT n_users, n_owners, round(n_owners::DOUBLE / nullif(n_users, 0), 3) AS keyword_share, tp, fp, fn, tn,
+       precision, recall,
+       round(CASE WHEN e IS NOT NULL THEN least(1.0, e) END, 3) AS corrected_share
+FROM (SELECT *, n_owners::DOUBLE / nullif(n_users, 0) * precision / nullif(recall, 0) AS e FROM one)"""
+
+
 SURVEY_OWNER_SHARE_SQL = LABELED_COMMENTS_SQL + r"""
 , kw AS (SELECT trim(userid, ' ' || chr(9))::BIGINT AS user_id, max(label) AS k FROM lab
          WHERE regexp_full_match(userid, '[ \t]*[0-9]{1,18}[ \t]*') GROUP BY 1)

@@ -194,3 +194,24 @@ def test_video_owner_growth_days_and_owner_elsewhere(spark):
     ]
     audience = {r.video_id: (r.n_commenters, r.n_owners) for r in aud.key_owner_audience(df, ("video_id",)).collect()}
     assert audience == {"v1": (4, 2), "v2": (1, 1)}
+
+
+def test_corrected_owner_share(spark):
+    from pawprint.operators.survey import corrected_owner_share
+
+    # Made-up commenters and survey answers: users 1-2 flagged, 3-5 not; 1, 3 and 4 say they own
+    # a pet, 2 and 5 do not, so precision is 1/2 and recall 1/3.
+    lab = spark.createDataFrame([("1", 1), ("2", 1), ("3", 0), ("4", 0), ("5", 0), (None, 0)],
+                                "userid string, label int")
+    answers = spark.createDataFrame([(1, True), (2, False), (3, True), (4, True), (5, False)],
+                                    "user_id long, owner boolean")
+    r = corrected_owner_share(lab, answers).collect()[0]
+    assert (r.n_users, r.n_owners, r.tp, r.fp, r.fn, r.tn) == (6, 2, 1, 1, 2, 1)
+    assert r.keyword_share == 0.333 and r.corrected_share == 0.5
+    # Recall 1/3 with precision 1 would give 2 * 3 / 6 = 1.0; more flagged users cap the share at 1.
+    lab2 = spark.createDataFrame([("1", 1), ("3", 0), ("4", 0), ("6", 1)], "userid string, label int")
+    r2 = corrected_owner_share(lab2, answers.where("user_id != 2")).collect()[0]
+    assert r2.corrected_share == 1.0
+    # No surveyed owner is flagged: recall 0, so no estimate.
+    r3 = corrected_owner_share(lab.where("userid != '1'"), answers).collect()[0]
+    assert r3.recall == 0.0 and r3.corrected_share is None

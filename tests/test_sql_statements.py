@@ -70,6 +70,7 @@ CASES = {
     "creator_monthly_owner_audience": (audience.creator_monthly_owner_audience,
                                        audience.CREATOR_MONTHLY_OWNER_AUDIENCE_SQL),
     "survey_owner_share": (feed.survey_owner_share, feed.SURVEY_OWNER_SHARE_SQL),
+    "survey_weighted_owner_share": (feed.survey_weighted_owner_share, feed.SURVEY_WEIGHTED_OWNER_SHARE_SQL),
 }
 
 
