@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawprint.functions.values import count_if, rounded_ratio, utc_day
+from pawprint.functions.values import count_if, rounded_ratio, utc_day, utc_month
 
 
 def user_owner_flags(labeled: DataFrame, user_col: str = "userid", flag_col: str = "label") -> DataFrame:
@@ -156,6 +156,43 @@ def key_owner_growth(
     )
 
 
+def key_owner_retention(
+    labeled: DataFrame,
+    key_cols: Sequence[str] = ("creator_name",),
+    user_col: str = "userid",
+    flag_col: str = "label",
+    time_col: str = "posted_at",
+) -> DataFrame:
+    """Per key: commenters and owners, and how many of each come back in a later UTC month.
+
+    A user returns to a key when their rows on it fall in at least two UTC calendar months (the
+    last month after the first). Owners are owners anywhere, as in ``key_owner_audience``.
+    ``retention`` and ``owner_retention`` are the returning shares rounded to 3 places (null
+    when a key has no owners). Rows without a time never make a user return.
+
+    First and last month are taken per (user, key) pair with map-side combining, so a hot user or
+    key is one row per partition and pair before it shuffles.
+    """
+    keys = list(key_cols)
+    months = labeled.withColumn("_month", utc_month(time_col))
+    pairs = owner_pairs(months, keys, user_col, flag_col,
+                        [F.min("_month").alias("_first"), F.max("_month").alias("_last")])
+    returns = F.col("_last") > F.col("_first")
+    owner = F.col("is_owner") == 1
+    counts = pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_commenters"),
+        count_if(returns).alias("n_returning"),
+        count_if(owner).alias("n_owners"),
+        count_if(owner & returns).alias("n_returning_owners"),
+    )
+    return counts.select(
+        *keys, "n_commenters", "n_returning",
+        rounded_ratio(F.col("n_returning"), F.col("n_commenters")).alias("retention"),
+        "n_owners", "n_returning_owners",
+        rounded_ratio(F.col("n_returning_owners"), F.col("n_owners")).alias("owner_retention"),
+    )
+
+
 def rank_top(
     df: DataFrame,
     order: Sequence,

@@ -338,3 +338,26 @@ CREATOR_MONTHLY_OWNER_AUDIENCE_SQL = LABELED_COMMENTS_SQL + _OWNERS_SQL + """
 SELECT p.creator_name, p.month, count(*) AS n_commenters, count(*) FILTER (WHERE o.o = 1) AS n_owners
 FROM (SELECT DISTINCT creator_name, date_trunc('month', (posted_at AT TIME ZONE 'UTC'))::DATE AS month, userid FROM lab) p
 JOIN owners o ON p.userid IS NOT DISTINCT FROM o.userid GROUP BY p.creator_name, p.month"""
+
+
+def creator_owner_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per creator: commenters and owners (owners anywhere), how many of each comment on the
+    channel again in a later UTC month, and the shares, to find channels that keep their owner
+    audience rather than drawing it once."""
+    df = labeled(spark, root, ("creator_name", "userid", "posted_at"))
+    return aud.key_owner_retention(df, ("creator_name",))
+
+
+CREATOR_OWNER_RETENTION_SQL = LABELED_COMMENTS_SQL + _OWNERS_SQL + """,
+pairs AS (SELECT creator_name, userid,
+                 min(date_trunc('month', (posted_at AT TIME ZONE 'UTC'))::DATE) AS first_month,
+                 max(date_trunc('month', (posted_at AT TIME ZONE 'UTC'))::DATE) AS last_month
+          FROM lab GROUP BY ALL),
+c AS (SELECT p.creator_name, count(*) AS n_commenters,
+             count(*) FILTER (WHERE p.last_month > p.first_month) AS n_returning,
+             count(*) FILTER (WHERE o.o = 1) AS n_owners,
+             count(*) FILTER (WHERE o.o = 1 AND p.last_month > p.first_month) AS n_returning_owners
+      FROM pairs p JOIN owners o ON p.userid IS NOT DISTINCT FROM o.userid GROUP BY p.creator_name)
+SELECT creator_name, n_commenters, n_returning, round(n_returning::DOUBLE / nullif(n_commenters, 0), 3) AS retention,
+       n_owners, n_returning_owners, round(n_returning_owners::DOUBLE / nullif(n_owners, 0), 3) AS owner_retention
+FROM c"""

@@ -196,6 +196,37 @@ def test_video_owner_growth_days_and_owner_elsewhere(spark):
     assert audience == {"v1": (4, 2), "v2": (1, 1)}
 
 
+def test_owner_retention_months_and_owner_elsewhere(spark):
+    # Made-up comments: user 1 returns to c1 in a later UTC month and is an owner through c2;
+    # user 2 posts twice within one month; the null user is one user and returns; user 3 has
+    # no posting time on its second row, which never makes a return.
+    day = 86_400
+    rows = [
+        ("c1", "1", "nice", 0),
+        ("c1", "1", "again", 40 * day),
+        ("c1", "2", "my cat", 2 * day),
+        ("c1", "2", "fun", 20 * day),
+        ("c1", None, "ok", 31 * day - 1),
+        ("c1", None, "ok", 31 * day),
+        ("c1", "3", "hi", 5 * day),
+        ("c1", "3", "hi", None),
+        ("c2", "1", "my dog", 100),
+        (None, "4", "my pup", 100),
+    ]
+    df = label_comments(
+        spark.createDataFrame(rows, "creator_name string, userid string, comment string, t long")
+        .withColumn("posted_at", F.timestamp_seconds("t"))
+    )
+    got = sorted((tuple(r) for r in aud.key_owner_retention(df).collect()), key=lambda r: (r[0] is None, r[0]))
+    assert got == [
+        ("c1", 4, 2, 0.5, 2, 1, 0.5),
+        ("c2", 1, 0, 0.0, 1, 0, 0.0),
+        (None, 1, 0, 0.0, 1, 0, 0.0),
+    ]
+    no_owners = aud.key_owner_retention(df.where("userid = '3'")).collect()[0]
+    assert (no_owners.n_owners, no_owners.owner_retention) == (0, None)
+
+
 def test_corrected_owner_share(spark):
     from pawprint.operators.survey import corrected_owner_share
 

@@ -71,6 +71,7 @@ CASES = {
                                        audience.CREATOR_MONTHLY_OWNER_AUDIENCE_SQL),
     "survey_owner_share": (feed.survey_owner_share, feed.SURVEY_OWNER_SHARE_SQL),
     "survey_weighted_owner_share": (feed.survey_weighted_owner_share, feed.SURVEY_WEIGHTED_OWNER_SHARE_SQL),
+    "creator_owner_retention": (audience.creator_owner_retention, audience.CREATOR_OWNER_RETENTION_SQL),
 }
 
 
