@@ -193,6 +193,44 @@ def key_owner_retention(
     )
 
 
+def monthly_churn(
+    labeled: DataFrame,
+    user_col: str = "userid",
+    flag_col: str = "label",
+    time_col: str = "posted_at",
+) -> DataFrame:
+    """Per UTC month: active commenters and owners, and how many of each are never seen again.
+
+    A user is active in a month with at least one row posted in it, and leaves in their last
+    active month. Owners are owners anywhere, rows without a time included. ``churn`` and
+    ``owner_churn`` are the leaving shares rounded to 3 places (null for a month without owners).
+    Every user active in the latest month leaves there, until later rows arrive.
+
+    Rows first become distinct (user, month) pairs with map-side combining; a user then holds at
+    most one row per month, so the window over user that finds the last month and the owner flag
+    stays small even for the most active users.
+    """
+    pairs = labeled.groupBy(user_col, utc_month(time_col).alias("month")).agg(F.max(flag_col).alias("_o"))
+    per_user = Window.partitionBy(user_col)
+    marked = pairs.select(
+        "month",
+        (F.col("month") == F.max("month").over(per_user)).alias("_leaves"),
+        (F.max("_o").over(per_user) == 1).alias("_owner"),
+    ).where(F.col("month").isNotNull())
+    counts = marked.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_commenters"),
+        count_if(F.col("_leaves")).alias("n_leaving"),
+        count_if(F.col("_owner")).alias("n_owners"),
+        count_if(F.col("_owner") & F.col("_leaves")).alias("n_leaving_owners"),
+    )
+    return counts.select(
+        "month", "n_commenters", "n_leaving",
+        rounded_ratio(F.col("n_leaving"), F.col("n_commenters")).alias("churn"),
+        "n_owners", "n_leaving_owners",
+        rounded_ratio(F.col("n_leaving_owners"), F.col("n_owners")).alias("owner_churn"),
+    )
+
+
 def rank_top(
     df: DataFrame,
     order: Sequence,

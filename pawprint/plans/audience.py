@@ -361,3 +361,23 @@ c AS (SELECT p.creator_name, count(*) AS n_commenters,
 SELECT creator_name, n_commenters, n_returning, round(n_returning::DOUBLE / nullif(n_commenters, 0), 3) AS retention,
        n_owners, n_returning_owners, round(n_returning_owners::DOUBLE / nullif(n_owners, 0), 3) AS owner_retention
 FROM c"""
+
+
+def owner_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: active commenters and owners (owners anywhere), how many of each never
+    comment again after it, and the shares, to see when the owner segment is lost."""
+    return aud.monthly_churn(labeled(spark, root, ("userid", "posted_at")))
+
+
+OWNER_CHURN_BY_MONTH_SQL = LABELED_COMMENTS_SQL + """,
+um AS (SELECT userid, date_trunc('month', (posted_at AT TIME ZONE 'UTC'))::DATE AS month, max(label) AS o
+       FROM lab GROUP BY ALL),
+u AS (SELECT userid, max(o) AS o, max(month) AS last_month FROM um GROUP BY userid),
+m AS (SELECT um.month, um.month = u.last_month AS leaves, u.o = 1 AS owner
+      FROM um JOIN u ON um.userid IS NOT DISTINCT FROM u.userid WHERE um.month IS NOT NULL),
+c AS (SELECT month, count(*) AS n_commenters, count(*) FILTER (WHERE leaves) AS n_leaving,
+             count(*) FILTER (WHERE owner) AS n_owners, count(*) FILTER (WHERE owner AND leaves) AS n_leaving_owners
+      FROM m GROUP BY month)
+SELECT month, n_commenters, n_leaving, round(n_leaving::DOUBLE / nullif(n_commenters, 0), 3) AS churn,
+       n_owners, n_leaving_owners, round(n_leaving_owners::DOUBLE / nullif(n_owners, 0), 3) AS owner_churn
+FROM c"""

@@ -227,6 +227,32 @@ def test_owner_retention_months_and_owner_elsewhere(spark):
     assert (no_owners.n_owners, no_owners.owner_retention) == (0, None)
 
 
+def test_monthly_churn_last_month_and_untimed_owner(spark):
+    # Made-up comments: user 1 is active in January and March (leaves in March); user 2 only in
+    # January and is an owner through a comment without a posting time; the null user is one
+    # user, active in February; user 3 is an owner active in January and February.
+    day = 86_400
+    rows = [
+        ("1", "nice", 0),
+        ("1", "again", 65 * day),
+        ("2", "fun", 10 * day),
+        ("2", "my dog", None),
+        (None, "ok", 40 * day),
+        ("3", "my cat", 3 * day),
+        ("3", "hi", 31 * day),
+    ]
+    df = label_comments(
+        spark.createDataFrame(rows, "userid string, comment string, t long")
+        .withColumn("posted_at", F.timestamp_seconds("t"))
+    )
+    got = sorted((r.month.isoformat(), *tuple(r)[1:]) for r in aud.monthly_churn(df).collect())
+    assert got == [
+        ("1970-01-01", 3, 1, 0.333, 2, 1, 0.5),
+        ("1970-02-01", 2, 2, 1.0, 1, 1, 1.0),
+        ("1970-03-01", 1, 1, 1.0, 0, 0, None),
+    ]
+
+
 def test_corrected_owner_share(spark):
     from pawprint.operators.survey import corrected_owner_share
 
