@@ -231,6 +231,42 @@ def monthly_churn(
     )
 
 
+def monthly_reactivation(
+    labeled: DataFrame,
+    user_col: str = "userid",
+    flag_col: str = "label",
+    time_col: str = "posted_at",
+) -> DataFrame:
+    """Per UTC month: active commenters and owners, how many are new and how many come back.
+
+    A user is new in their first active month and reactivated in a month whose previous active
+    month is at least two months earlier, so at least one calendar month passed without a row.
+    Owners are owners anywhere, rows without a time included.
+
+    As in ``monthly_churn``, rows first become distinct (user, month) pairs combined map-side, so
+    the windows over user hold at most one row per month; both windows share the user partitioning
+    and need one shuffle.
+    """
+    pairs = labeled.groupBy(user_col, utc_month(time_col).alias("month")).agg(F.max(flag_col).alias("_o"))
+    flagged = pairs.withColumn("_owner", F.max("_o").over(Window.partitionBy(user_col)) == 1)
+    timed = flagged.where(F.col("month").isNotNull())
+    prev = F.lag("month").over(Window.partitionBy(user_col).orderBy("month"))
+    marked = timed.select("month", "_owner", prev.alias("_prev")).select(
+        "month", "_owner",
+        F.col("_prev").isNull().alias("_new"),
+        F.coalesce(F.add_months("_prev", 2) <= F.col("month"), F.lit(False)).alias("_back"),
+    )
+    owner = F.col("_owner")
+    return marked.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_commenters"),
+        count_if(F.col("_new")).alias("n_new"),
+        count_if(F.col("_back")).alias("n_reactivated"),
+        count_if(owner).alias("n_owners"),
+        count_if(owner & F.col("_new")).alias("n_new_owners"),
+        count_if(owner & F.col("_back")).alias("n_reactivated_owners"),
+    )
+
+
 def rank_top(
     df: DataFrame,
     order: Sequence,

@@ -381,3 +381,25 @@ c AS (SELECT month, count(*) AS n_commenters, count(*) FILTER (WHERE leaves) AS
 SELECT month, n_commenters, n_leaving, round(n_leaving::DOUBLE / nullif(n_commenters, 0), 3) AS churn,
        n_owners, n_leaving_owners, round(n_leaving_owners::DOUBLE / nullif(n_owners, 0), 3) AS owner_churn
 FROM c"""
+
+
+def owner_reactivation_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: active commenters and owners (owners anywhere), how many are new and how
+    many come back after at least one silent month, to size win-back campaigns."""
+    return aud.monthly_reactivation(labeled(spark, root, ("userid", "posted_at")))
+
+
+OWNER_REACTIVATION_BY_MONTH_SQL = LABELED_COMMENTS_SQL + """,
+um AS (SELECT userid, date_trunc('month', (posted_at AT TIME ZONE 'UTC'))::DATE AS month, max(label) AS o
+       FROM lab GROUP BY ALL),
+u AS (SELECT userid, max(o) AS o FROM um GROUP BY userid),
+m AS (SELECT userid, month, lag(month) OVER (PARTITION BY userid ORDER BY month) AS prev
+      FROM um WHERE month IS NOT NULL),
+x AS (SELECT m.month, m.prev IS NULL AS is_new, coalesce(m.prev + INTERVAL 2 MONTH <= m.month, false) AS back,
+             u.o = 1 AS owner
+      FROM m JOIN u ON m.userid IS NOT DISTINCT FROM u.userid)
+SELECT month, count(*) AS n_commenters, count(*) FILTER (WHERE is_new) AS n_new,
+       count(*) FILTER (WHERE back) AS n_reactivated, count(*) FILTER (WHERE owner) AS n_owners,
+       count(*) FILTER (WHERE owner AND is_new) AS n_new_owners,
+       count(*) FILTER (WHERE owner AND back) AS n_reactivated_owners
+FROM x GROUP BY month"""

@@ -253,6 +253,33 @@ def test_monthly_churn_last_month_and_untimed_owner(spark):
     ]
 
 
+def test_monthly_reactivation_needs_a_silent_month(spark):
+    # Made-up comments: user 1 is active in January, February and April (back in April); the
+    # null user is one user, active in January and March (back in March) and an owner through a
+    # comment without a posting time; user 2 starts in February as an owner.
+    day = 86_400
+    rows = [
+        ("1", "nice", 0),
+        ("1", "again", 32 * day),
+        ("1", "later", 95 * day),
+        (None, "ok", 31 * day - 1),
+        (None, "ok", 60 * day),
+        (None, "my kitty", None),
+        ("2", "my dog", 45 * day),
+    ]
+    df = label_comments(
+        spark.createDataFrame(rows, "userid string, comment string, t long")
+        .withColumn("posted_at", F.timestamp_seconds("t"))
+    )
+    got = sorted((r.month.isoformat(), *tuple(r)[1:]) for r in aud.monthly_reactivation(df).collect())
+    assert got == [
+        ("1970-01-01", 2, 2, 0, 1, 1, 0),
+        ("1970-02-01", 2, 1, 0, 1, 1, 0),
+        ("1970-03-01", 1, 0, 1, 1, 0, 1),
+        ("1970-04-01", 1, 0, 1, 0, 0, 0),
+    ]
+
+
 def test_corrected_owner_share(spark):
     from pawprint.operators.survey import corrected_owner_share
 

@@ -73,6 +73,7 @@ CASES = {
     "survey_weighted_owner_share": (feed.survey_weighted_owner_share, feed.SURVEY_WEIGHTED_OWNER_SHARE_SQL),
     "creator_owner_retention": (audience.creator_owner_retention, audience.CREATOR_OWNER_RETENTION_SQL),
     "owner_churn_by_month": (audience.owner_churn_by_month, audience.OWNER_CHURN_BY_MONTH_SQL),
+    "owner_reactivation_by_month": (audience.owner_reactivation_by_month, audience.OWNER_REACTIVATION_BY_MONTH_SQL),
 }
 
 
