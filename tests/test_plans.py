@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -26,6 +27,9 @@ JOBS = {
     "comment_embeddings": models.comment_embeddings,
     "confusion_counts": evaluation.confusion_counts,
     "csv_export_parse": exports.csv_export_parse,
+    "creator_owner_retention": audience.creator_owner_retention,
+    "owner_churn_by_month": audience.owner_churn_by_month,
+    "owner_reactivation_by_month": audience.owner_reactivation_by_month,
 }
 
 
@@ -59,3 +63,12 @@ def test_feed_reductions_combine_before_shuffling(spark, data_dir, name):
     text = plan_text(getattr(feed, name)(spark, f"{data_dir}/sf0.01"))
     assert "partial_" in text
     assert "RoundRobinPartitioning" not in text and "REPARTITION_BY_COL" not in text
+
+
+@pytest.mark.parametrize("job", [audience.owner_churn_by_month, audience.owner_reactivation_by_month])
+def test_monthly_windows_see_pairs_only(spark, data_dir, job):
+    # The windows over user run on distinct (user, month) pairs combined map-side first, and all
+    # of a job's windows share a single shuffle on the user alone.
+    text = plan_text(job(spark, f"{data_dir}/sf0.01"))
+    assert "partial_max" in text and "Window (" in text
+    assert len(re.findall(r"hashpartitioning\(userid#\d+, \d+\)", text)) == 1
