@@ -267,6 +267,34 @@ def monthly_reactivation(
     )
 
 
+def key_first_touch(
+    labeled: DataFrame,
+    key_cols: Sequence[str] = ("creator_name",),
+    user_col: str = "userid",
+    flag_col: str = "label",
+    order_cols: Sequence[str] = ("posted_at", "comment_id"),
+) -> DataFrame:
+    """Per key: users whose first row (by ``order_cols``, nulls last) is on it, and owners among them.
+
+    Owners are owners anywhere. ``owner_share`` is n_first_owners / n_first_commenters rounded to
+    3 places. Each user's first key and owner flag come from one aggregation per user, which
+    combines map-side, so a very active user is one partial row per partition before it shuffles.
+    """
+    keys = list(key_cols)
+    order = F.struct(*[part for c in order_cols for part in (F.col(c).isNull(), F.col(c))])
+    firsts = labeled.groupBy(user_col).agg(
+        F.min_by(F.struct(*keys), order).alias("_first"), F.max(flag_col).alias("_o")
+    )
+    counts = firsts.groupBy(*[F.col(f"_first.{k}").alias(k) for k in keys]).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_first_commenters"),
+        count_if(F.col("_o") == 1).alias("n_first_owners"),
+    )
+    return counts.select(
+        *keys, "n_first_commenters", "n_first_owners",
+        rounded_ratio(F.col("n_first_owners"), F.col("n_first_commenters")).alias("owner_share"),
+    )
+
+
 def rank_top(
     df: DataFrame,
     order: Sequence,

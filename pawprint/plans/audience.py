@@ -403,3 +403,19 @@ SELECT month, count(*) AS n_commenters, count(*) FILTER (WHERE is_new) AS n_new,
        count(*) FILTER (WHERE owner AND is_new) AS n_new_owners,
        count(*) FILTER (WHERE owner AND back) AS n_reactivated_owners
 FROM x GROUP BY month"""
+
+
+def creator_owner_acquisition(spark: SparkSession, root: str) -> DataFrame:
+    """Per creator: commenters whose first comment anywhere (by posting time, then comment id) is
+    on the channel, and how many of them are owners anywhere, to find channels that bring owners in."""
+    df = labeled(spark, root, ("creator_name", "userid", "posted_at"))
+    return aud.key_first_touch(df, ("creator_name",))
+
+
+CREATOR_OWNER_ACQUISITION_SQL = LABELED_COMMENTS_SQL + """,
+f AS (SELECT userid, creator_name, row_number() OVER (PARTITION BY userid ORDER BY posted_at, comment_id) AS rn
+      FROM lab),
+o AS (SELECT userid, max(label) AS o FROM lab GROUP BY userid)
+SELECT f.creator_name, count(*) AS n_first_commenters, count(*) FILTER (WHERE o.o = 1) AS n_first_owners,
+       round(count(*) FILTER (WHERE o.o = 1)::DOUBLE / count(*), 3) AS owner_share
+FROM f JOIN o ON f.userid IS NOT DISTINCT FROM o.userid WHERE f.rn = 1 GROUP BY f.creator_name"""

@@ -30,6 +30,7 @@ JOBS = {
     "creator_owner_retention": audience.creator_owner_retention,
     "owner_churn_by_month": audience.owner_churn_by_month,
     "owner_reactivation_by_month": audience.owner_reactivation_by_month,
+    "creator_owner_acquisition": audience.creator_owner_acquisition,
 }
 
 
@@ -72,3 +73,9 @@ def test_monthly_windows_see_pairs_only(spark, data_dir, job):
     text = plan_text(job(spark, f"{data_dir}/sf0.01"))
     assert "partial_max" in text and "Window (" in text
     assert len(re.findall(r"hashpartitioning\(userid#\d+, \d+\)", text)) == 1
+
+
+def test_first_touch_combines_per_user_before_shuffling(spark, data_dir):
+    # A very active user reaches the reducer as partial first-row summaries, not as its comments.
+    text = plan_text(audience.creator_owner_acquisition(spark, f"{data_dir}/sf0.01"))
+    assert "partial_min_by" in text and "partial_max" in text

@@ -280,6 +280,33 @@ def test_monthly_reactivation_needs_a_silent_month(spark):
     ]
 
 
+def test_first_touch_orders_by_time_then_id_nulls_last(spark):
+    # Made-up comments: user 1 starts on c2 (earlier time) and is an owner through c1; user 2's
+    # two first rows tie on time, so the lower comment id (c1) wins; user 3's row without a time
+    # sorts after its timed row on c3; the null user is one user and starts on a null creator.
+    rows = [
+        (10, "c1", "1", "my dog", 50),
+        (11, "c2", "1", "hi", 40),
+        (21, "c2", "2", "fun", 5),
+        (20, "c1", "2", "ok", 5),
+        (30, "c1", "3", "my cat", None),
+        (31, "c3", "3", "hey", 70),
+        (40, None, None, "nice", 1),
+        (41, "c1", None, "nice", 2),
+    ]
+    df = label_comments(
+        spark.createDataFrame(rows, "comment_id long, creator_name string, userid string, comment string, t long")
+        .withColumn("posted_at", F.timestamp_seconds("t"))
+    )
+    got = sorted((tuple(r) for r in aud.key_first_touch(df).collect()), key=lambda r: (r[0] is None, r[0]))
+    assert got == [
+        ("c1", 1, 0, 0.0),
+        ("c2", 1, 1, 1.0),
+        ("c3", 1, 1, 1.0),
+        (None, 1, 0, 0.0),
+    ]
+
+
 def test_corrected_owner_share(spark):
     from pawprint.operators.survey import corrected_owner_share
 

@@ -74,6 +74,7 @@ CASES = {
     "creator_owner_retention": (audience.creator_owner_retention, audience.CREATOR_OWNER_RETENTION_SQL),
     "owner_churn_by_month": (audience.owner_churn_by_month, audience.OWNER_CHURN_BY_MONTH_SQL),
     "owner_reactivation_by_month": (audience.owner_reactivation_by_month, audience.OWNER_REACTIVATION_BY_MONTH_SQL),
+    "creator_owner_acquisition": (audience.creator_owner_acquisition, audience.CREATOR_OWNER_ACQUISITION_SQL),
 }
 
 
