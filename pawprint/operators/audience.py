@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from pawprint.functions.values import count_if, rounded_ratio, utc_day, utc_month
 
 
+def earliest_first(order_cols: Sequence[str]):
+    """Ordering key for ``min_by``: ascending by each column in turn, missing values last."""
+    return F.struct(*[part for c in order_cols for part in (F.col(c).isNull(), F.col(c))])
+
+
 def user_owner_flags(labeled: DataFrame, user_col: str = "userid", flag_col: str = "label") -> DataFrame:
     """One row per user (null is one user) with ``is_owner`` 1 if any of its rows has flag 1."""
     return labeled.groupBy(user_col).agg(F.max(F.col(flag_col)).cast("int").alias("is_owner"))
@@ -53,9 +58,9 @@ def owner_users_first(
     user_col: str = "userid",
     flag_col: str = "label",
 ) -> DataFrame:
-    """Users whose first row (by ``order_cols``) is an owner row."""
+    """Users whose first row (by ``order_cols``, missing values last) is an owner row."""
     firsts = labeled.groupBy(user_col).agg(
-        F.min_by(F.col(flag_col), F.struct(*order_cols)).alias("first_flag")
+        F.min_by(F.col(flag_col), earliest_first(order_cols)).alias("first_flag")
     )
     return firsts.agg(count_if(F.col("first_flag") == 1).alias("n_owners_first"))
 
@@ -281,9 +286,8 @@ def key_first_touch(
     combines map-side, so a very active user is one partial row per partition before it shuffles.
     """
     keys = list(key_cols)
-    order = F.struct(*[part for c in order_cols for part in (F.col(c).isNull(), F.col(c))])
     firsts = labeled.groupBy(user_col).agg(
-        F.min_by(F.struct(*keys), order).alias("_first"), F.max(flag_col).alias("_o")
+        F.min_by(F.struct(*keys), earliest_first(order_cols)).alias("_first"), F.max(flag_col).alias("_o")
     )
     counts = firsts.groupBy(*[F.col(f"_first.{k}").alias(k) for k in keys]).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_first_commenters"),

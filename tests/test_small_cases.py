@@ -307,6 +307,17 @@ def test_first_touch_orders_by_time_then_id_nulls_last(spark):
     ]
 
 
+def test_first_owner_row_ignores_missing_times(spark):
+    # Made-up comments: user 1's row without a time is an owner row but not its first; user 2's
+    # rows tie on time and the lower comment id (an owner row) comes first.
+    rows = [(1, "1", "my cat", None), (2, "1", "hi", 9), (3, "2", "my dog", 5), (4, "2", "ok", 5)]
+    df = label_comments(
+        spark.createDataFrame(rows, "comment_id long, userid string, comment string, t long")
+        .withColumn("posted_at", F.timestamp_seconds("t"))
+    )
+    assert aud.owner_users_first(df).collect()[0].n_owners_first == 1
+
+
 def test_corrected_owner_share(spark):
     from pawprint.operators.survey import corrected_owner_share
 
