@@ -20,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pawprint.llm.components import connected_components
-from pawprint.llm.texts import documents, encoded, map_batches, shingles, stored
+from pawprint.llm.texts import documents, encoded, map_batches, shingles, stored, unused_name
 
 #: Counters for how common shingles are, each for the shingles whose hashes start with its number.
 #: They only decide the order of shingles, so any number gives the same links; more are faster on
@@ -82,10 +83,11 @@ def _prefixes(docs: DataFrame, classes, shingle_words: int, percent: int) -> Dat
             if length < len(s):
                 order = np.partition(order, length - 1)[:length]
             prefixes.append(np.sort(order).astype(np.int64))
-        return {"doc_id": batch.column("doc_id"), "n_shingles": sizes, "digest": digests, "prefix": prefixes}
+        return {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "n_shingles": sizes,
+                "digest": digests, "prefix": prefixes}
 
-    return map_batches(docs.select("doc_id", "text"), kernel,
-                       "doc_id long, n_shingles long, digest binary, prefix array<long>")
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), kernel,
+                       "doc_id long, text_key long, n_shingles long, digest binary, prefix array<long>")
 
 
 def _may_link(percent: int, size: str, place: str, other_size: str, other_place: str) -> Column:
@@ -113,17 +115,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(rows.select("a", "b", "x", "y"), kernel, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The near-duplicate component of each document of ``docs`` (doc_id, text).
-
-    Returns doc_id, n_shingles (size of the set of distinct ``shingle_words``-word shingles, A-Z in
-    lower case) and component_id: the smallest doc_id reachable by links, the document's own
-    included. Two documents link when the intersection of their sets is at least ``percent`` per
-    cent of the union. A text with fewer words is one shingle; one without words, or null, has an
-    empty set and links with nothing. Repeated rows stay and link with each other, as do rows that
-    share a doc_id; a null doc_id never names a component unless all its members' ids are null.
-    Other columns are ignored. An empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each document with its set's digest and size, and the component number of each digest."""
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(_rarity(docs, shingle_words))
     rows = stored(_prefixes(docs, classes, shingle_words, percent), "shingle-prefixes")
@@ -177,14 +170,48 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     of_set = (sets.select("digest", "doc_id", "set_no").join(final.withColumnRenamed("node", "set_no"), "set_no", "left")
               .withColumn("root", F.coalesce("root", "set_no")))
-    least = of_set.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = of_set.join(least, "root").select("digest", "component_id")
-    return (rows.drop("prefix").join(named, "digest", "left")
+    return rows.drop("prefix"), of_set.select("digest", "doc_id", "root")
+
+
+def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The near-duplicate component of each document of ``docs`` (doc_id, text).
+
+    Returns doc_id, n_shingles (size of the set of distinct ``shingle_words``-word shingles, A-Z in
+    lower case) and component_id: the smallest doc_id reachable by links, the document's own
+    included. Two documents link when the intersection of their sets is at least ``percent`` per
+    cent of the union. A text with fewer words is one shingle; one without words, or null, has an
+    empty set and links with nothing. Repeated rows stay and link with each other, as do rows that
+    share a doc_id; a null doc_id never names a component unless all its members' ids are null.
+    Other columns are ignored. An empty table gives an empty result.
+    """
+    rows, sets = _grouped(docs, shingle_words, percent)
+    least = sets.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    named = sets.join(least, "root").select("digest", "component_id")
+    return (rows.join(named, "digest", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
                     .alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component of near duplicates: that with the smallest doc_id.
+
+    Rows without words link with nothing; only exact repeats of them go. All columns stay.
+    """
+    rows, sets = _grouped(docs, shingle_words, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept")
+    kept = (rows.where("n_shingles > 0").join(sets.select("digest", "root"), "digest").groupBy("root").agg(first)
+            .select("kept.doc_id", "kept.text_key").unionByName(
+                rows.where("n_shingles = 0").select("doc_id", "text_key").distinct()))
+    key, copy = unused_name(docs, "text_key"), unused_name(docs, "copy")
+    kept = kept.select(F.struct("doc_id", "text_key").alias(copy))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    found = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept[copy]["doc_id"])
+                       & (keyed[key] == kept[copy]["text_key"]), "left_semi")
+    order = W.partitionBy("doc_id", key).orderBy(key)
+    return found.withColumn(copy, F.row_number().over(order)).where(F.col(copy) == 1).drop(key, copy)
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """The packed shingles of the wanted sets (set_no, digest, and a doc_id that has the set)."""
 

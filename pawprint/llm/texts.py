@@ -12,6 +12,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 
 from pawprint.workspace import fresh_folder
 
@@ -39,22 +42,33 @@ def encoded(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def map_batches(df: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """``df`` with each Arrow batch replaced by the columns that ``kernel`` returns for it."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
+def map_batches(df: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str,
+                keep: bool = False) -> DataFrame:
+    """``df`` with each Arrow batch replaced by the columns that ``kernel`` returns for it.
 
-    target = to_arrow_schema(_parse_datatype_string(schema))
+    With ``keep``, the batch's own columns stay in front of the new ones.
+    """
+    new = to_arrow_schema(_parse_datatype_string(schema))
+    out = T.StructType((df.schema.fields if keep else []) + _parse_datatype_string(schema).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = kernel(batch)
-            yield pa.RecordBatch.from_arrays(
-                [c if isinstance(c := columns[f.name], pa.Array) and c.type == f.type
-                 else c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for f in target],
-                schema=target)
+            arrays, fields = (batch.columns, list(batch.schema)) if keep else ([], [])
+            for f in new:
+                c = columns[f.name]
+                arrays.append(c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type))
+            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema([*fields, *new]))
+
+    return df.mapInArrow(run, out)
+
 
-    return df.mapInArrow(run, schema)
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 class WordTable(dict):
