@@ -38,11 +38,12 @@ def repeated_words(words: list[bytes]) -> int:
     h = word_hashes(words)
     for step in (1, 2, 4):  # runs of 2, 4 and 8 words
         h = mixed(h[:-step] * np.uint64(0xD6E8FEB86659FD93) + h[step:])
-    _, at, counts = np.unique(h, return_inverse=True, return_counts=True)
-    if len(counts) == n:
+    ordered = np.sort(h)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(again):
         return 0
     edges = np.zeros(len(words) + 1, np.int64)
-    twice = (counts[at] > 1).astype(np.int64)
+    twice = (again[np.minimum(np.searchsorted(again, h), len(again) - 1)] == h).astype(np.int64)
     edges[:n] += twice
     edges[WINDOW:WINDOW + n] -= twice
     return int((np.cumsum(edges) > 0).sum())

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
@@ -20,6 +21,8 @@ from pawprint.workspace import fresh_folder
 
 #: Entries that a task keeps in a lookup of recurring words before it starts afresh.
 WORDS_KEPT = 400_000
+#: Counts that a task holds before it passes them on.
+COUNTS_HELD = 3_000_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +45,81 @@ def encoded(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def portions(texts: list[bytes], most: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``most`` bytes; a longer text is alone."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > most:
+            yield texts[first:i]
+            first, size = i, 0
+        size += len(text) + 1
+    if first < len(texts):
+        yield texts[first:]
+
+
+def corpus_counts(docs: DataFrame, count: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Sums (key, n) over the texts of ``docs`` of what ``count`` returns for some texts: 64-bit keys and numbers.
+
+    Tasks add up their own counts before the shuffle, and hold at most some COUNTS_HELD of them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        merged = 0
+        for batch in batches:
+            for texts in portions(encoded(batch.column(0))):
+                found = count(texts)
+                keys.append(found[0])
+                numbers.append(found[1])
+                if sum(map(len, keys)) > 2 * merged + COUNTS_HELD // 4:
+                    keys, numbers = ([x] for x in distinct_counts(np.concatenate(keys), np.concatenate(numbers)))
+                    merged = len(keys[0])
+                    if merged > COUNTS_HELD:
+                        yield _counts(keys[0], numbers[0])
+                        keys, numbers, merged = [], [], 0
+        if keys:
+            yield _counts(*distinct_counts(np.concatenate(keys), np.concatenate(numbers)))
+
+    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _counts(keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "n": pa.array(numbers.astype(np.int64))})
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` (n) above the least power of two that leaves at most ``most`` of them."""
+    sizes = {r["bits"]: r["rows"] for r in counts.groupBy(F.length(F.bin("n")).alias("bits"))
+             .agg(F.count("*").alias("rows")).collect()}
+    total, bits = 0, 64
+    while bits > 1 and total + sizes.get(bits - 1, 0) <= most:
+        bits -= 1
+        total += sizes.get(bits, 0)
+    return counts.where(F.col("n") >= 2 ** (bits - 1) if bits < 64 else F.lit(False))
+
+
+class Remembered:
+    """A function of 64-bit keys that keeps recent results in a table of fixed size."""
+
+    def __init__(self, function: Callable[[np.ndarray], np.ndarray], bits: int = 20) -> None:
+        self._function, self._shift = function, np.uint64(64 - bits)
+        self._keys, self._values = np.full(1 << bits, 2**64 - 1, np.uint64), np.zeros(1 << bits)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        places = (mixed(keys) * np.uint64(0x9E3779B97F4A7C15)) >> self._shift
+        found = self._values[places]
+        missing = np.flatnonzero(self._keys[places] != keys)
+        if len(missing):
+            new = distinct(keys[missing])
+            values = self._function(new)
+            found[missing] = values[np.searchsorted(new, keys[missing])]
+            at = (mixed(new) * np.uint64(0x9E3779B97F4A7C15)) >> self._shift
+            self._keys[at], self._values[at] = new, values
+            clash = self._keys[at] != new  # two new keys in one place: the last key stays, with its own value
+            self._values[at[~clash]] = values[~clash]
+        return found
+
+
 def map_batches(df: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str,
                 keep: bool = False) -> DataFrame:
     """``df`` with each Arrow batch replaced by the columns that ``kernel`` returns for it.
@@ -93,6 +171,26 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for integers, sorting is many times faster than np.unique."""
+    values = np.sort(values)
+    return values[np.concatenate((values[:1] == values[:1], values[1:] != values[:-1]))]
+
+
+def distinct_counts(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and how often each occurs or the sum of its weights."""
+    if not len(values):
+        return values, np.zeros(0, np.int64)
+    if weights is None:
+        values = np.sort(values)
+    else:
+        order = np.argsort(values)
+        values, weights = values[order], weights[order]
+    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    counts = np.diff(np.append(starts, len(values))) if weights is None else np.add.reduceat(weights, starts)
+    return values[starts], counts
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """The hashes with their bits spread evenly, so that any range of bits can be used alone."""
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
@@ -108,4 +206,4 @@ def shingles(words: list[bytes], size: int) -> np.ndarray:
     runs = np.full(len(h) - size + 1, size, np.uint64)
     for i in range(size):
         runs = runs * np.uint64(0xD6E8FEB86659FD93) + h[i:len(h) - size + 1 + i]
-    return np.unique(mixed(runs))
+    return distinct(mixed(runs))
