@@ -16,6 +16,8 @@ expanded. A large family of near copies thus costs links in proportion to its me
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,7 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pawprint.llm.components import connected_components
-from pawprint.llm.texts import documents, encoded, map_batches, shingles, stored, unused_name
+from pawprint.llm.texts import distinct, documents, encoded, map_batches, shingles, stored, unused_name
 
 #: Counters for how common shingles are, each for the shingles whose hashes start with its number.
 #: They only decide the order of shingles, so any number gives the same links; more are faster on
@@ -46,15 +48,15 @@ def _rarity(docs: DataFrame, shingle_words: int) -> np.ndarray:
                 total += np.bincount((np.concatenate(found) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64),
                                      minlength=len(total)).astype(np.uint32)
         part = TaskContext.get().partitionId() // 256
-        blocks = [(i, b.tobytes()) for i, b in enumerate(total.reshape(-1, BLOCK)) if b.any()]
+        blocks = [(i, zlib.compress(b.tobytes(), 1)) for i, b in enumerate(total.reshape(-1, BLOCK)) if b.any()]
         yield pa.RecordBatch.from_pydict({
             "part": pa.array([part] * len(blocks), pa.int32()), "block": pa.array([i for i, _ in blocks], pa.int32()),
             "counts": pa.array([b for _, b in blocks], pa.binary())})
 
     def add(pdf):
-        total = sum(np.frombuffer(b, np.uint32).astype(np.uint64) for b in pdf["counts"])
+        total = sum(np.frombuffer(zlib.decompress(b), np.uint32).astype(np.uint64) for b in pdf["counts"])
         row = pdf.iloc[:1].copy()
-        row["counts"] = [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]
+        row["counts"] = [zlib.compress(np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes(), 1)]
         return row
 
     schema = "part int, block int, counts binary"
@@ -63,7 +65,7 @@ def _rarity(docs: DataFrame, shingle_words: int) -> np.ndarray:
         sums = sums.groupBy(*keys).applyInPandas(add, schema)
     classes = np.zeros(1 << COUNTER_BITS, np.uint8)
     for row in sums.select("block", "counts").collect():
-        counts = np.frombuffer(row["counts"], np.uint32)
+        counts = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
         classes[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = np.log2(counts + 1.0)
     return classes
 
@@ -98,20 +100,22 @@ def _may_link(percent: int, size: str, place: str, other_size: str, other_place:
         f">= {percent} * ({size} + {other_size})")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set numbers whose whole sets reach the threshold."""
 
     def kernel(batch: pa.RecordBatch) -> dict:
-        keep = []
-        for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(x) + len(y) - len(np.unique(np.concatenate((x, y))))
+        keep, last, y = [], None, None
+        for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
+            if b != last:  # rows with the same leader follow each other
+                last, y = b, shingles(zlib.decompress(b).split(), shingle_words)
+            x = shingles(zlib.decompress(a).split(), shingle_words)
+            both = len(x) + len(y) - len(distinct(np.concatenate((x, y))))
             keep.append(100 * both >= percent * (len(x) + len(y) - both))
         kept = batch.filter(pa.array(keep, pa.bool_()))
         return {"a": kept.column("a"), "b": kept.column("b")}
 
-    rows = (pairs.join(sets.select(F.col("set_no").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_no").alias("b"), F.col("shingles").alias("y")), "b"))
+    rows = (pairs.join(sets.select(F.col("set_no").alias("a"), F.col("words").alias("x")), "a")
+            .join(sets.select(F.col("set_no").alias("b"), F.col("words").alias("y")), "b"))
     return map_batches(rows.select("a", "b", "x", "y"), kernel, "a long, b long")
 
 
@@ -145,7 +149,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFra
                 .unionByName(members.select("set_no")).distinct())
     wanted = sets.join(involved, "set_no", "left_semi").select("set_no", "digest", "doc_id")
     whole = _whole_sets(docs, wanted, shingle_words)
-    links = stored(_verified(pairs, whole, percent), "leader-links")
+    links = stored(_verified(pairs, whole, shingle_words, percent), "leader-links")
 
     joined = connected_components(links)
     place = lambda df, key: df.join(joined.withColumnRenamed("node", key), key, "left").withColumn(
@@ -165,7 +169,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFra
                 .join(in_groups.select(F.col("group_no").alias("other_group_no"), F.col("set_no").alias("b"),
                                        F.col("root").alias("of_b")), "other_group_no")
                 .where("of_a <> of_b and (group_no <> other_group_no or a < b)").select("a", "b"))
-    every = links.unionByName(_verified(expanded, whole, percent))
+    every = links.unionByName(_verified(expanded, whole, shingle_words, percent))
     final = connected_components(every)
 
     of_set = (sets.select("digest", "doc_id", "set_no").join(final.withColumnRenamed("node", "set_no"), "set_no", "left")
@@ -213,17 +217,21 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """The packed shingles of the wanted sets (set_no, digest, and a doc_id that has the set)."""
+    """The compressed words of a text with each of the wanted sets (set_no, digest, and a doc_id that has the set).
+
+    Words take a small part of the room of their shingles' hashes.
+    """
 
     def kernel(batch: pa.RecordBatch) -> dict:
-        packed = [shingles(t.lower().split(), shingle_words).tobytes() for t in encoded(batch.column("text"))]
-        return {"digest": [xxhash.xxh3_128_digest(p) for p in packed], "shingles": packed}
+        words = [t.lower().split() for t in encoded(batch.column("text"))]
+        return {"digest": [xxhash.xxh3_128_digest(shingles(w, shingle_words).tobytes()) for w in words],
+                "words": [zlib.compress(b" ".join(w)) for w in words]}
 
     texts = docs.select("doc_id", "text").join(
         wanted.select(F.col("doc_id").alias("id")).distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    found = map_batches(texts, kernel, "digest binary, shingles binary")
+    found = map_batches(texts, kernel, "digest binary, words binary")
     return stored(found.join(wanted.select("digest", "set_no"), "digest").dropDuplicates(["set_no"])
-                  .select("set_no", "shingles"), "whole-sets")
+                  .select("set_no", "words"), "whole-sets")
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
