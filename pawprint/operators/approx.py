@@ -38,7 +38,7 @@ def approx_owner_audience(labeled: DataFrame, key_cols: Sequence[str], user_col:
         .distinct()
         .withColumn("_owner", F.lit(True))
     )
-    tagged = labeled.select(*key_cols, user_col).join(owners, F.col(user_col).eqNullSafe(F.col("_ou")), "left")
+    tagged = labeled.select(*key_cols, user_col).distinct().join(owners, F.col(user_col).eqNullSafe(F.col("_ou")), "left")
     return tagged.groupBy(*key_cols).agg(
         F.approx_count_distinct(F.when(F.col("_owner"), _user_key(user_col)), rsd).cast("bigint").alias("n_owners_est")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FEED_COLUMNS = ("video_id", "creator_name", "userid", "comment", "posted_at", "ingested_at")
@@ -28,16 +28,20 @@ def latest_versions(
     deterministic. Only ``columns`` are carried through the shuffle.
     """
     carried = [c for c in dict.fromkeys([*columns, "is_deleted"]) if c != "comment_id"]
-    aggs = [F.max_by(F.struct(*carried), "ingested_at").alias("_cur")]
+    out = log.groupBy("comment_id").agg(F.max_by(F.struct(*carried), "ingested_at").alias("_cur"))
     if with_version_count:
-        aggs.append(F.count_distinct("ingested_at").alias("n_versions"))
-    out = log.groupBy("comment_id").agg(*aggs)
+        out = out.join(version_counts(log), "comment_id")
     cols = [F.col("comment_id")] + [F.col(f"_cur.{c}").alias(c) for c in carried]
     if with_version_count:
         cols.append(F.col("n_versions"))
     return out.select(*cols)
 
 
+def version_counts(log: DataFrame) -> DataFrame:
+    """``n_versions`` of each comment, counted on the two narrow columns so that no text is shuffled for it."""
+    return log.select("comment_id", "ingested_at").distinct().groupBy("comment_id").agg(F.count("*").alias("n_versions"))
+
+
 def current_comments(
     log: DataFrame,
     columns: Sequence[str] = FEED_COLUMNS,
@@ -58,6 +62,20 @@ def comments_with_text(
     return current_comments(log, cols).where(F.col("comment").isNotNull())
 
 
+def comment_history(log: DataFrame) -> DataFrame:
+    """Every version of each comment with the time from ``valid_from`` to ``valid_to`` when it was current.
+
+    A deletion has no row but ends the version before it. Times are put in order on the two narrow
+    columns; the text is shuffled once.
+    """
+    columns = ["video_id", "creator_name", "userid", "comment", "posted_at", "is_deleted"]
+    later = Window.partitionBy("comment_id").orderBy("ingested_at")
+    times = log.select("comment_id", "ingested_at").distinct().withColumn("valid_to", F.lead("ingested_at").over(later))
+    rows = log.groupBy("comment_id", "ingested_at").agg(F.max(F.struct(*columns)).alias("_v"))
+    return (rows.where(~F.col("_v.is_deleted")).join(times, ["comment_id", "ingested_at"])
+            .select("comment_id", F.col("ingested_at").alias("valid_from"), "valid_to", *[f"_v.{c}" for c in columns[:-1]]))
+
+
 def feed_row_counts(log: DataFrame) -> DataFrame:
     """Raw rows, current comments, current comments with text and deleted comments, in one pass."""
     per_comment = log.groupBy("comment_id").agg(

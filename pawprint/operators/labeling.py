@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawprint.functions import text
-from pawprint.operators.feed import comments_with_text
+from pawprint.operators.feed import current_comments
 
 
 def label_comments(
@@ -29,8 +29,13 @@ def labeled_comments(
     columns: Sequence[str] = ("creator_name", "userid", "comment"),
     **rule,
 ) -> DataFrame:
-    """Current comments with text from the raw feed, with their keyword label."""
-    return label_comments(comments_with_text(log, columns), **rule)
+    """Current comments with text from the raw feed: ``columns`` and their keyword label.
+
+    A row's label depends on that row alone, so it is computed before the feed is reduced, null for
+    a null text. The text itself is shuffled only where ``columns`` names it.
+    """
+    label = F.when(F.col("comment").isNotNull(), text.keyword_label("comment", **rule))
+    return current_comments(log.withColumn("label", label), [*columns, "label"]).where(F.col("label").isNotNull())
 
 
 def class_filter(df: DataFrame, flag_col: str, value, columns: Sequence[str]) -> DataFrame:

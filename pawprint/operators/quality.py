@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawprint.functions.values import count_if, is_documented_user_id, parse_user_id, utc_day
+from pawprint.functions.values import count_if, is_documented_user_id, parse_user_id, ratio, utc_day
+from pawprint.operators.feed import version_counts
 
 # Delay bands for first arrivals: name and upper bound in hours (open above, closed below).
 DELAY_BANDS = (
@@ -85,7 +86,7 @@ def late_arrival_report(log: DataFrame) -> DataFrame:
         "band",
         "band_order",
         n.alias("n_comments"),
-        (n / F.sum(n).over(Window.partitionBy()).cast("double")).alias("share"),
+        ratio(n, F.sum(n).over(Window.partitionBy())).alias("share"),
         "max_delay_hours",
     )
 
@@ -133,8 +134,7 @@ def creator_comment_changes(log: DataFrame) -> DataFrame:
     per_comment = log.groupBy("comment_id").agg(
         F.min_by(F.struct("creator_name", "comment"), "ingested_at").alias("_first"),
         F.max_by(F.struct("comment", "is_deleted"), "ingested_at").alias("_last"),
-        F.count_distinct("ingested_at").alias("_nv"),
-    )
+    ).join(version_counts(log).withColumnRenamed("n_versions", "_nv"), "comment_id")
     deleted = F.col("_last.is_deleted")
     edited = ~deleted & ~F.col("_last.comment").eqNullSafe(F.col("_first.comment"))
     return per_comment.groupBy(F.col("_first.creator_name").alias("creator_name")).agg(

@@ -86,3 +86,20 @@ def corrected_owner_share(labeled: DataFrame, survey_labels: DataFrame) -> DataF
         # least() skips nulls, so an undefined estimate must stay null explicitly.
         F.when(estimate.isNotNull(), F.round(F.least(F.lit(1.0), estimate), 3)).alias("corrected_share"),
     )
+
+
+def model_survey_agreement(scored: DataFrame, survey_labels: DataFrame) -> DataFrame:
+    """Per model: surveyed users by predicted and stated ownership, with precision and recall.
+
+    ``scored`` has model_name, userid and prediction; a user is a predicted owner if any comment is.
+    """
+    users = (scored.select("model_name", parse_user_id("userid").alias("user_id"), "prediction")
+             .where(F.col("user_id").isNotNull()).groupBy("model_name", "user_id")
+             .agg(F.max(F.coalesce((F.col("prediction") == 1.0), F.lit(False))).alias("predicted")))
+    both = users.join(survey_labels.where(F.col("owner").isNotNull()), "user_id")
+    owner, predicted = F.col("owner"), F.col("predicted")
+    counts = both.groupBy("model_name").agg(
+        count_if(predicted & owner).alias("tp"), count_if(predicted & ~owner).alias("fp"),
+        count_if(~predicted & owner).alias("fn"), count_if(~predicted & ~owner).alias("tn"))
+    return counts.select("*", ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+                         ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))

@@ -22,5 +22,5 @@ def approx_creator_owner_audience(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_owner_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent owner terms from bounded-memory summaries."""
-    owner = tm.with_terms(labeled(spark, root, ()).where(F.col("label") == 1))
+    owner = tm.with_terms(labeled(spark, root, ("comment",)).where(F.col("label") == 1))
     return ap.frequent_terms(tm.term_occurrences(owner), k)

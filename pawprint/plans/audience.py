@@ -10,7 +10,7 @@ from pawprint.operators.labeling import class_filter
 from pawprint.operators.sql_views import CREATOR_UNION_COUNTS_SPARK_SQL, query_view
 from pawprint.operators.feed import preview
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
-from pawprint.sources.sinks import publish_table, read_published
+from pawprint.sources.sinks import publish_table
 from pawprint.sources.tables import read_table
 from pawprint.functions.values import rounded_ratio, utc_month
 from pawprint.workspace import job_folder
@@ -24,8 +24,7 @@ def keyword_labels(spark: SparkSession, root: str) -> DataFrame:
 def write_keyword_labels(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publishes the labeled comments table and returns it as written."""
     base = job_folder(spark, "keyword_labels", out_dir)
-    publish_table(keyword_labels(spark, root), base)
-    return read_published(spark, base)
+    return spark.read.parquet(publish_table(keyword_labels(spark, root), base))
 
 
 def keyword_labels_whole_word(spark: SparkSession, root: str) -> DataFrame:
@@ -41,12 +40,12 @@ def keyword_labels_ignore_case(spark: SparkSession, root: str) -> DataFrame:
 def positive_comments(spark: SparkSession, root: str, value: int = 1) -> DataFrame:
     """Comments of one keyword class (default the owner class) with their raw columns."""
     cols = ["comment_id", "creator_name", "userid", "comment"]
-    return class_filter(labeled(spark, root, ("creator_name", "userid")), "label", value, cols)
+    return class_filter(labeled(spark, root, ("creator_name", "userid", "comment")), "label", value, cols)
 
 
 def comment_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` current comments with text in comment_id order."""
-    df = labeled(spark, root, ("creator_name", "userid")).select("comment_id", "creator_name", "userid", "comment")
+    df = labeled(spark, root, ("creator_name", "userid", "comment")).select("comment_id", "creator_name", "userid", "comment")
     return preview(df, ["comment_id"], n)
 
 
@@ -78,8 +77,7 @@ def owner_segment(spark: SparkSession, root: str) -> DataFrame:
 def write_owner_segment(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publishes the segment table and returns it as written."""
     base = job_folder(spark, "owner_segment", out_dir)
-    publish_table(owner_segment(spark, root), base)
-    return read_published(spark, base)
+    return spark.read.parquet(publish_table(owner_segment(spark, root), base))
 
 
 def creator_comment_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -107,8 +105,7 @@ def creator_owner_audience(spark: SparkSession, root: str) -> DataFrame:
 def write_creator_owner_audience(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publishes the creator audience table and returns it as written."""
     base = job_folder(spark, "creator_owner_audience", out_dir)
-    publish_table(creator_owner_audience(spark, root), base)
-    return read_published(spark, base)
+    return spark.read.parquet(publish_table(creator_owner_audience(spark, root), base))
 
 
 def top_owner_creators(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

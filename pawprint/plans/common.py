@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pawprint.operators.labeling import labeled_comments
 from pawprint.sources.tables import read_comment_log
 
-LABEL_COLUMNS = ("video_id", "creator_name", "userid", "comment", "posted_at")
+LABEL_COLUMNS = ("video_id", "creator_name", "userid", "posted_at")
 
 
 def labeled(spark: SparkSession, root: str, columns=LABEL_COLUMNS, **rule) -> DataFrame:

@@ -37,7 +37,7 @@ def write_csv_export_parse(spark: SparkSession, root: str, out_dir: str | None =
 
 def comment_sources_union(spark: SparkSession, root: str) -> DataFrame:
     """Feed comments with text and well-formed export records in one table, duplicates kept."""
-    feed = labeled(spark, root, ("creator_name", "userid")).select(
+    feed = labeled(spark, root, ("creator_name", "userid", "comment")).select(
         F.lit("feed").alias("source"), F.col("comment_id").alias("source_id"), F.lit(None).cast("int").alias("line_no"),
         "creator_name", "userid", "comment",
     )

@@ -25,8 +25,7 @@ def comment_feed_current(spark: SparkSession, root: str) -> DataFrame:
 def write_comment_feed_current(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publishes the cleaned comments table (atomic replace on rerun) and returns it."""
     base = job_folder(spark, "comments_current", out_dir)
-    publish_table(comment_feed_current(spark, root), base)
-    return read_published(spark, base)
+    return spark.read.parquet(publish_table(comment_feed_current(spark, root), base))
 
 
 def comment_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +45,18 @@ def write_comment_feed_quarantine(spark: SparkSession, root: str, out_dir: str |
     return read_published(spark, qbase)
 
 
+def write_comment_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes every version of each comment with the time it was valid, and returns the table."""
+    base = job_folder(spark, "comment_history", out_dir)
+    return spark.read.parquet(publish_table(fd.comment_history(read_comment_log(spark, root)), base))
+
+
+def model_survey_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How well each exported classifier finds the users who say that they own a pet."""
+    scored = labeled(spark, root, ("userid",)).join(read_table(spark, root, "model_scores"), "comment_id")
+    return sv.model_survey_agreement(scored, survey_owner_labels(spark, root))
+
+
 def feed_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows, current comments, those with text and deleted comments."""
     return fd.feed_row_counts(read_comment_log(spark, root))

@@ -19,7 +19,7 @@ from pawprint.operators import models as md
 from pawprint.operators import sampling as sp
 from pawprint.operators import terms as tm
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
-from pawprint.sources.sinks import publish_table, read_published
+from pawprint.sources.sinks import publish_table
 from pawprint.sources.tables import read_table
 from pawprint.workspace import checkpointed, job_folder
 
@@ -29,14 +29,14 @@ SEED = 100
 def comment_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Average pretrained word vector of each current comment with text."""
     vectors = read_table(spark, root, "word_vectors")
-    toks = tm.with_tokens(labeled(spark, root, ())).select("comment_id", "tokens")
+    toks = tm.with_tokens(labeled(spark, root, ("comment",))).select("comment_id", "tokens")
     return ft.mean_word_vectors(toks, vectors, ft.vector_dims(vectors))
 
 
 def labeled_features(spark: SparkSession, root: str) -> DataFrame:
     """comment_id, label and averaged word-vector features of every current comment with text."""
     vectors = read_table(spark, root, "word_vectors")
-    lab = tm.with_tokens(labeled(spark, root, ())).select("comment_id", "label", "tokens")
+    lab = tm.with_tokens(labeled(spark, root, ("comment",))).select("comment_id", "label", "tokens")
     return ft.mean_word_vectors(lab, vectors, ft.vector_dims(vectors), keep=["label"])
 
 
@@ -61,8 +61,7 @@ def score_all_comments(spark: SparkSession, root: str, reg: float = 0.001) -> Da
 def write_score_all_comments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publishes the scored comments table and returns it as written."""
     base = job_folder(spark, "comment_scores", out_dir)
-    publish_table(score_all_comments(spark, root), base)
-    return read_published(spark, base)
+    return spark.read.parquet(publish_table(score_all_comments(spark, root), base))
 
 
 def training_split(spark: SparkSession, root: str, neg_per_pos: float = 1.0) -> DataFrame:
@@ -152,10 +151,10 @@ def score_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 def train_word_vectors(spark: SparkSession, root: str, size: int = 100, min_count: int = 5) -> DataFrame:
     """100-dimensional skip-gram vectors learned from the tokens of all comments with text."""
-    toks = tm.with_tokens(labeled(spark, root, ())).select("tokens")
+    toks = tm.with_tokens(labeled(spark, root, ("comment",))).select("tokens")
     from pyspark.ml.functions import vector_to_array
 
-    model = ft.word2vec_stage(size, min_count, SEED).fit(toks)
+    model = ft.word2vec_stage(size, min_count, SEED, spark.sparkContext.defaultParallelism).fit(toks)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
@@ -163,8 +162,8 @@ def comment_feature_model(spark: SparkSession, root: str, out_dir: str | None =
     """Fits and saves the tokenizer + word-vector pipeline, then applies the saved model."""
     from pyspark.ml.functions import vector_to_array
 
-    comments = labeled(spark, root, ()).select("comment_id", "comment")
-    model = ft.feature_pipeline().fit(comments)
+    comments = labeled(spark, root, ("comment",)).select("comment_id", "comment")
+    model = ft.feature_pipeline(partitions=spark.sparkContext.defaultParallelism).fit(comments)
     path = f"{job_folder(spark, 'feature_models', out_dir)}/model-{uuid.uuid4().hex[:12]}"
     model.save(path)
     loaded = ft.load_feature_model(path)

@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from pawprint.functions import text
 from pawprint.operators import terms as tm
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
+from pawprint.sources.tables import read_table
 
 
 def comment_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Lower-case word tokens of every current comment with text."""
-    return tm.with_tokens(labeled(spark, root, ())).select("comment_id", "tokens")
+    return tm.with_tokens(labeled(spark, root, ("comment",))).select("comment_id", "tokens")
 
 
 def comment_terms(spark: SparkSession, root: str) -> DataFrame:
     """Tokens without English and custom stop words, per comment."""
-    return tm.with_terms(labeled(spark, root, ())).select("comment_id", "terms")
+    return tm.with_terms(labeled(spark, root, ("comment",))).select("comment_id", "terms")
 
 
 def _owner_terms(spark: SparkSession, root: str, columns=()) -> DataFrame:
-    return tm.with_terms(labeled(spark, root, columns).where(F.col("label") == 1))
+    return tm.with_terms(labeled(spark, root, (*columns, "comment")).where(F.col("label") == 1))
 
 
 def owner_term_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -31,10 +32,18 @@ def owner_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_term_counts_union(spark: SparkSession, root: str) -> DataFrame:
     """Term occurrences with owner comments counted twice: the union of all comments with the owner comments."""
-    df = tm.with_terms(labeled(spark, root, ()))
+    df = tm.with_terms(labeled(spark, root, ("comment",)))
     return tm.term_counts(df, weight=F.lit(1) + F.col("label"))
 
 
+def predicted_owner_terms(spark: SparkSession, root: str, model_name: str = "logistic_regression") -> DataFrame:
+    """Term occurrences in the comments that an exported classifier predicts to come from owners."""
+    chosen = read_table(spark, root, "model_scores").where(
+        (F.col("model_name") == model_name) & (F.col("prediction") == 1.0)).select("comment_id").distinct()
+    comments = labeled(spark, root, ("comment",)).join(chosen, "comment_id", "left_semi")
+    return tm.term_counts(tm.with_terms(comments))
+
+
 def top_owner_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent owner terms with their rank."""
     return tm.top_terms(owner_term_counts(spark, root), k)
@@ -52,12 +61,12 @@ def owner_term_document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_term_lift(spark: SparkSession, root: str, min_count: int = 20) -> DataFrame:
     """Terms owners use more than other commenters, relative to each group's total."""
-    return tm.term_lift(tm.with_terms(labeled(spark, root, ())), min_count=min_count)
+    return tm.term_lift(tm.with_terms(labeled(spark, root, ("comment",))), min_count=min_count)
 
 
 def embedding_vocabulary(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
     """Tokens a word-vector fit would learn: at least ``min_count`` occurrences overall."""
-    counts = tm.term_counts(tm.with_tokens(labeled(spark, root, ())), terms_col="tokens")
+    counts = tm.term_counts(tm.with_tokens(labeled(spark, root, ("comment",))), terms_col="tokens")
     return counts.where(F.col("n") >= min_count).select(F.col("term").alias("token"), "n")
 
 

@@ -1,15 +1,16 @@
 """Keeping current-state tables up to date while the comment feed is read as a stream.
 
-Each micro-batch is merged into a snapshot of the latest row per comment_id, deletions kept as
-tombstones so that an older copy arriving later cannot bring a comment back. Snapshot and
-derived tables are written as version ``v=<batch id>``; a version counts once Spark's job
-commit has written its ``_SUCCESS`` file. A batch always builds on the newest committed
-snapshot of an earlier batch, so when Spark re-runs a batch after a failure it rewrites the
-same version with the same rows: with the source offsets in the checkpoint folder this gives
-exactly-once results across stops and restarts.
-
-Every batch rewrites the snapshot, so the cost of a batch grows with the number of comments
-kept; use a trigger interval that makes batches large.
+The state holds the latest row per comment_id, deletions kept as tombstones so that an older copy
+arriving later cannot bring a comment back. It is cut into buckets by a hash of comment_id. A
+micro-batch rewrites only the buckets that its comments fall into, as version ``v=<batch id>``; the
+current state is the newest version of each bucket. A version counts once Spark's job commit has
+written its ``_SUCCESS`` file. A batch always builds on the committed versions of earlier batches,
+so when Spark re-runs a batch after a failure it rewrites the same version with the same rows: with
+the source offsets in the checkpoint folder this gives exactly-once results across stops and
+restarts. Derived tables are computed from the whole current state after each batch.
+
+Folders of buckets that a later version has replaced are no longer read by new batches; the storage's
+retention rules may remove them.
 """
 
 from __future__ import annotations
@@ -20,19 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawprint.operators.feed import latest_versions
-from pawprint.sources.sinks import committed_versions
+from pawprint.sources.sinks import committed_versions, is_folder, partition_folders
 from pawprint.sources.tables import COMMENT_LOG_SCHEMA
 
+FEED_TABLE = "comment_log.parquet"
+#: Buckets of the state; more make small batches cheaper and the state's files smaller.
+BUCKETS = 64
 STATE_COLUMNS = ("video_id", "creator_name", "userid", "comment", "posted_at", "ingested_at")
 
 
-def read_feed_stream(spark: SparkSession, feed_dir: str, file_glob: str = "comment_log.parquet",
+def read_feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed files in ``feed_dir`` whose names match ``file_glob``, as a stream."""
-    reader = spark.readStream.schema(COMMENT_LOG_SCHEMA).option("pathGlobFilter", file_glob)
+    """The feed table of ``feed_dir`` as a stream, be it one file or a folder of part files.
+
+    With ``file_glob``, the files in ``feed_dir`` whose names match it instead. A missing table is an error.
+    """
+    reader = spark.readStream.schema(COMMENT_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_dir)
+    table = f"{feed_dir.rstrip('/')}/{FEED_TABLE}"
+    if file_glob is None and is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_glob or FEED_TABLE).parquet(feed_dir)
 
 
 def _version(batch_id: int) -> str:
@@ -67,24 +77,34 @@ class CurrentStateWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_path = latest_committed(spark, self.state_base, before=batch_id)
         rows = batch.select("comment_id", *STATE_COLUMNS, "is_deleted")
-        if prev_path:
-            rows = spark.read.schema(rows.schema).parquet(prev_path).unionByName(rows)
-        merged = latest_versions(rows, STATE_COLUMNS)
+        bucket = F.pmod(F.xxhash64("comment_id"), F.lit(BUCKETS))
+        kept = self.bucket_folders(spark, before=batch_id)
+        touched = {str(r[0]) for r in rows.select(bucket).distinct().collect()}
+        if old := [path for name, path in kept.items() if name in touched]:
+            rows = spark.read.schema(rows.schema).parquet(*old).unionByName(rows)
+        merged = latest_versions(rows, STATE_COLUMNS).withColumn("bucket", bucket)
         path = f"{self.state_base}/{_version(batch_id)}"
-        merged.write.mode("overwrite").parquet(path)
-        live = spark.read.parquet(path).where(~F.col("is_deleted")).drop("is_deleted")
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        live = self.current(spark)
         for name, fn in self.derived.items():
             fn(live).write.mode("overwrite").parquet(f"{self.table_base(name)}/{_version(batch_id)}")
 
+    def bucket_folders(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
+        """The newest committed folder of each bucket (of batches below ``before`` if given)."""
+        found: dict[str, str] = {}
+        for name in committed_versions(spark, self.state_base):
+            if before is None or name < _version(before):
+                found |= partition_folders(spark, f"{self.state_base}/{name}", "bucket")
+        return found
+
     def current(self, spark: SparkSession, name: str | None = None) -> DataFrame:
         """The newest committed version of the live state (or of derived table ``name``)."""
         if name is None:
-            path = latest_committed(spark, self.state_base)
-            if path is None:
+            folders = self.bucket_folders(spark)
+            if not folders:
                 return spark.createDataFrame([], COMMENT_LOG_SCHEMA).drop("is_deleted")
-            return spark.read.parquet(path).where(~F.col("is_deleted")).drop("is_deleted")
+            return spark.read.schema(COMMENT_LOG_SCHEMA).parquet(*folders.values()).where(~F.col("is_deleted")).drop("is_deleted")
         path = latest_committed(spark, self.table_base(name))
         if path is None:
             raise FileNotFoundError(f"no committed version of {name}")
@@ -93,7 +113,7 @@ class CurrentStateWriter:
 
 def run_current_state_stream(spark: SparkSession, feed_dir: str, base: str,
                              derived: dict[str, Callable[[DataFrame], DataFrame]],
-                             file_glob: str = "comment_log.parquet", max_files_per_trigger: int | None = None,
+                             file_glob: str | None = None, max_files_per_trigger: int | None = None,
                              once: bool = False) -> CurrentStateWriter:
     """Reads everything available in the feed (or one batch if ``once``) and stops.
 
