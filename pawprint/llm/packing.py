@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,33 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from pawprint.llm.texts import WORDS_KEPT, documents, encoded, map_batches, stored
+from pawprint.llm.texts import LearnedWords, documents, encoded, map_batches, stored
 
 SEQUENCE_LENGTH = 2048
+#: Words whose ids a task keeps.
+TOKENIZED_WORDS = 1_000_000
 END_OF_TEXT = (0).to_bytes(4, "little")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, seq long"
 
 
-class TokenTable(dict):
+def token_table(tokenizer: str) -> LearnedWords:
     """The token ids of words, as little-endian 32-bit numbers; for tokenizers that split at white space."""
+    from tokenizers import Tokenizer
 
-    def __init__(self, tokenizer: str) -> None:
-        super().__init__()
-        from tokenizers import Tokenizer
+    encoder = Tokenizer.from_str(tokenizer)
 
-        self._tokenizer = Tokenizer.from_str(tokenizer)
+    def ids(words: list[bytes]) -> Iterator[bytes]:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        return (np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast(texts, add_special_tokens=False))
 
-    def learn(self, words: set[bytes]) -> None:
-        """Adds the ids of the words that are not there yet."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > WORDS_KEPT:
-            self.clear()
-            new = list(words)
-        ids = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, ids, strict=True))
+    return LearnedWords(ids, TOKENIZED_WORDS)
 
 
-_tables: dict[int, TokenTable] = {}
+_tables: dict[int, LearnedWords] = {}
 
 
 def pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
@@ -58,13 +55,13 @@ def pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = zlib.crc32(shared.value.encode())
-        table = _tables.get(key) or _tables.setdefault(key, TokenTable(shared.value))
+        table = _tables.get(key) or _tables.setdefault(key, token_table(shared.value))
         part, made = TaskContext.get().partitionId(), np.zeros(limit + 1, np.int64)
         for batch in batches:
             for lo in range(0, len(batch), 500):
                 some = batch.slice(lo, 500)
                 texts = [t.split() for t in encoded(some.column("text"))]
-                table.learn({w for words in texts for w in words})
+                table.learn(texts)
                 rows = []
                 for doc_id, words in zip(some.column("doc_id").to_pylist(), texts, strict=True):
                     ids = b"".join(map(table.__getitem__, words)) + END_OF_TEXT

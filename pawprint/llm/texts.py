@@ -6,7 +6,8 @@ Lower-casing changes only the letters A-Z. Both are what ``bytes.split()`` and `
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -163,6 +164,24 @@ class WordTable(dict):
         return found
 
 
+class LearnedWords(dict):
+    """Values of words, computed for many new words at once; emptied when it would hold over ``most``."""
+
+    def __init__(self, values: Callable[[list[bytes]], Iterable], most: int = WORDS_KEPT) -> None:
+        super().__init__()
+        self._values, self._most = values, most
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Adds the words of ``texts`` that are not there yet."""
+        words = set(chain.from_iterable(texts))
+        new = list(words.difference(self))
+        if len(self) + len(new) > self._most:
+            self.clear()
+            new = list(words)
+        if new:
+            self.update(zip(new, self._values(new), strict=True))
+
+
 _hashes = WordTable(xxhash.xxh3_64_intdigest)
 
 

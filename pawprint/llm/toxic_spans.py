@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawprint.llm.texts import WordTable, distinct, distinct_counts, documents, encoded, map_batches, portions, shingles
+from pawprint.llm.texts import (
+    LearnedWords, distinct, distinct_counts, documents, encoded, map_batches, portions, shingles)
 
 #: Labelled documents that the field is fitted on at most; which ones depends on their ids alone.
 TRAINING_DOCUMENTS = 12_000
@@ -189,15 +190,17 @@ def tag_toxic(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame
     sample = rows.join(chosen, "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     field = docs.sparkSession.sparkContext.broadcast(
         train(encoded(sample.column("text").combine_chunks()), sample.column("toxic").to_numpy().astype(np.int64)))
-    tables: list[WordTable] = []
+    tables: list[LearnedWords] = []
 
     def kernel(batch: pa.RecordBatch) -> dict:
         model = field.value
         if not tables:
-            tables.append(WordTable(lambda w: float(model.odds(np.array([features(w)]))[0])))
+            tables.append(LearnedWords(lambda words: model.odds(np.array([features(w) for w in words])).tolist()))
         scores, spans = [], []
-        for texts in portions(encoded(batch.column("text")), 1 << 23):
-            each = [np.fromiter(map(tables[0].__getitem__, w), float, len(w)) for w in (t.split() for t in texts)]
+        for texts in portions(encoded(batch.column("text")), 1 << 22):
+            split = [t.split() for t in texts]
+            tables[0].learn(split)
+            each = [np.fromiter(map(tables[0].__getitem__, words), float, len(words)) for words in split]
             lengths = np.array(list(map(len, each)))
             toxic = model.toxic(np.concatenate(each), lengths)
             scores.append(model.scores(model.evidence(toxic, lengths)))
