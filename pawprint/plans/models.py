@@ -73,38 +73,53 @@ def training_split(spark: SparkSession, root: str, neg_per_pos: float = 1.0) ->
     return sp.stratified_split(data, shares, seed=SEED)
 
 
-_FITTED: dict[tuple[str, str, int], dict] = {}
+_FITTED: dict[tuple, tuple] = {}
 
 
-def classifier_suite(spark: SparkSession, root: str, folds: int = 5) -> dict:
-    """The three owner classifiers, fitted on the training split.
+def feature_files(spark: SparkSession, root: str) -> tuple:
+    """Number and a hash of the files that features come from; it changes when a file is written anew."""
+    found = ()
+    for name in ("comment_log", "word_vectors"):
+        files = read_table(spark, root, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        found += tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
+    return found
+
+
+def fitted_classifier(spark: SparkSession, root: str, name: str, folds: int = 5) -> tuple:
+    """One owner classifier fitted on the training split, and the table of its search (None without one).
 
-    Logistic regression is tuned by a 5-fold search over maxIter {10, 100, 1000} x reg
-    {0.1, 0.01}, the forest has 10 untuned trees, and the boosted trees are tuned over depth
-    {2, 4, 6} x bins {20, 60} x rounds {10, 20}. The fits are kept for the session and table
-    folder, so the summary, holdout scores, searches and workflow of one session share them.
-    Returns {"models": {name: model}, "searches": {name: table of settings and mean AUC}}.
+    Logistic regression is tuned by a search over maxIter {10, 100, 1000} x reg {0.1, 0.01}, the
+    forest has 10 untuned trees, and the boosted trees are tuned over depth {2, 4, 6} x bins
+    {20, 60} x rounds {10, 20}. A fit is kept for the session until the files it learned from change.
     """
-    key = (spark.sparkContext.applicationId, root, folds)
-    if key not in _FITTED:
+    key = (spark.sparkContext.applicationId, root, name, folds)
+    files = feature_files(spark, root)
+    if key not in _FITTED or _FITTED[key][0] != files:
         train = training_split(spark, root).where(F.col("split") == "train").persist()
         try:
-            lr_cv, lr_table = md.tune(md.logistic_regression(), train, md.LR_GRID, folds=folds, seed=SEED)
-            gbt_cv, gbt_table = md.tune(md.boosted_trees(seed=SEED), train, md.GBT_GRID, folds=folds, seed=SEED)
-            rf = md.random_forest(10, SEED).fit(md.as_training(train))
+            if name == "random_forest":
+                model, table = md.random_forest(10, SEED).fit(md.as_training(train)), None
+            else:
+                estimator, grid = {"logistic_regression": (md.logistic_regression(), md.LR_GRID),
+                                   "boosted_trees": (md.boosted_trees(seed=SEED), md.GBT_GRID)}[name]
+                search, table = md.tune(estimator, train, grid, folds=folds, seed=SEED)
+                model = search.bestModel
         finally:
             train.unpersist()
-        _FITTED[key] = {
-            "models": {"logistic_regression": lr_cv.bestModel, "random_forest": rf,
-                       "boosted_trees": gbt_cv.bestModel},
-            "searches": {"logistic_regression": lr_table, "boosted_trees": gbt_table},
-        }
-    return _FITTED[key]
+        _FITTED[key] = (files, model, table)
+    return _FITTED[key][1:]
+
+
+def classifier_suite(spark: SparkSession, root: str, folds: int = 5) -> dict:
+    """The three owner classifiers by name."""
+    return {name: fitted_classifier(spark, root, name, folds)[0]
+            for name in ("logistic_regression", "random_forest", "boosted_trees")}
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """10-tree forest on the training split, untuned; returns its feature importances."""
-    model = classifier_suite(spark, root)["models"]["random_forest"]
+    model = fitted_classifier(spark, root, "random_forest")[0]
     return md.feature_importances("random_forest", model, spark)
 
 
@@ -123,24 +138,24 @@ def fit_boosted_trees(spark: SparkSession, root: str, max_iter: int = 10) -> Dat
 
 def tune_logistic_regression(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """5-fold search over maxIter {10, 100, 1000} x reg {0.1, 0.01}; one row per setting."""
-    return classifier_suite(spark, root, folds)["searches"]["logistic_regression"]
+    return fitted_classifier(spark, root, "logistic_regression", folds)[1]
 
 
 def tune_boosted_trees(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """5-fold search over depth {2, 4, 6} x bins {20, 60} x rounds {10, 20}; one row per setting."""
-    return classifier_suite(spark, root, folds)["searches"]["boosted_trees"]
+    return fitted_classifier(spark, root, "boosted_trees", folds)[1]
 
 
 def model_summary(spark: SparkSession, root: str) -> DataFrame:
     """Chosen settings of the three models: logistic maxIter, reg and mix; ensembles' sizes."""
-    fitted = classifier_suite(spark, root)["models"]
+    fitted = classifier_suite(spark, root)
     rows = [r for name, m in fitted.items() for r in md.model_settings(name, m)]
     return spark.createDataFrame(rows, "model_name string, setting string, value double")
 
 
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Each fitted classifier applied to the test split: label, score and prediction per comment."""
-    fitted = classifier_suite(spark, root)["models"]
+    fitted = classifier_suite(spark, root)
     test = training_split(spark, root).where(F.col("split") == "test")
     out = None
     for name, m in fitted.items():
@@ -179,7 +194,7 @@ def owner_classifier_workflow(spark: SparkSession, root: str, folds: int = 5,
     test split by AUC, then accuracy, then name, and the winner scores every comment into the
     published scores table. Returns the comparison with the chosen model at rank 1.
     """
-    fitted = classifier_suite(spark, root, folds)["models"]
+    fitted = classifier_suite(spark, root, folds)
     split = training_split(spark, root)
     test = split.where(F.col("split") == "test")
     holdout = None

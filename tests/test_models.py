@@ -122,3 +122,27 @@ def test_feature_model_averages_over_all_tokens(spark, data_dir):
         if r.tokens:
             expected /= len(r.tokens)
         assert np.allclose(np.array(r.features.toArray()), expected, atol=1e-6)
+
+
+def test_fitted_classifier_follows_its_table(spark, data_dir, tmp_path):
+    for name in ("comment_log", "word_vectors"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    root = str(tmp_path)
+    first = models.fitted_classifier(spark, root, "random_forest")[0]
+    assert models.fitted_classifier(spark, root, "random_forest")[0] is first
+    comments = spark.read.parquet(f"{data_dir}/sf0.001/comment_log.parquet")
+    comments.limit(10).write.mode("append").parquet(f"{root}/comment_log.parquet")
+    assert models.fitted_classifier(spark, root, "random_forest")[0] is not first
+
+
+def test_holdout_scores_every_test_comment_with_each_model(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    monkeypatch.setattr(models, "_FITTED", {})
+    for grid in ("LR_GRID", "GBT_GRID"):  # one setting each, to keep the search short
+        monkeypatch.setattr(models.md, grid, {k: v[:1] for k, v in getattr(models.md, grid).items()})
+    test = {r.comment_id for r in models.training_split(spark, root).where("split = 'test'").collect()}
+    scored = models.score_holdout(spark, root).collect()
+    for name in ("logistic_regression", "random_forest", "boosted_trees"):
+        assert {r.comment_id for r in scored if r.model_name == name} == test
+    assert len(scored) == 3 * len(test)
+    assert {r.model_name for r in models.model_summary(spark, root).collect()} == {r.model_name for r in scored}
