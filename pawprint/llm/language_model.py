@@ -5,9 +5,10 @@ training texts. A byte is predicted by its longest known context. Where the byte
 model pays for an escape, estimated from the number of different bytes seen there, and tries the next
 shorter context, without the bytes that the longer one has already excluded.
 
-The trie's size is bounded: where a corpus has more runs than MOST_NODES, the rarest are left out of it.
-The word scores that stand beside it are exact: frequent words are looked up in a table of bounded
-size, the others are joined with the counts of all words.
+Every task has the whole trie where it has at most MOST_NODES runs. For a larger one, tasks have the
+results of the most frequent runs, and those of the others are joined: they are computed from all runs,
+dealt out by the end of their contexts. Scores are the same either way. So it is with words: frequent ones
+are looked up in a table of bounded size, the others are joined with the counts of all words.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pawprint.llm.texts import (
 
 #: Bytes in the longest context.
 ORDER = 5
+#: Runs whose results every task has; the others are joined.
 MOST_NODES = 2_500_000
 #: Words whose counts every task has; the others are joined.
 MOST_WORDS = 1 << 19
@@ -123,14 +125,53 @@ class Trie:
         return out
 
 
-def train(counts: DataFrame) -> Trie:
-    """The trie of the byte runs in ``counts`` (key, n)."""
+class Listed:
+    """The values that a table (key, value) has for 64-bit keys; nan for those it does not have."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        keys = rows.column(0).to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self._keys, self._values = keys[order], rows.column(1).to_numpy()[order]
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self._keys):
+            return np.full(len(keys), np.nan)
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where(self._keys[at] == keys, self._values[at], np.nan)
+
+
+def trie_nodes(counts: DataFrame) -> DataFrame:
+    """How often each run of up to ORDER + 1 bytes occurs, from ``counts`` (key, n): bytes (of its context), key, n."""
     level = lambda k: F.struct(F.lit(k).alias("bytes"), F.col("key").bitwiseAND(F.lit(int(low_bytes(k + 1)))).alias("key"))
     nodes = (counts.where("key >= 0").select("n", F.explode(F.array(*map(level, range(ORDER + 1)))).alias("node"))
              .groupBy("node.bytes", "node.key").agg(F.sum("n").alias("n")))
-    found = most_frequent(stored(nodes, "trie-nodes"), MOST_NODES).toArrow()
-    return Trie(*(found.column(c).to_numpy() for c in ("bytes",)), found.column("key").to_numpy().view(np.uint64),
-                found.column("n").to_numpy())
+    return stored(nodes, "trie-nodes")
+
+
+def as_trie(nodes: pa.Table) -> Trie:
+    return Trie(nodes.column("bytes").to_numpy(), nodes.column("key").to_numpy().view(np.uint64),
+                nodes.column("n").to_numpy())
+
+
+def run_logs(keys: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What a trie of all ``nodes`` returns for each of the distinct ``keys``: key, log.
+
+    Keys and runs are dealt out by the last two bytes of their contexts. Runs with shorter contexts, at
+    most 256 for each byte, go to all the keys that they can serve.
+    """
+    end = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    keys = keys.select(F.col("key").alias("run"), end.alias("end"))
+    ends = keys.select("end").distinct()
+    short = nodes.where("bytes < 2").withColumn("last", F.shiftright("key", 8))
+    served = nodes.where("bytes >= 2").withColumn("end", end).join(ends, "end", "left_semi").select(
+        "end", "bytes", "key", "n").unionByName(
+            short.join(F.broadcast(ends), F.expr("bytes = 0 or last = end & 255")).select("end", "bytes", "key", "n"))
+
+    def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        found = wanted.column("run").to_numpy()
+        return pa.table({"key": found, "log": as_trie(known).log_probabilities(found.view(np.uint64))})
+
+    return keys.groupBy("end").cogroup(served.groupBy("end")).applyInArrow(look_up, "key long, log double")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -146,27 +187,24 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = stored(corpus_counts(rows.where(~F.col("held_out")), counted), "word-and-byte-counts")
     words = counts.where("key < 0")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = most_frequent(words, MOST_WORDS).toArrow().sort_by("key")
-    model = spark.sparkContext.broadcast((train(counts), frequent.column("key").to_numpy().view(np.uint64),
-                                          np.log10(frequent.column("n").to_numpy() + 0.5)))
+    nodes = trie_nodes(counts)
+    if nodes.count() <= MOST_NODES:
+        of_runs = as_trie(nodes.toArrow()).log_probabilities
+    else:
+        of_runs = Listed(run_logs(most_frequent(nodes.where(F.col("bytes") == ORDER), MOST_NODES), nodes).toArrow())
+    of_counts = Listed(most_frequent(words, MOST_WORDS).select("key", F.log10(F.col("n") + 0.5)).toArrow())
+    model = spark.sparkContext.broadcast((of_runs, of_counts))
     made: dict[str, Remembered] = {}
 
     def lookups() -> tuple[Remembered, Remembered]:
         if not made:
-            trie, known, logs = model.value
-
-            def count_log(keys: np.ndarray) -> np.ndarray:
-                if not len(known):
-                    return np.full(len(keys), np.nan)
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                return np.where(known[at] == keys, logs[at], np.nan)
-
-            made["words"], made["bytes"] = Remembered(count_log, 18), Remembered(trie.log_probabilities, 20)
+            of_runs, of_counts = model.value
+            made["words"], made["bytes"] = Remembered(of_counts, 18), Remembered(of_runs, 20)
         return made["words"], made["bytes"]
 
     def kernel(batch: pa.RecordBatch) -> dict:
         of_words, of_bytes = lookups()
-        out = {c: [] for c in ("n_tokens", "n_frequent", "frequent_log", "rare", "score")}
+        out = {c: [] for c in ("n_tokens", "n_frequent", "frequent_log", "rare", "rare_runs", "score")}
         for texts in portions(encoded(batch.column("text"))):
             split = [t.lower().split() for t in texts]
             for text in split:
@@ -179,19 +217,33 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 out["rare"].append(keys[rare].view(np.int64))
             data, starts = as_bytes(split)
             logs = np.zeros(len(data))
+            places, rare_runs = [], []
             for lo in range(ORDER, len(data), WINDOW):
                 hi = min(lo + WINDOW, len(data))
-                logs[lo:hi] = of_bytes(runs(data, lo, hi))
+                keys = runs(data, lo, hi)
+                logs[lo:hi] = of_bytes(keys)
+                places.append(lo + np.flatnonzero(np.isnan(logs[lo:hi])))
+                rare_runs.append(keys[places[-1] - lo])
             for i in range(ORDER):
                 logs[starts + i] = 0
+            places, rare_runs = np.concatenate(places), np.concatenate(rare_runs).view(np.int64)
+            real = np.isnan(logs[places])
+            places, rare_runs = places[real], rare_runs[real]
+            logs[places] = 0
+            out["rare_runs"] += np.split(rare_runs, np.searchsorted(places, starts[1:]))
             out["score"] += np.add.reduceat(logs, starts).tolist()
         return out | {"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out")}
 
     scored = map_batches(rows, kernel, "doc_id long, held_out boolean, n_tokens long, n_frequent long, "
-                         "frequent_log double, rare array<long>, score double")
+                         "frequent_log double, rare array<long>, rare_runs array<long>, score double")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
             .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log")))
+    if isinstance(of_runs, Listed):
+        met = scored.select("row", F.explode("rare_runs").alias("key"))
+        logs = stored(run_logs(met.select("key").distinct(), nodes), "rare-runs")
+        rest = met.join(logs, "key").groupBy("row").agg(F.sum("log").alias("rest"))
+        scored = scored.join(rest, "row", "left").withColumn("score", F.col("score") + F.coalesce("rest", F.lit(0.0)))
     each = float(np.log10(tokens + 0.5 * (kinds + 1)))
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pawprint.llm import language_model
 from pawprint.llm.language_model import ORDER, Trie, counted, low_bytes, score_texts
 from pawprint.llm.packing import pack_documents, read_tokenizer
 from pawprint.llm.quality_classifier import classify_quality
@@ -81,6 +82,15 @@ def test_word_scores_equal_a_recount(spark):
         assert got[i].score < 0
 
 
+def test_byte_scores_do_not_depend_on_how_many_runs_tasks_have(spark, monkeypatch):
+    docs = table(spark, [*texts(40), *ODD, "new zzz 12 \x00 karan"])
+    score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 3).collect()}
+    whole = score()
+    for most in (300, 0):
+        monkeypatch.setattr(language_model, "MOST_NODES", most)
+        assert score() == pytest.approx(whole, abs=1e-6)
+
+
 def test_quality_and_toxicity_of_held_out_texts(spark):
     found = texts(600)
     shouted = [t.upper() + " !!" if i % 3 == 0 else t for i, t in enumerate(found)]
