@@ -12,6 +12,10 @@ the first ``size - ceil(threshold * size) + 1`` shingles. The join
 Components need no link between two documents that are connected already. So each prefix shingle's
 groups are first verified against one leader, and only pairs that are not connected by then are
 expanded. A large family of near copies thus costs links in proportion to its members.
+
+All links lie within components. To count those of each document, the distinct sets of a component are
+dealt into blocks, and each two blocks are compared at once by a product of matrices that tell which
+set has which shingle. Documents with equal sets count by their number.
 """
 
 from __future__ import annotations
@@ -33,6 +37,10 @@ from pawprint.llm.texts import distinct, documents, encoded, map_batches, shingl
 #: very large corpora. One byte of each is broadcast.
 COUNTER_BITS = 22
 BLOCK = 1 << 14
+#: Sets, and shingles of all its sets, that a block of a component has on average at most.
+BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 20
+#: Shingles whose columns are multiplied at a time.
+COLUMNS = 1 << 13
 
 
 def _rarity(docs: DataFrame, shingle_words: int) -> np.ndarray:
@@ -119,13 +127,83 @@ def _verified(pairs: DataFrame, sets: DataFrame, shingle_words: int, percent: in
     return map_batches(rows.select("a", "b", "x", "y"), kernel, "a long, b long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Each document with its set's digest and size, and the component number of each digest."""
+def _packed(texts: list[bytes], shingle_words: int) -> dict:
+    """The distinct shingles of compressed texts, and for each text a row of bits that tell which it has."""
+    sets = [shingles(zlib.decompress(t).split(), shingle_words) for t in texts]
+    every = distinct(np.concatenate(sets))
+    bits = np.zeros((len(sets), -(-len(every) // 8)), np.uint8)
+    for row, s in zip(bits, sets, strict=True):
+        has = np.zeros(len(every), bool)
+        has[np.searchsorted(every, s)] = True
+        row[:] = np.packbits(has)
+    return {"shingles": zlib.compress(every.tobytes(), 1), "bits": zlib.compress(bits.tobytes(), 1)}
+
+
+def _common(x: dict, y: dict) -> np.ndarray:
+    """How many shingles each set of block ``x`` shares with each of block ``y``."""
+    every, bits = [], []
+    for block in (x, y):
+        every.append(np.frombuffer(zlib.decompress(block["shingles"]), np.uint64))
+        bits.append(np.frombuffer(zlib.decompress(block["bits"]), np.uint8).reshape(len(block["sets"]), -1))
+    _, *at = np.intersect1d(*every, assume_unique=True, return_indices=True)
+    both = np.zeros((len(bits[0]), len(bits[1])))
+    for lo in range(0, len(at[0]), COLUMNS):
+        a, b = (((m[:, i[lo:lo + COLUMNS] >> 3] >> (7 - (i[lo:lo + COLUMNS] & 7)).astype(np.uint8)) & 1).astype(np.float32)
+                for m, i in zip(bits, at, strict=True))
+        both += a @ b.T
+    return both
+
+
+def _link_counts(sets: DataFrame, whole: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """For each of ``sets`` (set_no, root, size, copies) that has links to others, the documents there: set_no, n."""
+    blocks = sets.groupBy("root").agg(F.count("*").alias("members"), F.sum("size").alias("total")).where(
+        "members > 1").select("root", F.ceil(F.greatest(F.col("members") / BLOCK_SETS, F.col("total") / BLOCK_SHINGLES))
+                              .alias("blocks"))
+    dealt = (sets.join(blocks, "root").join(whole, "set_no")
+             .withColumn("block", F.pmod(F.xxhash64("set_no"), "blocks"))
+             .groupBy("root", "blocks", "block").agg(F.collect_list(F.struct("set_no", "size", "copies", "words")).alias("sets")))
+
+    def pack(batch: pa.RecordBatch) -> dict:
+        rows = batch.column("sets").to_pylist()
+        packed = [_packed([s.pop("words") for s in row], shingle_words) for row in rows]
+        return {c: batch.column(c) for c in ("root", "blocks", "block")} | {
+            "data": [{"sets": row} | p for row, p in zip(rows, packed, strict=True)]}
+
+    data = "struct<sets: array<struct<set_no: long, size: long, copies: long>>, shingles: binary, bits: binary>"
+    dealt = stored(map_batches(dealt, pack, f"root long, blocks long, block long, data {data}"), "set-blocks")
+    # Each block meets itself and the half of the others that follow it in a circle; of two opposite ones, one meets.
+    steps = dealt.select("root", F.col("data").alias("x"), "block", "blocks", F.explode(
+        F.expr("sequence(0L, blocks div 2)")).alias("step")).where("2 * step < blocks or block < step")
+    pairs = steps.withColumn("other", F.expr("(block + step) % blocks")).join(
+        dealt.select("root", F.col("block").alias("other"), F.col("data").alias("y")), ["root", "other"])
+
+    def count(batch: pa.RecordBatch) -> dict:
+        found = []
+        for i in range(len(batch)):
+            x, y = batch.column("x")[i].as_py(), batch.column("y")[i].as_py()
+            (x_size, x_copies), (y_size, y_copies) = (
+                np.array([(s["size"], s["copies"]) for s in block["sets"]], np.int64).T for block in (x, y))
+            both = _common(x, y)
+            linked = 100 * both >= percent * (x_size[:, None] + y_size - both)
+            same = batch.column("step")[i].as_py() == 0
+            if same:
+                np.fill_diagonal(linked, False)
+            numbers = [(x, linked @ y_copies)] + ([] if same else [(y, x_copies @ linked)])
+            found.append([{"set_no": s["set_no"], "n": int(n)} for block, ns in numbers
+                          for s, n in zip(block["sets"], ns, strict=True) if n])
+        return {"found": found}
+
+    counts = map_batches(pairs.select("x", "y", "step"), count, "found array<struct<set_no: long, n: long>>")
+    return counts.select(F.inline("found")).groupBy("set_no").agg(F.sum("n").alias("n"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document with its set's digest and size, the component number of each digest, and the sets' words."""
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(_rarity(docs, shingle_words))
     rows = stored(_prefixes(docs, classes, shingle_words, percent), "shingle-prefixes")
     sets = stored(rows.where("n_shingles > 0").groupBy("digest")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.count("*").alias("copies"),
                        F.first("prefix").alias("prefix"))
                   .withColumn("set_no", F.monotonically_increasing_id()), "shingle-sets")
     groups = sets.groupBy("size", "prefix").agg(F.min("set_no").alias("group_no"), F.count("*").alias("members"))
@@ -172,29 +250,32 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFra
     every = links.unionByName(_verified(expanded, whole, shingle_words, percent))
     final = connected_components(every)
 
-    of_set = (sets.select("digest", "doc_id", "set_no").join(final.withColumnRenamed("node", "set_no"), "set_no", "left")
+    of_set = (sets.select("digest", "doc_id", "set_no", "size", "copies").join(final.withColumnRenamed("node", "set_no"), "set_no", "left")
               .withColumn("root", F.coalesce("root", "set_no")))
-    return rows.drop("prefix"), of_set.select("digest", "doc_id", "root")
+    return rows.drop("prefix"), of_set, whole
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate component of each document of ``docs`` (doc_id, text).
 
     Returns doc_id, n_shingles (size of the set of distinct ``shingle_words``-word shingles, A-Z in
-    lower case) and component_id: the smallest doc_id reachable by links, the document's own
-    included. Two documents link when the intersection of their sets is at least ``percent`` per
+    lower case), component_id (the smallest doc_id reachable by links, the document's own included)
+    and n_links (the other rows that the document links with). Two documents link when the intersection of their sets is at least ``percent`` per
     cent of the union. A text with fewer words is one shingle; one without words, or null, has an
     empty set and links with nothing. Repeated rows stay and link with each other, as do rows that
     share a doc_id; a null doc_id never names a component unless all its members' ids are null.
     Other columns are ignored. An empty table gives an empty result.
     """
-    rows, sets = _grouped(docs, shingle_words, percent)
+    rows, sets, whole = _grouped(docs, shingle_words, percent)
+    sets = stored(sets, "set-components")
+    links = _link_counts(sets.select("set_no", "root", "size", "copies"), whole, shingle_words, percent)
     least = sets.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = sets.join(least, "root").select("digest", "component_id")
+    named = sets.join(least, "root").join(links, "set_no", "left").select(
+        "digest", "component_id", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
     return (rows.join(named, "digest", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+                    .alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -202,7 +283,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Rows without words link with nothing; only exact repeats of them go. All columns stay.
     """
-    rows, sets = _grouped(docs, shingle_words, percent)
+    rows, sets, _ = _grouped(docs, shingle_words, percent)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept")
     kept = (rows.where("n_shingles > 0").join(sets.select("digest", "root"), "digest").groupBy("root").agg(first)
             .select("kept.doc_id", "kept.text_key").unionByName(

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from pawprint.llm import similarity_join
 from pawprint.llm.components import connected_components
 from pawprint.llm.similarity_join import similar_documents
 from tests.helpers import rows_of, sorted_rows
@@ -14,13 +15,13 @@ SCHEMA = "doc_id long, text string, digest string"
 
 
 def brute_force(rows, size, percent):
-    """(doc_id, set size, component) by comparing all pairs."""
+    """(doc_id, set size, component, links) by comparing all pairs."""
     sets = []
     for _, text, _ in rows:
         words = (text or "").encode().lower().split()
         k = min(size, len(words))
         sets.append({tuple(words[i:i + k]) for i in range(len(words) - k + 1)} if k else set())
-    parent = list(range(len(rows)))
+    parent, links = list(range(len(rows))), [0] * len(rows)
 
     def root(i):
         while parent[i] != i:
@@ -31,10 +32,12 @@ def brute_force(rows, size, percent):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= percent * len(a | b):
                 parent[root(i)] = root(j)
+                links[i] += 1
+                links[j] += 1
     least = {}
     for i, (doc_id, _, _) in enumerate(rows):
         least.setdefault(root(i), []).append(doc_id)
-    return [(d, len(s), min((x for x in least[root(i)] if x is not None), default=None))
+    return [(d, len(s), min((x for x in least[root(i)] if x is not None), default=None), links[i])
             for i, ((d, _, _), s) in enumerate(zip(rows, sets, strict=True))]
 
 
@@ -62,6 +65,14 @@ def test_components_equal_comparing_all_pairs(spark, size, percent):
     assert rows_of(similar_documents(df, size, percent)) == sorted_rows(brute_force(rows, size, percent))
 
 
+@pytest.mark.parametrize("block_sets", [2, 3])
+def test_links_across_blocks_of_a_large_family(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(similarity_join, "COLUMNS", 16)
+    rows = family_rows(7)
+    assert rows_of(similar_documents(spark.createDataFrame(rows, SCHEMA), 1, 60)) == sorted_rows(brute_force(rows, 1, 60))
+
+
 def test_repeated_rows_and_ids_and_null_ids(spark):
     text = " ".join(f"t{i}" for i in range(30))
     rows = [(5, text, "a"), (5, text, "a"), (3, text, "b"), (None, text, "c"), (3, "quite another text", "d"),
