@@ -150,6 +150,18 @@ def test_secrets_rules_and_mixture_of_odd_texts(spark):
         assert abs(sum(r.taken for r in rows) - rows[0].target) <= 2
 
 
+def test_small_sources_beside_a_large_one_reach_their_targets(spark):
+    rows = [(i, "w " * 100_000, "a") for i in range(60)] + [(100, "one two three", "b"), (101, "four", "b"), (102, "x y", "c")]
+    mixed = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for first, end in ((0, 100), (100, 102), (102, 103)):
+        source = [r for r in mixed if first <= r.doc_id < end]
+        assert sum(r.taken for r in source) == round(source[0].target)
+    assert {r.doc_id: r.taken for r in mixed if r.doc_id >= 100} == {100: 6, 101: 2, 102: 4}
+    # Half of the schedule has half of each source's words, to within a document.
+    large = [r for r in mixed if r.doc_id < 100]
+    assert abs(sum(r.slot < 0.5 for r in large) - large[0].target / 2 / 100_000) <= 1
+
+
 @pytest.mark.parametrize("operator", [find_secrets, rate_documents, mix_documents, fingerprint_documents,
                                       lambda d: score_texts(d, F.lit(False))])
 def test_empty_tables(spark, operator):
