@@ -41,6 +41,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_uri(folder: str) -> str:
+    """A folder's name as pyarrow has it: with its scheme, and not Hadoop's names for object stores."""
+    if folder.startswith(("s3a://", "s3n://")):
+        return f"s3{folder[3:]}"
+    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+
+
+def opened(folder: str):
+    """The pyarrow file system of a folder, and the folder's path there, for reading and writing files in tasks."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri(store_uri(folder))
+
+
 def encoded(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column in UTF-8; a null text is empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

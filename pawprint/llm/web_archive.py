@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawprint.llm.texts import map_batches, stored
+from pawprint.llm.texts import map_batches, opened, stored
 from pawprint.workspace import fresh_folder
 
 #: Lines in a block of the index.
@@ -98,13 +98,6 @@ def parsed(data: bytes) -> tuple:
     return page("WARC-Record-ID"), fields.get("WARC-Target-URI"), len(payload), digest_of(payload), kind, None, payload
 
 
-def _opened(folder: str):
-    """The pyarrow file system of a folder, and the folder's path there."""
-    from pyarrow.fs import FileSystem
-
-    return FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
-
-
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -140,7 +133,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                         ("length", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = _opened(folder)
+        fs, root = opened(folder)
         name, offset, out = f"pages-{uuid.uuid4().hex}.warc.gz", 0, None
         try:
             for batch in batches:
@@ -181,7 +174,7 @@ class CaptureIndex:
         places = ["key", "archive", "offset"]
 
         def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fs, root = _opened(folder)
+            fs, root = opened(folder)
             name, directory, lines, offset, out = f"index-{uuid.uuid4().hex}.gz", [], [], 0, None
 
             def flush() -> None:
@@ -225,7 +218,7 @@ class CaptureIndex:
             "key string").distinct()
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fs, root = _opened(folder)
+            fs, root = opened(folder)
             firsts = [key for key, _ in shards]
             blocks = _Blocks(fs, root)
             for batch in batches:
@@ -276,7 +269,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                         ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = _opened(folder)
+        fs, root = opened(folder)
         name, file = None, None
         for batch in batches:
             for lo in range(0, len(batch), 500):
