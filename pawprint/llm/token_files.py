@@ -17,6 +17,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import batched
 
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
-from pawprint.llm.texts import LearnedWords, documents, opened, stored
+from pawprint.llm.texts import documents, opened, stored
 from pawprint.workspace import fresh_folder
 
 MAGIC = b"TOKENS01"
@@ -47,6 +48,12 @@ SPACES_TOGETHER = re.compile(f"[{SPACE}]{{2}}")
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Marks a piece that is tokenized as it stands; the others follow a space, which splitting took away.
 AS_IT_IS = "\n\n"
+#: Latin letters, and ASCII characters that follow them to the end of a piece.
+WORD_AND_REST = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++)([\x00-\x7f]*+)\Z")
+#: Byte-level tokenizers write each byte as a character: printable ones of Latin-1 stand for themselves, and the
+#: others for the characters from 256 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+SPACE_LETTER = " ".translate(BYTE_LETTERS)
 
 
 def planes(ids: np.ndarray, bits: int) -> list[bytes]:
@@ -162,28 +169,41 @@ def text_pieces(text: str) -> list[str]:
     return pieces
 
 
-class TextTokens:
-    """Token ids of texts, for byte-level tokenizers; the tokenizer sees each different piece of text once."""
+class TextTokens(dict):
+    """Token ids of pieces of text, for byte-level tokenizers; the tokenizer sees each different piece once.
+
+    Calling it gives the ids of whole texts. It is emptied when it holds KNOWN_PIECES pieces.
+    """
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        encoder = Tokenizer.from_str(tokenizer)
+        super().__init__()
+        self._encoder = Tokenizer.from_str(tokenizer)
+        self._model = self._encoder.model
         #: The type of the ids.
-        self.dtype = np.dtype("<u2" if encoder.get_vocab_size() <= 1 << 16 else "<u4")
-
-        def ids(pieces: list[str]) -> Iterator[bytes]:
-            texts = [p[2:] if p.startswith(AS_IT_IS) else p if p.startswith("\n") else f" {p}" for p in pieces]
-            return (np.array(e.ids, self.dtype).tobytes() for e in encoder.encode_batch_fast(texts, add_special_tokens=False))
-
-        self._known = LearnedWords(ids, KNOWN_PIECES)
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, one after the other."""
-        cut = [text_pieces(t) for t in texts]
-        self._known.learn(cut)
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in cut]
+        self.dtype = np.dtype("<u2" if self._encoder.get_vocab_size() <= 1 << 16 else "<u4")
+
+    def __missing__(self, piece: str) -> bytes:
+        word = WORD_AND_REST.match(piece)
+        if word is None:
+            text = piece[2:] if piece.startswith(AS_IT_IS) else piece if piece.startswith("\n") else f" {piece}"
+            found = self._ids(self._encoder.encode(text, add_special_tokens=False).ids)
+        elif word[2]:  # letters end a token, whatever follows
+            found = self[word[1]] + self[AS_IT_IS + word[2]]
+        else:  # a word is split no further, so it can go straight to the model
+            letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = self._ids([t.id for t in self._model.tokenize(SPACE_LETTER + letters)])
+        if len(self) >= KNOWN_PIECES:
+            self.clear()
+        self[piece] = found
+        return found
+
+    def _ids(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text_pieces(text)))
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str, bits: int = 8) -> DataFrame:
@@ -207,7 +227,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
             for lo in range(0, len(batch), 500):
                 doc_ids, texts = batch.slice(lo, 500).columns
                 part = np.searchsorted(cuts, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy())
-                ids = tokens([t or "" for t in texts.to_pylist()])
+                ids = [tokens(t or "") for t in texts.to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), doc_ids, pa.array(ids, pa.binary())],
                                                  ["part", "doc_id", "ids"])
 

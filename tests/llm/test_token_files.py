@@ -19,7 +19,7 @@ ODD = ["", " ", "\n", " a", "a ", "a  b", "a\nb", "a \nb", "a\n\n b", "\ta\t\tb"
 
 def made_up(n: int) -> list[str]:
     rng = random.Random(5)
-    parts = ["dog", "Cat", "pup's", "é", "12", ",", ".", " ", "  ", "\n", "\t", "\u00a0", "ing", "!?", "<|endoftext|>"]
+    parts = ["dog", "Cat", "pup's", "é", "×", "ÿ", "\u0301", "²", "12", ",", ".", " ", "  ", "\n", "\t", "\u00a0", "ing", "!?", "<|endoftext|>"]
     return ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(n)]
 
 
@@ -54,8 +54,8 @@ def test_ids_equal_those_of_whole_texts():
 
     whole, tokens = Tokenizer.from_str(read_tokenizer()), TextTokens(read_tokenizer())
     texts = ODD + made_up(3000)
-    for text, ids in zip(texts, tokens(texts), strict=True):
-        assert np.frombuffer(ids, tokens.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in texts:
+        assert np.frombuffer(tokens(text), tokens.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_documents_come_back_in_order(spark, tmp_path):
