@@ -10,9 +10,10 @@ gap is decided by rank on the cluster: the k-th document of a class takes the k-
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +21,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from pawprint.llm.texts import LearnedWords, documents, encoded, map_batches, stored
+from pawprint.llm.texts import documents, encoded, map_batches, stored
+from pawprint.llm.token_files import BYTE_LETTERS
 
 SEQUENCE_LENGTH = 2048
 #: Words whose ids a task keeps.
-TOKENIZED_WORDS = 1_000_000
+TOKENIZED_WORDS = 700_000
+#: Letters of Latin-1, and ASCII characters that follow them to the end of a word.
+LETTERS_AND_REST = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]++)([\x00-\x7f]*+)\Z")
 END_OF_TEXT = (0).to_bytes(4, "little")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, seq long"
 
 
-def token_table(tokenizer: str) -> LearnedWords:
-    """The token ids of words, as little-endian 32-bit numbers; for tokenizers that split at white space."""
-    from tokenizers import Tokenizer
-
-    encoder = Tokenizer.from_str(tokenizer)
-
-    def ids(words: list[bytes]) -> Iterator[bytes]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        return (np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast(texts, add_special_tokens=False))
-
-    return LearnedWords(ids, TOKENIZED_WORDS)
+class WordTokens(dict):
+    """The token ids of words, as little-endian 32-bit numbers; for tokenizers that split at white space.
 
+    The tokenizer sees each different word once. The table is emptied when it holds TOKENIZED_WORDS words.
+    """
 
-_tables: dict[int, LearnedWords] = {}
+    def __init__(self, tokenizer: str) -> None:
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self._encoder = Tokenizer.from_str(tokenizer)
+        self._model = self._encoder.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        parts = LETTERS_AND_REST.match(text := word.decode("utf-8", "replace"))
+        if parts is None:
+            found = array("I", self._encoder.encode(text, add_special_tokens=False).ids).tobytes()
+        elif parts[2]:  # letters end a token, whatever follows
+            found = self[parts[1].encode()] + self[parts[2].encode()]
+        else:  # letters are split no further, so they can go straight to the model
+            letters = text.lower()
+            if not text.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
+        if len(self) >= TOKENIZED_WORDS:
+            self.clear()
+        self[word] = found
+        return found
 
 
 def pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
@@ -53,15 +71,12 @@ def pieces(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     def run(batches):
         from pyspark import TaskContext
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        key = zlib.crc32(shared.value.encode())
-        table = _tables.get(key) or _tables.setdefault(key, token_table(shared.value))
+        table = WordTokens(shared.value)
         part, made = TaskContext.get().partitionId(), np.zeros(limit + 1, np.int64)
         for batch in batches:
             for lo in range(0, len(batch), 500):
                 some = batch.slice(lo, 500)
                 texts = [t.split() for t in encoded(some.column("text"))]
-                table.learn(texts)
                 rows = []
                 for doc_id, words in zip(some.column("doc_id").to_pylist(), texts, strict=True):
                     ids = b"".join(map(table.__getitem__, words)) + END_OF_TEXT

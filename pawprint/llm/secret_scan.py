@@ -143,11 +143,13 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     ratio = train(docs)
 
     def run(batches):
-        for batch in batches:
-            at, valid = batch.schema.get_field_index("text"), batch.column("text").is_valid().to_pylist()
-            texts = [redacted(t, ratio) if v else None
-                     for t, v in zip(encoded(batch.column("text")), valid, strict=True)]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+        for whole in batches:
+            for lo in range(0, len(whole), 500):  # so that a task holds few texts twice
+                batch = whole.slice(lo, 500)
+                at, valid = batch.schema.get_field_index("text"), batch.column("text").is_valid().to_pylist()
+                texts = [redacted(t, ratio) if v else None
+                         for t, v in zip(encoded(batch.column("text")), valid, strict=True)]
+                yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
     clean = docs.mapInArrow(run, docs.schema)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \

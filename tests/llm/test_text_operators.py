@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -136,6 +137,19 @@ def test_sequences_have_no_gaps_and_hold_every_token(spark):
     assert len(by_sequence) <= 1.1 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_packed_ids_equal_those_of_whole_texts(spark):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(4)
+    parts = ["dog", "CAT", "pup's", "É", "ÿ", "ñandú", "e\u0301", "İ", "ß", "12", ",", "-", " ", "\n", "\u00a0", "!?", "'re", "日本", "<|endoftext|>"]
+    found = [*ODD, *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(1500))]
+    whole = Tokenizer.from_str(read_tokenizer())
+    got = {r.doc_id: r for r in pack_documents(table(spark, found), read_tokenizer(), limit=4096).collect()}
+    for i, text in enumerate(found):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
+        assert (got[i].length, got[i].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())), repr(text)
+
+
 def test_secrets_rules_and_mixture_of_odd_texts(spark):
     token = "q7Zp2XvL9sKd3WmT"  # made up for the test
     docs = table(spark, [*ODD, f'é password = "{token}" ok', *texts(30)])
