@@ -288,12 +288,14 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     kept = (rows.where("n_shingles > 0").join(sets.select("digest", "root"), "digest").groupBy("root").agg(first)
             .select("kept.doc_id", "kept.text_key").unionByName(
                 rows.where("n_shingles = 0").select("doc_id", "text_key").distinct()))
-    key, copy = unused_name(docs, "text_key"), unused_name(docs, "copy")
-    kept = kept.select(F.struct("doc_id", "text_key").alias(copy))
-    keyed = docs.withColumn(key, F.xxhash64("text"))
-    found = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept[copy]["doc_id"])
-                       & (keyed[key] == kept[copy]["text_key"]), "left_semi")
-    order = W.partitionBy("doc_id", key).orderBy(key)
+    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
+
+    def keyed(df: DataFrame, text_key: Column, *columns: str) -> DataFrame:
+        return df.select(*columns, F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("none"),
+                                            text_key.alias("text")).alias(key))
+
+    found = keyed(docs, F.xxhash64("text"), "*").join(keyed(kept, F.col("text_key")), key, "left_semi")
+    order = W.partitionBy(key).orderBy(key)  # the join's own key, so that texts are shuffled once
     return found.withColumn(copy, F.row_number().over(order)).where(F.col(copy) == 1).drop(key, copy)
 
 
