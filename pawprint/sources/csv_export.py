@@ -102,7 +102,7 @@ def _compose_children(children: DataFrame, parent_cols: list[str], order_col: st
         return F.struct(*after, *last)
 
     identity = F.struct(F.lit(False).alias("o"), F.lit(True).alias("i"),
-                        F.lit(None).cast("int").alias("o_last"), F.lit(None).cast("int").alias("i_last"))
+                        F.lit(None).cast("long").alias("o_last"), F.lit(None).cast("long").alias("i_last"))
     ordered = F.array_sort(F.collect_list(F.struct(order_col, *SUMMARY)))
     return children.groupBy(*parent_cols).agg(F.aggregate(ordered, identity, step).alias("_f")).select(
         *parent_cols, *[F.col(f"_f.{c}").alias(c) for c in SUMMARY]
@@ -140,8 +140,8 @@ def parse_export_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
         "file_id", "line_no", "line", "block",
         F.col("line").rlike(rec.ENDS_INSIDE_FROM_RECORD_START).alias("o"),
         F.col("line").rlike(rec.ENDS_INSIDE_FROM_INSIDE).alias("i"),
-        F.col("line_no").cast("int").alias("o_last"),
-        F.lit(None).cast("int").alias("i_last"),
+        F.col("line_no").cast("long").alias("o_last"),
+        F.lit(None).cast("long").alias("i_last"),
     )
 
     # 1. Up: summaries of blocks (block_lines lines) and of groups (block_lines blocks), each
@@ -153,7 +153,7 @@ def parse_export_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
 
     # 2. Down: the state entering each group (a file starts outside quotes), then each block;
     #    the window over a file's groups holds one row per block_lines ** 2 lines.
-    groups = _enter_children(groups, ["file_id"], "group", F.lit(False), F.lit(None).cast("int"))
+    groups = _enter_children(groups, ["file_id"], "group", F.lit(False), F.lit(None).cast("long"))
     # A file that ends inside quotes ends with a record whose quote never closes: 'bad_quote'
     # from its first line to the end of the file. The file's last group tells where it starts
     # (``_open``), over the same window partitioning, and that record's lines are never gathered.
@@ -181,7 +181,7 @@ def parse_export_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     tagged = lines_b.withColumn(
         "first_line_no",
-        F.coalesce(F.max(F.when(~F.col("line_in"), F.col("line_no"))).over(in_block), F.col("_b_prev")).cast("int"),
+        F.coalesce(F.max(F.when(~F.col("line_in"), F.col("line_no"))).over(in_block), F.col("_b_prev")),
     ).where(~F.col("first_line_no").eqNullSafe(F.col("_open")))
 
     records = tagged.groupBy("file_id", "first_line_no").agg(
@@ -194,8 +194,8 @@ def parse_export_lines(lines: DataFrame, block_lines: int = 4096) -> DataFrame:
         F.col("_r.comment").alias("comment"), F.col("_r.status").alias("status"),
     )
     unclosed = open_records.where(F.col("first_line_no") > 1).select(
-        "file_id", F.col("first_line_no").cast("int").alias("first_line_no"),
+        "file_id", "first_line_no",
         *[F.lit(None).cast("string").alias(c) for c in ("creator_name", "userid", "comment")],
         F.lit(rec.BAD_QUOTE).alias("status"),
     )
-    return parsed.unionByName(unclosed)
+    return parsed.unionByName(unclosed).withColumn("first_line_no", F.col("first_line_no").cast(lines.schema["line_no"].dataType))
