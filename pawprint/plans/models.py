@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawprint.functions.values import parse_user_id
 from pawprint.operators import audience as aud
 from pawprint.operators import evaluation as ev
 from pawprint.operators import features as ft
 from pawprint.operators import models as md
 from pawprint.operators import sampling as sp
 from pawprint.operators import terms as tm
+from pawprint.operators.survey import owner_label, survey_latest
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
 from pawprint.sources.sinks import publish_table
 from pawprint.sources.tables import read_table
@@ -164,19 +167,48 @@ def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     return out.select("model_name", "comment_id", "label", "score", "prediction")
 
 
+def fitted_model_curves(spark: SparkSession, root: str, points: int = 2000) -> DataFrame:
+    """ROC and precision-recall points and the exact AUC of each fitted classifier, on the rows it was fitted on
+    ('train') and on all other comments ('holdout'); a model that does much better on the first has overfitted."""
+    rows = checkpointed(md.as_training(training_split(spark, root)).select(
+        "_x", "label", F.when(F.col("split") == "train", "train").otherwise("holdout").alias("split")))
+    scored = rows
+    for name, model in classifier_suite(spark, root).items():  # every comment is read once for all models
+        scored = model.transform(scored).select(*scored.columns, vector_to_array("probability")[1].alias(name))
+    names = [c for c in scored.columns if c not in rows.columns]
+    scored = scored.select("label", "split", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("model_name"), F.col(c).alias("score")) for c in names])))
+    return ev.reduced_curves(scored, ("model_name", "split"), points)
+
+
+def survey_owner_scores(spark: SparkSession, root: str, reg: float = 0.1) -> DataFrame:
+    """The estimated probability that each commenter owns a pet, learned from what surveyed commenters say.
+
+    A commenter's features are the mean of its comments' averaged word vectors; commenters without a usable
+    integer id are left out. The keyword rule plays no part. ``owner`` is the survey answer, null without one.
+    """
+    vectors = read_table(spark, root, "word_vectors")
+    dims = ft.vector_dims(vectors)
+    comments = tm.with_tokens(labeled(spark, root, ("userid", "comment"))).select(
+        "comment_id", "tokens", parse_user_id("userid").alias("user_id")).where(F.col("user_id").isNotNull())
+    embedded = ft.mean_word_vectors(comments, vectors, dims, keep=["user_id"])
+    users = embedded.groupBy("user_id").agg(F.array(*[F.avg(F.col("features")[i]) for i in range(dims)]).alias("features"))
+    answers = owner_label(survey_latest(read_table(spark, root, "owner_survey")))
+    users = checkpointed(users.join(answers, "user_id", "left"))
+    known = users.where(F.col("owner").isNotNull()).withColumn("label", F.col("owner").cast("int"))
+    return md.score(md.fit_converged_logistic(known, reg), users.withColumn("label", F.lit(0)),
+                    keep=("user_id", "owner")).drop("prediction")
+
+
 def train_word_vectors(spark: SparkSession, root: str, size: int = 100, min_count: int = 5) -> DataFrame:
     """100-dimensional skip-gram vectors learned from the tokens of all comments with text."""
     toks = tm.with_tokens(labeled(spark, root, ("comment",))).select("tokens")
-    from pyspark.ml.functions import vector_to_array
-
     model = ft.word2vec_stage(size, min_count, SEED, spark.sparkContext.defaultParallelism).fit(toks)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
 def comment_feature_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fits and saves the tokenizer + word-vector pipeline, then applies the saved model."""
-    from pyspark.ml.functions import vector_to_array
-
     comments = labeled(spark, root, ("comment",)).select("comment_id", "comment")
     model = ft.feature_pipeline(partitions=spark.sparkContext.defaultParallelism).fit(comments)
     path = f"{job_folder(spark, 'feature_models', out_dir)}/model-{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pawprint.functions import text
 from pawprint.operators import terms as tm
+from pawprint.operators.topics import find_topics
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
 from pawprint.sources.tables import read_table
 
@@ -49,6 +50,11 @@ def top_owner_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return tm.top_terms(owner_term_counts(spark, root), k)
 
 
+def owner_topics(spark: SparkSession, root: str, n_topics: int = 8, n_terms: int = 10) -> DataFrame:
+    """What owners write about, in ``n_topics`` topics: each one's leading terms and its share of owner comments."""
+    return find_topics(_owner_terms(spark, root).select("comment_id", "terms"), n_topics, n_terms)
+
+
 def creator_top_terms(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per creator, the ``k`` terms owners use most on that channel."""
     return tm.top_terms_per_key(_owner_terms(spark, root, ("creator_name",)), ["creator_name"], k=k)

@@ -146,3 +146,45 @@ def test_holdout_scores_every_test_comment_with_each_model(spark, data_dir, monk
         assert {r.comment_id for r in scored if r.model_name == name} == test
     assert len(scored) == 3 * len(test)
     assert {r.model_name for r in models.model_summary(spark, root).collect()} == {r.model_name for r in scored}
+
+
+def test_curves_of_fitted_models_cover_every_comment(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    monkeypatch.setattr(models, "_FITTED", {})
+    for grid in ("LR_GRID", "GBT_GRID"):  # one setting each, to keep the search short
+        monkeypatch.setattr(models.md, grid, {k: v[:1] for k, v in getattr(models.md, grid).items()})
+    split = models.training_split(spark, root).collect()
+    fitted_on = [r.label for r in split if r.split == "train"]
+    rows = models.fitted_model_curves(spark, root, points=50).collect()
+    for name in ("logistic_regression", "random_forest", "boosted_trees"):
+        for part, labels in (("train", fitted_on), ("holdout", [r.label for r in split if r.split != "train"])):
+            curve = [r for r in rows if (r.model_name, r.split) == (name, part)]
+            lowest = min(curve, key=lambda r: r.threshold)
+            assert len(curve) <= 50 and (lowest.tp, lowest.fp) == (sum(labels), len(labels) - sum(labels))
+            assert 0 <= curve[0].auc <= 1 and lowest.tpr == lowest.fpr == 1
+
+
+def test_survey_scores_minimise_the_loss_over_surveyed_users(spark, data_dir):
+    from pawprint.functions.values import parse_user_id
+    from pawprint.plans.common import labeled
+    from pawprint.plans.feed import survey_owner_labels
+
+    root, reg = f"{data_dir}/sf0.01", 0.1
+    vectors = {r.comment_id: np.array(r.features) for r in models.comment_embeddings(spark, root).collect()}
+    owner = {r.user_id: r.owner for r in survey_owner_labels(spark, root).collect()}
+    of = {}
+    for r in labeled(spark, root, ("userid",)).select("comment_id", parse_user_id("userid").alias("u")).collect():
+        if r.u is not None:
+            of.setdefault(r.u, []).append(vectors[r.comment_id])
+    got = {r.user_id: r for r in models.survey_owner_scores(spark, root, reg).collect()}
+    assert got.keys() == of.keys() and all(got[u].owner == owner.get(u) for u in of)
+    users = sorted(of)
+    x = np.array([np.mean(of[u], axis=0) for u in users])
+    p = np.array([got[u].score for u in users])
+    wb, *_ = np.linalg.lstsq(np.column_stack((x, np.ones(len(x)))), np.log(p / (1 - p)), rcond=None)
+    assert np.allclose(1 / (1 + np.exp(-(x @ wb[:-1] + wb[-1]))), p, atol=1e-6)
+    known = np.array([owner.get(u) is not None for u in users])
+    y = np.array([bool(owner.get(u)) for u in users], float)[known]
+    error, s = p[known] - y, x[known].std(axis=0, ddof=1)
+    assert abs(error.mean()) < 1e-5
+    assert np.abs(x[known].T @ error / len(y) + reg * wb[:-1] * s**2).max() < 1e-5

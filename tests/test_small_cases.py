@@ -337,3 +337,41 @@ def test_corrected_owner_share(spark):
     # No surveyed owner is flagged: recall 0, so no estimate.
     r3 = corrected_owner_share(lab.where("userid != '1'"), answers).collect()[0]
     assert r3.recall == 0.0 and r3.corrected_share is None
+
+
+def test_reduced_curves_keep_the_area(spark):
+    # Made-up scores: bunched at few values, rare positives, all different, one class only, one row.
+    import random
+
+    from pawprint.operators.evaluation import reduced_curves
+
+    rng = random.Random(6)
+    groups = {
+        "bunched": [(int(rng.random() < 0.3), rng.choice([0.1, 0.5, 0.5, 0.9]) + rng.choice([0, 1e-6 * rng.random()])) for _ in range(4000)],
+        "rare": [(int(i % 1000 == 0), rng.random()) for i in range(5000)],
+        "spread": [(i % 2, rng.random() ** (1 + i % 2)) for i in range(5000)],
+        "one class": [(1, rng.random()) for _ in range(500)],
+        "one row": [(0, 0.5)],
+    }
+    rows = [(g, label, score, 1.0) for g, found in groups.items() for label, score in found]
+    scored = spark.createDataFrame(rows, "model_name string, label int, score double, prediction double").repartition(4)
+    got = reduced_curves(scored, points=400).collect()
+    for name, found in groups.items():
+        curve = sorted((r for r in got if r.model_name == name), key=lambda r: -r.threshold)
+        pos, neg = ([s for label, s in found if label == x] for x in (1, 0))
+        assert 1 <= len(curve) <= 400 and curve[-1].threshold == min(s for _, s in found)
+        for r in curve[::37]:
+            tp, fp = (sum(s >= r.threshold for s in x) for x in (pos, neg))
+            assert (r.tp, r.fp) == (tp, fp) and r.precision == tp / (tp + fp)
+            assert r.tpr == (tp / len(pos) if pos else None) and r.fpr == (fp / len(neg) if neg else None)
+        if not (pos and neg):
+            assert curve[0].auc is None
+            continue
+        neg.sort()
+        import bisect
+
+        wins = sum(bisect.bisect_left(neg, s) + bisect.bisect_right(neg, s) for s in pos) / 2
+        assert abs(curve[0].auc - wins / len(pos) / len(neg)) < 1e-9
+        points = [(0.0, 0.0), *((r.fpr, r.tpr) for r in curve)]
+        area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(points, points[1:]))
+        assert abs(area - curve[0].auc) < 2 / 400
