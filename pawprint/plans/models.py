@@ -103,10 +103,10 @@ def fitted_classifier(spark: SparkSession, root: str, name: str, folds: int = 5)
         try:
             if name == "random_forest":
                 model, table = md.random_forest(10, SEED).fit(md.as_training(train)), None
+            elif name == "boosted_trees":
+                model, table = md.tune_boosted_trees(train, md.GBT_GRID, folds=folds, seed=SEED)
             else:
-                estimator, grid = {"logistic_regression": (md.logistic_regression(), md.LR_GRID),
-                                   "boosted_trees": (md.boosted_trees(seed=SEED), md.GBT_GRID)}[name]
-                search, table = md.tune(estimator, train, grid, folds=folds, seed=SEED)
+                search, table = md.tune(md.logistic_regression(), train, md.LR_GRID, folds=folds, seed=SEED)
                 model = search.bestModel
         finally:
             train.unpersist()

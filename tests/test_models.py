@@ -188,3 +188,16 @@ def test_survey_scores_minimise_the_loss_over_surveyed_users(spark, data_dir):
     error, s = p[known] - y, x[known].std(axis=0, ddof=1)
     assert abs(error.mean()) < 1e-5
     assert np.abs(x[known].T @ error / len(y) + reg * wb[:-1] * s**2).max() < 1e-5
+
+
+def test_one_fit_serves_all_numbers_of_rounds(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, int(x[0] + 0.5 * x[1] * x[2] + rng.normal(0, 0.7) > 0), x.tolist()) for i, x in enumerate(rng.normal(size=(400, 3)))]
+    df = spark.createDataFrame(rows, "comment_id long, label int, features array<double>")
+    grid = {"maxDepth": [2, 3], "maxBins": [20], "maxIter": [2, 5]}
+    search, expected = md.tune(md.boosted_trees(seed=3), df, grid, folds=3, seed=3)
+    model, got = md.tune_boosted_trees(df, grid, folds=3, seed=3)
+    expected, got = expected.collect(), got.collect()
+    assert [(r.setting_id, r.settings, r.chosen) for r in got] == [(r.setting_id, r.settings, r.chosen) for r in expected]
+    assert np.allclose([r.mean_auc for r in got], [r.mean_auc for r in expected], atol=1e-6)
+    assert model.toDebugString.split(chr(10))[1:] == search.bestModel.toDebugString.split(chr(10))[1:]
