@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pawprint.functions import text
 from pawprint.operators import terms as tm
+from pawprint.operators import word_space as ws
 from pawprint.operators.topics import find_topics
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
 from pawprint.sources.tables import read_table
@@ -70,6 +71,12 @@ def owner_term_lift(spark: SparkSession, root: str, min_count: int = 20) -> Data
     return tm.term_lift(tm.with_terms(labeled(spark, root, ("comment",))), min_count=min_count)
 
 
+def related_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each word of the comments, the ``k`` words used in the most similar surroundings, to extend phrase lists."""
+    tokens = tm.with_tokens(labeled(spark, root, ("comment",))).select("tokens")
+    return ws.related_words(ws.word_vectors(tokens), k)
+
+
 def embedding_vocabulary(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
     """Tokens a word-vector fit would learn: at least ``min_count`` occurrences overall."""
     counts = tm.term_counts(tm.with_tokens(labeled(spark, root, ("comment",))), terms_col="tokens")
