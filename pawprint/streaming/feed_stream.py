@@ -9,8 +9,8 @@ so when Spark re-runs a batch after a failure it rewrites the same version with
 the source offsets in the checkpoint folder this gives exactly-once results across stops and
 restarts. Derived tables are computed from the whole current state after each batch.
 
-Folders of buckets that a later version has replaced are no longer read by new batches; the storage's
-retention rules may remove them.
+A bucket that no recent batch touched lives in an old folder, so no rule may remove folders by age. Those
+that a later version has replaced are listed by ``CurrentStateWriter.replaced_folders``; only they may go.
 """
 
 from __future__ import annotations
@@ -98,6 +98,13 @@ class CurrentStateWriter:
                 found |= partition_folders(spark, f"{self.state_base}/{name}", "bucket")
         return found
 
+    def replaced_folders(self, spark: SparkSession) -> list[str]:
+        """Folders of the state that a later version has replaced, and that no batch or reader needs any more."""
+        live = set(self.bucket_folders(spark).values())
+        every = {path for v in committed_versions(spark, self.state_base)
+                 for path in partition_folders(spark, f"{self.state_base}/{v}", "bucket").values()}
+        return sorted(every - live)
+
     def current(self, spark: SparkSession, name: str | None = None) -> DataFrame:
         """The newest committed version of the live state (or of derived table ``name``)."""
         if name is None:

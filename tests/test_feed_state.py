@@ -45,6 +45,7 @@ def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
     writer(log_rows(spark, [(7, 2, "y", False), (7, 0, "old", False)]), 1)
     after = writer.bucket_folders(spark)
     assert sum(before[b] != after[b] for b in before) == 1
+    assert writer.replaced_folders(spark) == sorted(set(before.values()) - set(after.values()))
     rows = {r.comment_id: r.comment for r in writer.current(spark).collect()}
     assert len(rows) == 300 and rows[7] == "y" and rows[8] == "x"
 
