@@ -294,7 +294,8 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         return df.select(*columns, F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("none"),
                                             text_key.alias("text")).alias(key))
 
-    found = keyed(docs, F.xxhash64("text"), "*").join(keyed(kept, F.col("text_key")), key, "left_semi")
+    # Both keys are declared free of nulls: a cast between them would make Spark shuffle the texts once more.
+    found = keyed(docs, F.xxhash64("text"), "*").join(keyed(kept, F.coalesce("text_key", F.lit(0))), key, "left_semi")
     order = W.partitionBy(key).orderBy(key)  # the join's own key, so that texts are shuffled once
     return found.withColumn(copy, F.row_number().over(order)).where(F.col(copy) == 1).drop(key, copy)
 
