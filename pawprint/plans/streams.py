@@ -1,79 +1,67 @@
-"""Streaming jobs: current-state tables kept up to date from the comment feed stream."""
+"""Streaming jobs: tables kept current from the comment feed stream.
+
+Each job takes ``base``, the folder of its table, state and progress; a later call with the same folder
+resumes where the last one stopped. Without it the job starts anew in a fresh folder.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawprint.functions.values import count_if, utc_day
-from pawprint.operators import audience as aud
-from pawprint.operators.labeling import label_comments
+from pawprint.functions.text import keyword_label
+from pawprint.functions.values import utc_day
+from pawprint.operators.feed import FEED_COLUMNS, latest_versions
 from pawprint.plans.common import LABELED_COMMENTS_SQL
-from pawprint.streaming.feed_stream import run_current_state_stream
+from pawprint.streaming.feed_stream import FollowedTable, audience_changes, follow, read_feed_stream, summed_changes
 from pawprint.workspace import fresh_folder
 
-CURRENT_COLUMNS = ["comment_id", "video_id", "creator_name", "userid", "comment", "posted_at", "ingested_at"]
-
-
-def labeled_live(live: DataFrame) -> DataFrame:
-    """Live comments with text and their keyword label."""
-    return label_comments(live.where(F.col("comment").isNotNull()))
-
-
-def keyword_label_table(live: DataFrame) -> DataFrame:
-    """Labeled comments table derived from the live comments."""
-    return labeled_live(live).select("comment_id", "creator_name", "userid", "label")
-
-
-def creator_owner_audience_table(live: DataFrame) -> DataFrame:
-    """Creator audience derived from the live comments."""
-    return aud.key_owner_audience(labeled_live(live), ("creator_name",))
-
-
-def daily_owner_comments_table(live: DataFrame) -> DataFrame:
-    """Per UTC posting day: comments, owner comments and distinct commenters."""
-    lab = labeled_live(live).withColumn("day", utc_day("posted_at"))
-    per_user = lab.groupBy("day", "userid").agg(F.count(F.lit(1)).alias("_n"), count_if(F.col("label") == 1).alias("_o"))
-    return per_user.groupBy("day").agg(
-        F.sum("_n").cast("bigint").alias("n_comments"),
-        F.sum("_o").cast("bigint").alias("n_owner_comments"),
-        F.count(F.lit(1)).cast("bigint").alias("n_users"),
-    )
-
 
-DERIVED = {
-    "keyword_label": keyword_label_table,
-    "creator_owner_audience": creator_owner_audience_table,
-    "daily_owner_comments": daily_owner_comments_table,
-}
+def _follow_comments(spark: SparkSession, rows: DataFrame, base: str | None, once: bool) -> DataFrame:
+    """The latest row of each comment of the stream ``rows``, without deleted comments."""
+    columns = [c for c in rows.columns if c not in ("comment_id", "is_deleted")]
+    latest = lambda df: latest_versions(df, columns)
+    table = FollowedTable(base or fresh_folder(spark, "comments"), latest)
+    return follow(latest(rows), table, "update", once).where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def _run(spark: SparkSession, root: str, base: str | None, tables: dict, **opts):
-    base = base or fresh_folder(spark, "feed-stream")
-    return run_current_state_stream(spark, root, base, tables, **opts)
+def _follow_audience(spark: SparkSession, feed: DataFrame, key: Column, base: str | None, once: bool) -> DataFrame:
+    """Current comments with text, owner comments, users and owners per ``key``, a string."""
+    labeled = feed.select("comment_id", "ingested_at", "userid", key.alias("key"),
+                          (~F.col("is_deleted") & F.col("comment").isNotNull()).alias("counted"),
+                          keyword_label("comment").alias("owner"))
+    table = FollowedTable(base or fresh_folder(spark, "audience"), summed_changes)
+    return follow(audience_changes(labeled, table.base, once), table, "append", once).where("n_comments > 0")
 
 
-def comment_upsert_stream(spark: SparkSession, root: str, base: str | None = None, **opts) -> DataFrame:
-    """Current comments after reading the feed stream (``base`` keeps progress for resuming)."""
-    return _run(spark, root, base, {}, **opts).current(spark).select(*CURRENT_COLUMNS)
+def comment_upsert_stream(spark: SparkSession, root: str, base: str | None = None, once: bool = False, **source) -> DataFrame:
+    """Current comments after reading the feed stream."""
+    feed = read_feed_stream(spark, root, **source)
+    return _follow_comments(spark, feed, base, once).select("comment_id", *FEED_COLUMNS)
 
 
-def stream_keyword_label(spark: SparkSession, root: str, base: str | None = None, **opts) -> DataFrame:
-    """Labeled comments table kept current from the feed stream."""
-    tables = {"keyword_label": keyword_label_table}
-    return _run(spark, root, base, tables, **opts).current(spark, "keyword_label")
+def stream_keyword_label(spark: SparkSession, root: str, base: str | None = None, once: bool = False, **source) -> DataFrame:
+    """Labeled comments kept current from the feed stream; the state holds labels, not texts."""
+    label = F.when(F.col("comment").isNotNull(), keyword_label("comment")).alias("label")
+    feed = read_feed_stream(spark, root, **source).select(
+        "comment_id", "creator_name", "userid", label, "ingested_at", "is_deleted")
+    return _follow_comments(spark, feed, base, once).where("label IS NOT NULL").drop("ingested_at")
 
 
-def stream_creator_owner_audience(spark: SparkSession, root: str, base: str | None = None, **opts) -> DataFrame:
+def stream_creator_owner_audience(spark: SparkSession, root: str, base: str | None = None, once: bool = False,
+                                  **source) -> DataFrame:
     """Creator audience kept current from the feed stream, edits and deletions included."""
-    tables = {"creator_owner_audience": creator_owner_audience_table}
-    return _run(spark, root, base, tables, **opts).current(spark, "creator_owner_audience")
+    feed = read_feed_stream(spark, root, **source)
+    return _follow_audience(spark, feed, F.col("creator_name"), base, once).select(
+        F.col("key").alias("creator_name"), F.col("n_users").alias("n_commenters"), "n_owners")
 
 
-def stream_daily_owner_comments(spark: SparkSession, root: str, base: str | None = None, **opts) -> DataFrame:
-    """Daily comment, owner-comment and commenter counts kept current from the feed stream."""
-    tables = {"daily_owner_comments": daily_owner_comments_table}
-    return _run(spark, root, base, tables, **opts).current(spark, "daily_owner_comments")
+def stream_daily_owner_comments(spark: SparkSession, root: str, base: str | None = None, once: bool = False,
+                                **source) -> DataFrame:
+    """Comments, owner comments and distinct commenters per UTC day of posting, kept current from the feed stream."""
+    feed = read_feed_stream(spark, root, **source)
+    return _follow_audience(spark, feed, utc_day("posted_at").cast("string"), base, once).select(
+        F.col("key").cast("date").alias("day"), "n_comments", "n_owner_comments", "n_users")
 
 
 COMMENT_UPSERT_STREAM_SQL = """

@@ -1,33 +1,38 @@
-"""Keeping current-state tables up to date while the comment feed is read as a stream.
-
-The state holds the latest row per comment_id, deletions kept as tombstones so that an older copy
-arriving later cannot bring a comment back. It is cut into buckets by a hash of comment_id. A
-micro-batch rewrites only the buckets that its comments fall into, as version ``v=<batch id>``; the
-current state is the newest version of each bucket. A version counts once Spark's job commit has
-written its ``_SUCCESS`` file. A batch always builds on the committed versions of earlier batches,
-so when Spark re-runs a batch after a failure it rewrites the same version with the same rows: with
-the source offsets in the checkpoint folder this gives exactly-once results across stops and
-restarts. Derived tables are computed from the whole current state after each batch.
-
-A bucket that no recent batch touched lives in an old folder, so no rule may remove folders by age. Those
-that a later version has replaced are listed by ``CurrentStateWriter.replaced_folders``; only they may go.
+"""Tables that are kept current while the comment feed is read as a stream.
+
+Spark's state store remembers the latest row of each comment, deletions included, so an older copy
+that arrives later changes nothing. What a batch changes is written as one small folder per batch; a
+table is the merged rows of these folders. Spark re-runs a batch that failed from the same state and
+under the same number, which overwrites the same folder with the same rows: together with the source
+offsets in the checkpoint folder this gives exactly-once results across stops and restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from pawprint.operators.feed import latest_versions
-from pawprint.sources.sinks import committed_versions, is_folder, partition_folders
+from pawprint.sources.sinks import committed_versions, is_folder
 from pawprint.sources.tables import COMMENT_LOG_SCHEMA
 
 FEED_TABLE = "comment_log.parquet"
-#: Buckets of the state; more make small batches cheaper and the state's files smaller.
-BUCKETS = 64
-STATE_COLUMNS = ("video_id", "creator_name", "userid", "comment", "posted_at", "ingested_at")
+#: After so many batches, the changes up to then are merged into one folder.
+MERGE_EVERY = 100
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on local disk and in the checkpoint folder, so it may outgrow the executors' memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+COMMENT_STATE = "at long, counted boolean, key string, userid string, owner int"
+COMMENT_CHANGE = "key string, userid string, owner int, sign int"
+USER_STATE = "keys array<string>, comments array<long>, owner_comments long"
+KEY_CHANGE = "key string, n_comments long, n_owner_comments long, n_users long, n_owners long"
 
 
 def read_feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
@@ -45,92 +50,132 @@ def read_feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None =
     return reader.option("pathGlobFilter", file_glob or FEED_TABLE).parquet(feed_dir)
 
 
-def _version(batch_id: int) -> str:
-    return f"v={batch_id:015d}"
+def comment_changes(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Takes back what a comment added to the counts before (sign -1) and adds what it adds now (sign 1)."""
+    old = new = tuple(state.get) if state.exists else None
+    for frame in frames:
+        for row in zip(*[frame[c].tolist() for c in ("at", "counted", "key", "userid", "owner")], strict=True):
+            if new is None or row[0] > new[0]:
+                new = row
+    if new == old:
+        return
+    state.update(new)
+    if old is None or old[1:] != new[1:]:
+        rows = [(*row[2:], sign) for row, sign in ((old, -1), (new, 1)) if row and row[1]]
+        if rows:
+            yield pd.DataFrame(rows, columns=["key", "userid", "owner", "sign"])
+
+
+def user_changes(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a user's changed comments change in the counts of each key.
+
+    The state has the user's number of comments per key. A user who becomes an owner, or stops being one,
+    changes the owners of every key that the user has comments on, not just of those that the batch names.
+    """
+    keys, counts, owner_before = state.get if state.exists else ([], [], 0)
+    before = dict(zip(keys, counts, strict=True))
+    changed: dict[str | None, list[int]] = {}
+    for frame in frames:
+        for key, owner, sign in zip(frame["key"].tolist(), frame["owner"].tolist(), frame["sign"].tolist(), strict=True):
+            sums = changed.setdefault(key, [0, 0])
+            sums[0] += sign
+            sums[1] += sign * owner
+    owner_after = owner_before + sum(owned for _, owned in changed.values())
+    after = before | {key: before.get(key, 0) + comments for key, (comments, _) in changed.items()}
+    after = {key: comments for key, comments in after.items() if comments}
+    flipped = (owner_before > 0) != (owner_after > 0)
+    rows = []
+    for key in (before.keys() | after.keys() if flipped else changed.keys()):
+        had, has = before.get(key, 0) > 0, after.get(key, 0) > 0
+        row = (*changed.get(key, (0, 0)), has - had, (has and owner_after > 0) - (had and owner_before > 0))
+        if any(row):
+            rows.append((key, *row))
+    state.update((list(after), list(after.values()), owner_after))
+    if rows:
+        yield pd.DataFrame(rows, columns=["key", "n_comments", "n_owner_comments", "n_users", "n_owners"])
+
+
+def audience_changes(labeled: DataFrame, base: str, once: bool = False) -> DataFrame:
+    """Signed changes of the counts per key, from a stream of comment_id, ingested_at, counted, key, userid and owner.
+
+    ``key`` is what is counted by, ``counted`` whether this version of the comment counts at all and ``owner``
+    1 for an owner's comment. Summed per key over all batches, the changes are the current comments, owner
+    comments, distinct users and distinct owners (users with an owner's comment under any key). A null key or
+    user is one key or user. The state of a user grows with the keys that the user has comments on.
+
+    A stream may hold Python state once only, so a first one writes the changes of comments below ``base``, and
+    the stream returned reads them from there.
+    """
+    rows = labeled.select("comment_id", F.unix_micros("ingested_at").alias("at"), "counted", "key", "userid", "owner")
+    signed = rows.groupBy("comment_id").applyInPandasWithState(
+        comment_changes, COMMENT_CHANGE, COMMENT_STATE, "append", GroupStateTimeout.NoTimeout)
+    folder = f"{base}/comment-changes"
+    run_stream(signed.writeStream.format("parquet").option("path", folder), f"{base}/comment-checkpoint", once)
+    return labeled.sparkSession.readStream.schema(COMMENT_CHANGE).parquet(folder).groupBy("userid").applyInPandasWithState(
+        user_changes, KEY_CHANGE, USER_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def latest_committed(spark: SparkSession, base: str, before: int | None = None) -> str | None:
-    """Path of the newest committed version at ``base`` (below batch ``before`` if given)."""
-    names = committed_versions(spark, base)
-    if before is not None:
-        names = [n for n in names if n < _version(before)]
-    return f"{base}/{names[-1]}" if names else None
+def summed_changes(changes: DataFrame) -> DataFrame:
+    """One row of changes per key."""
+    names = [c for c in changes.columns if c != "key"]
+    return changes.groupBy("key").agg(*[F.sum(c).alias(c) for c in names])
 
 
-class CurrentStateWriter:
-    """foreachBatch function that merges each batch into the snapshot and derived tables.
+class FollowedTable:
+    """A table stored as the changes of each batch below ``base``.
 
-    ``derived`` maps a table name to a function of the live current comments (tombstones
-    removed), whose result is written as that table's version for the batch.
+    ``merge`` makes one row per key of many, and may be applied again to what it returned. Every
+    MERGE_EVERY batches all earlier changes are merged into one folder of ``merged``; folders with lower
+    numbers are not read any more, and only those may be removed.
     """
 
-    def __init__(self, base: str, derived: dict[str, Callable[[DataFrame], DataFrame]]):
-        self.base = base.rstrip("/")
-        self.derived = derived
-
-    @property
-    def state_base(self) -> str:
-        return f"{self.base}/state"
-
-    def table_base(self, name: str) -> str:
-        return f"{self.base}/tables/{name}"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("comment_id", *STATE_COLUMNS, "is_deleted")
-        bucket = F.pmod(F.xxhash64("comment_id"), F.lit(BUCKETS))
-        kept = self.bucket_folders(spark, before=batch_id)
-        touched = {str(r[0]) for r in rows.select(bucket).distinct().collect()}
-        if old := [path for name, path in kept.items() if name in touched]:
-            rows = spark.read.schema(rows.schema).parquet(*old).unionByName(rows)
-        merged = latest_versions(rows, STATE_COLUMNS).withColumn("bucket", bucket)
-        path = f"{self.state_base}/{_version(batch_id)}"
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        live = self.current(spark)
-        for name, fn in self.derived.items():
-            fn(live).write.mode("overwrite").parquet(f"{self.table_base(name)}/{_version(batch_id)}")
-
-    def bucket_folders(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
-        """The newest committed folder of each bucket (of batches below ``before`` if given)."""
-        found: dict[str, str] = {}
-        for name in committed_versions(spark, self.state_base):
-            if before is None or name < _version(before):
-                found |= partition_folders(spark, f"{self.state_base}/{name}", "bucket")
-        return found
-
-    def replaced_folders(self, spark: SparkSession) -> list[str]:
-        """Folders of the state that a later version has replaced, and that no batch or reader needs any more."""
-        live = set(self.bucket_folders(spark).values())
-        every = {path for v in committed_versions(spark, self.state_base)
-                 for path in partition_folders(spark, f"{self.state_base}/{v}", "bucket").values()}
-        return sorted(every - live)
-
-    def current(self, spark: SparkSession, name: str | None = None) -> DataFrame:
-        """The newest committed version of the live state (or of derived table ``name``)."""
-        if name is None:
-            folders = self.bucket_folders(spark)
-            if not folders:
-                return spark.createDataFrame([], COMMENT_LOG_SCHEMA).drop("is_deleted")
-            return spark.read.schema(COMMENT_LOG_SCHEMA).parquet(*folders.values()).where(~F.col("is_deleted")).drop("is_deleted")
-        path = latest_committed(spark, self.table_base(name))
-        if path is None:
-            raise FileNotFoundError(f"no committed version of {name}")
-        return spark.read.parquet(path)
-
-
-def run_current_state_stream(spark: SparkSession, feed_dir: str, base: str,
-                             derived: dict[str, Callable[[DataFrame], DataFrame]],
-                             file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                             once: bool = False) -> CurrentStateWriter:
-    """Reads everything available in the feed (or one batch if ``once``) and stops.
-
-    Progress lives in ``<base>/checkpoint``; calling again with the same ``base`` resumes
-    where the last run stopped.
+    def __init__(self, base: str, merge: Callable[[DataFrame], DataFrame], merge_every: int = MERGE_EVERY):
+        self.base, self.merge, self.merge_every = base.rstrip("/"), merge, merge_every
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores what a batch changed; the foreachBatch function of the stream."""
+        version = f"v={batch_id:015d}"
+        self.merge(batch).write.mode("overwrite").parquet(f"{self.base}/changes/{version}")
+        if (batch_id + 1) % self.merge_every == 0:
+            rows = batch.sparkSession.read.parquet(*self.folders(batch.sparkSession, before=version))
+            self.merge(rows).write.mode("overwrite").parquet(f"{self.base}/merged/{version}")
+
+    def folders(self, spark: SparkSession, before: str | None = None) -> list[str]:
+        """The folders that make up the table: the last merged one (before a version, if given) and later changes."""
+        merged = [v for v in committed_versions(spark, f"{self.base}/merged") if before is None or v < before][-1:]
+        later = [v for v in committed_versions(spark, f"{self.base}/changes") if not merged or v > merged[0]]
+        return [f"{self.base}/merged/{v}" for v in merged] + [f"{self.base}/changes/{v}" for v in later]
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The current table, one row per key; empty before the first batch. ``schema`` is that of the changes."""
+        folders = self.folders(spark)
+        return self.merge(spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started within keep their state in RocksDB; the session's own setting returns afterwards."""
+    own = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, own)
+
+
+def run_stream(writer: DataStreamWriter, checkpoint: str, once: bool) -> None:
+    """Processes everything that the stream has now (or one batch if ``once``), from where ``checkpoint`` stopped."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    with state_on_disk(SparkSession.active()):
+        query = (writer.trigger(once=True) if once else writer.trigger(availableNow=True)).start()
+    query.awaitTermination()
+
+
+def follow(changes: DataFrame, table: FollowedTable, output_mode: str, once: bool = False) -> DataFrame:
+    """Brings ``table`` up to date with a stream of its changes and returns its rows.
+
+    Progress and state live in ``<base>/checkpoint``; calling again with the same base resumes where the
+    last run stopped.
     """
-    writer = CurrentStateWriter(base, derived)
-    stream = read_feed_stream(spark, feed_dir, file_glob, max_files_per_trigger)
-    query = stream.writeStream.foreachBatch(writer).option("checkpointLocation", f"{writer.base}/checkpoint")
-    query = query.trigger(once=True) if once else query.trigger(availableNow=True)
-    handle = query.start()
-    handle.awaitTermination()
-    return writer
+    run_stream(changes.writeStream.outputMode(output_mode).foreachBatch(table.write_batch), f"{table.base}/checkpoint", once)
+    return table.read(changes.sparkSession, changes.schema)

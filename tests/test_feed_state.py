@@ -36,20 +36,6 @@ def test_stream_reads_a_folder_of_part_files(spark, data_dir, tmp_path):
     assert rows_of(current) == expected and expected
 
 
-def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
-    from pawprint.streaming.feed_stream import CurrentStateWriter
-
-    writer = CurrentStateWriter(str(tmp_path), {})
-    writer(log_rows(spark, [(i, 1, "x", False) for i in range(300)]), 0)
-    before = writer.bucket_folders(spark)
-    writer(log_rows(spark, [(7, 2, "y", False), (7, 0, "old", False)]), 1)
-    after = writer.bucket_folders(spark)
-    assert sum(before[b] != after[b] for b in before) == 1
-    assert writer.replaced_folders(spark) == sorted(set(before.values()) - set(after.values()))
-    rows = {r.comment_id: r.comment for r in writer.current(spark).collect()}
-    assert len(rows) == 300 and rows[7] == "y" and rows[8] == "x"
-
-
 def test_history_of_edits_and_deletions(spark):
     log = log_rows(spark, [(1, 1, "a", False), (1, 1, "a", False), (1, 3, "b", False), (1, 5, None, True),
                            (1, 7, "c", False), (2, 2, None, False)])

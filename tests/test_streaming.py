@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pawprint.plans import audience, feed, streams
-from pawprint.sources.tables import read_comment_log
+from pawprint.sources.sinks import committed_versions
+from pawprint.sources.tables import COMMENT_LOG_SCHEMA, read_comment_log
+from pawprint.streaming.feed_stream import FollowedTable, summed_changes
 from pawprint.workspace import checkpoint_root
 from tests.helpers import rows_of
 
@@ -51,3 +55,52 @@ def test_all_stream_tables_equal_batch(spark, data_dir, tmp_path):
     assert rows_of(labels) == rows_of(audience.keyword_labels(spark, root))
     daily = rows_of(streams.stream_daily_owner_comments(spark, flat, **opts))
     assert sum(r[1] for r in daily) == labels.count()
+
+
+def feed_row(comment_id, user, hour, text, creator="A", deleted=False):
+    at = dt.datetime(2020, 1, 1)
+    return (comment_id, "v", creator, user, text, at, at + dt.timedelta(hours=hour), deleted)
+
+
+def follow_batches(spark, folder, job, batches):
+    """The table after each batch of made-up feed rows, written as one more file of the feed."""
+    found = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, COMMENT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/comment_log.parquet")
+        found.append(rows_of(job(spark, folder, base=f"{folder}/table")))
+    return found
+
+
+EDITS = [
+    [feed_row(1, "u", 1, "my dog"), feed_row(2, "u", 1, "hello", "B"), feed_row(3, None, 1, "hi"), feed_row(4, None, 1, "hi", None)],
+    [feed_row(1, "u", 3, "my car")],  # no owner any more, also on B
+    [feed_row(1, "u", 2, "my dog")],  # older than what is known
+    [feed_row(3, None, 4, "cat"), feed_row(2, "u", 4, None, "B", True), feed_row(5, "w", 4, None)],
+]
+
+
+def test_edits_take_back_what_a_comment_counted_before(spark, tmp_path):
+    tables = follow_batches(spark, str(tmp_path), streams.stream_creator_owner_audience, EDITS)
+    assert tables[0] == [("A", 2, 1), ("B", 1, 1), (None, 1, 0)]
+    assert tables[1] == tables[2] == [("A", 2, 0), ("B", 1, 0), (None, 1, 0)]
+    assert tables[3] == [("A", 2, 1), (None, 1, 1)]
+
+
+def test_a_batch_writes_only_the_keys_that_it_changes(spark, tmp_path):
+    follow_batches(spark, str(tmp_path), streams.stream_daily_owner_comments, EDITS[:2])
+    changes = committed_versions(spark, f"{tmp_path}/table/changes")
+    last = spark.read.parquet(f"{tmp_path}/table/changes/{changes[-1]}")
+    assert rows_of(last) == [("2020-01-01", 0, -1, 0, -1)]
+
+
+def test_merged_folders_replace_earlier_changes(spark, tmp_path):
+    table = FollowedTable(str(tmp_path), summed_changes, merge_every=2)
+    for batch_id in [0, 1, 1, 2]:  # the second batch is run again, as after a failure
+        table.write_batch(spark.createDataFrame([("a", 1), ("b", batch_id)], "key string, n long"), batch_id)
+    assert [f[len(str(tmp_path)):] for f in table.folders(spark)] == ["/merged/v=000000000000001", "/changes/v=000000000000002"]
+    assert rows_of(table.read(spark, StructType.fromDDL("key string, n long"))) == [("a", 3), ("b", 3)]
+
+
+def test_an_empty_feed_gives_empty_tables(spark, tmp_path):
+    for job in (streams.stream_daily_owner_comments, streams.stream_keyword_label):
+        assert follow_batches(spark, f"{tmp_path}/{job.__name__}", job, [[]]) == [[]]
