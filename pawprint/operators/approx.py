@@ -1,15 +1,13 @@
 """Cheap estimates for very large inputs: distinct counts by HyperLogLog++ and frequent terms
-by mergeable Misra-Gries summaries.
+by Spark's top-k sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _user_key(user_col: str):
@@ -44,36 +42,12 @@ def approx_owner_audience(labeled: DataFrame, key_cols: Sequence[str], user_col:
     )
 
 
-SUMMARY_TYPE = T.StructType([T.StructField("term", T.StringType()), T.StructField("n", T.LongType())])
-
-
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Reduce counts to at most ``capacity`` entries by subtracting the (capacity+1)-th largest."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def frequent_terms(occurrences: DataFrame, k: int = 100, capacity: int = 2000,
-                   term_col: str = "term") -> DataFrame:
+def frequent_terms(occurrences: DataFrame, k: int = 100, tracked: int = 10_000, term_col: str = "term") -> DataFrame:
     """Top ``k`` terms by estimated count from one pass over term occurrences.
 
-    Each partition keeps a Misra-Gries summary of at most ``capacity`` counters, updated per
-    Arrow batch, so its memory is bounded whatever the vocabulary. Summing the partition
-    summaries per term under-counts any term by at most N / (capacity + 1), N being all
-    occurrences; the default capacity keeps every estimate within 0.0005 N.
+    Each task keeps a sketch of at most ``tracked`` terms (more if ``k`` asks for them), whatever the
+    vocabulary. With the default, an estimate is within 0.0003 of all occurrences. Null terms don't count.
     """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            batch_counts = b[term_col].value_counts()
-            summary = summary.add(batch_counts, fill_value=0).astype("int64")
-            summary = _misra_gries(summary, capacity)
-        yield pd.DataFrame({"term": summary.index.astype(str), "n": summary.values.astype("int64")})
-
-    summaries = occurrences.select(F.col(term_col)).mapInPandas(summarise, SUMMARY_TYPE)
-    merged = summaries.groupBy("term").agg(F.sum("n").cast("bigint").alias("n_est"))
-    return merged.orderBy(F.col("n_est").desc(), F.col("term").asc()).limit(k)
+    terms = occurrences.select(F.col(term_col).alias("term")).where("term IS NOT NULL")
+    top = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {max(int(tracked), int(k))})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("term"), F.col("t.count").alias("n_est"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pawprint.operators.approx import frequent_terms
 from pawprint.plans import approx, audience, terms
 
 
@@ -28,15 +29,10 @@ def test_frequent_terms_within_bounds(spark, data_dir):
     assert all(exact[t] >= kth - 0.002 * total for t in got)
 
 
-def test_misra_gries_bound_with_tiny_capacity(spark):
-    from pyspark.sql import functions as F
-
-    from pawprint.operators.approx import frequent_terms
-
+def test_few_tracked_terms_still_find_the_frequent_ones(spark):
     words = ["a"] * 500 + ["b"] * 300 + [f"w{i}" for i in range(400)]
-    df = spark.createDataFrame([(w,) for w in words], "term string").repartition(4)
-    got = {r.term: r.n_est for r in frequent_terms(df, k=2, capacity=20).collect()}
-    n = len(words)
-    assert set(got) == {"a", "b"}
-    assert 500 - n / 21 <= got["a"] <= 500 and 300 - n / 21 <= got["b"] <= 300
-    del F
+    df = spark.createDataFrame([(w,) for w in [*words, None]], "term string").repartition(4)
+    got = {r.term: r.n_est for r in frequent_terms(df, k=2, tracked=40).collect()}
+    bound = 3.5 / 64 * len(words)  # a sketch of 40 terms has a table of 64 places
+    assert set(got) == {"a", "b"} and abs(got["a"] - 500) <= bound and abs(got["b"] - 300) <= bound
+    assert frequent_terms(df.limit(0)).count() == 0
