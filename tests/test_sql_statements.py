@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pawprint.plans import audience, evaluation, feed, models, streams, terms
+from pawprint.plans import audience, evaluation, feed, history, models, streams, terms
 from tests.helpers import rows_of, sorted_rows
 
 CASES = {
@@ -65,6 +65,8 @@ CASES = {
     "split_counts": (evaluation.split_counts, evaluation.SPLIT_COUNTS_SQL),
     "comment_embeddings": (models.comment_embeddings, models.COMMENT_EMBEDDINGS_SQL),
     "stream_daily_owner_comments": (streams.stream_daily_owner_comments, streams.STREAM_DAILY_OWNER_COMMENTS_SQL),
+    "stream_keyword_label": (streams.stream_keyword_label, audience.KEYWORD_LABEL_SQL),
+    "stream_creator_owner_audience": (streams.stream_creator_owner_audience, audience.CREATOR_OWNER_AUDIENCE_SQL),
     "comment_upsert_stream": (streams.comment_upsert_stream, streams.COMMENT_UPSERT_STREAM_SQL),
     "owner_share_by_country": (audience.owner_share_by_country, audience.OWNER_SHARE_BY_COUNTRY_SQL),
     "creator_monthly_owner_audience": (audience.creator_monthly_owner_audience,
@@ -74,6 +76,8 @@ CASES = {
     "creator_owner_retention": (audience.creator_owner_retention, audience.CREATOR_OWNER_RETENTION_SQL),
     "owner_churn_by_month": (audience.owner_churn_by_month, audience.OWNER_CHURN_BY_MONTH_SQL),
     "owner_reactivation_by_month": (audience.owner_reactivation_by_month, audience.OWNER_REACTIVATION_BY_MONTH_SQL),
+    "owner_segment_changes": (history.owner_segment_changes, history.OWNER_SEGMENT_CHANGES_SQL),
+    "creator_audience_history": (history.creator_audience_history, history.CREATOR_AUDIENCE_HISTORY_SQL),
     "creator_owner_acquisition": (audience.creator_owner_acquisition, audience.CREATOR_OWNER_ACQUISITION_SQL),
 }
 
