@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pawprint.functions.values import count_if, parse_user_id, ratio, rounded_ratio
 from pawprint.operators.audience import user_owner_flags
+from pawprint.workspace import fresh_folder
 
 
 def survey_latest(survey: DataFrame) -> DataFrame:
@@ -103,3 +104,34 @@ def model_survey_agreement(scored: DataFrame, survey_labels: DataFrame) -> DataF
         count_if(~predicted & owner).alias("fn"), count_if(~predicted & ~owner).alias("tn"))
     return counts.select("*", ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
                          ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
+
+
+def pick_words(comments: DataFrame, n_words: int = 7) -> DataFrame:
+    """Words that together find the owners among users best, picked one by one by their F1 score.
+
+    ``comments`` has user_id, owner (true or false, the same for all rows of a user) and tokens. A user is found by using
+    any picked word. Each step picks the word that raises F1 most, the first in code-point order on ties, and
+    picking ends when none raises it. Returns step, word and the tp, fp, fn and f1 after it. The distinct words
+    of each user are stored once; every step counts those of users not found yet, and only its best word
+    reaches the driver.
+    """
+    spark = comments.sparkSession
+    folder = fresh_folder(spark, "user-words")
+    comments.select("user_id", "owner", F.explode("tokens").alias("word")).distinct().write.parquet(folder)
+    words = spark.read.parquet(folder)
+    owners = comments.where("owner").select("user_id").distinct().count()
+    picks: list[tuple] = []
+    tp = fp = 0
+    while len(picks) < n_words:
+        found = words.where(F.col("word").isin([p[1] for p in picks])).select("user_id").distinct()
+        counts = words.join(found, "user_id", "left_anti").groupBy("word").agg(
+            count_if(F.col("owner")).alias("tp"), count_if(~F.col("owner")).alias("fp"))
+        new_tp, new_fp = F.col("tp") + tp, F.col("fp") + fp
+        best = counts.select("word", new_tp.alias("tp"), new_fp.alias("fp"), (2 * new_tp / (new_tp + new_fp + owners)).alias("f1")
+                             ).orderBy(F.col("f1").desc(), "word").first()
+        # Whole numbers decide whether F1 rises, so rounding can't add a word.
+        if best is None or best["tp"] * (tp + fp + owners) <= tp * (best["tp"] + best["fp"] + owners):
+            break
+        tp, fp = best["tp"], best["fp"]
+        picks.append((len(picks) + 1, best["word"], tp, fp, owners - tp, best["f1"]))
+    return spark.createDataFrame(picks, "step int, word string, tp bigint, fp bigint, fn bigint, f1 double")

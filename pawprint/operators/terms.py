@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawprint.functions import text
+from pawprint.functions.values import utc_month
 from pawprint.operators.audience import rank_top
 from pawprint.workspace import checkpointed
 
@@ -100,3 +101,49 @@ def term_lift(df: DataFrame, terms_col: str = "terms", flag_col: str = "label",
     t0 = counts.select(F.sum("n_other")).scalar()
     lift = (F.col("n_owner") / t1.cast("double")) / ((F.col("n_other") + 1) / (t0 + 1).cast("double"))
     return counts.where(F.col("n_owner") >= min_count).select("term", "n_owner", "n_other", lift.alias("lift"))
+
+
+def word_pairs(df: DataFrame, tokens_col: str = "tokens", user_col: str = "userid",
+               stop_words: Sequence[str] = text.ENGLISH_STOP_WORDS) -> DataFrame:
+    """Pairs of words that stand next to each other, with their occurrences, lift and distinct users.
+
+    Neither word may be a stop word, and leaving out stop words makes no neighbours. ``n_first`` and ``n_second`` are
+    the occurrences of all pairs with the same first and second word; ``lift`` is n over what these would give
+    by chance. A null user is one user.
+    """
+    tokens = F.col(tokens_col)
+    following = F.slice(tokens, F.lit(2), F.greatest(F.size(tokens), F.lit(0)))
+    pairs = F.zip_with(tokens, following, lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    used = df.select(user_col, F.explode(pairs).alias("p")).select(user_col, "p.*").where(
+        F.col("second_word").isNotNull() & ~F.col("first_word").isin(*stop_words) & ~F.col("second_word").isin(*stop_words))
+    per_user = used.groupBy("first_word", "second_word", user_col).agg(F.count("*").alias("_n"))
+    counts = checkpointed(per_user.groupBy("first_word", "second_word").agg(
+        F.sum("_n").alias("n"), F.count("*").alias("n_users")))
+    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("n_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("n_second"))
+    total = counts.select(F.sum("n")).scalar().cast("double")
+    lift = F.col("n") * total / (F.col("n_first").cast("double") * F.col("n_second"))
+    return counts.join(firsts, "first_word").join(seconds, "second_word").select(
+        "first_word", "second_word", "n", "n_first", "n_second", lift.alias("lift"), "n_users")
+
+
+def rising_terms(df: DataFrame, terms_col: str = "terms", time_col: str = "posted_at") -> DataFrame:
+    """Terms with a larger share of a UTC month's term occurrences than of those in all months before.
+
+    ``surge`` is the likelihood ratio against an unchanged share (G test): the higher, the surer the rise. The first
+    month has nothing to rise from. Later months change no earlier month's rows.
+    """
+    counts = checkpointed(df.select(utc_month(time_col).alias("month"), F.explode(terms_col).alias("term"))
+                          .where("month IS NOT NULL").groupBy("month", "term").agg(F.count("*").alias("n")))
+
+    def before(column: str, *keys: str):
+        earlier = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    months = counts.groupBy("month").agg(F.sum("n").alias("_t")).withColumn("_b", before("_t"))  # a row per month
+    rows = counts.withColumn("n_before", before("n", "term")).join(F.broadcast(months), "month").where("_b > 0")
+    exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    share = (F.col("n") + F.col("n_before")) / (F.col("_t") + F.col("_b"))
+    part = lambda n, of: F.when(F.col(n) > 0, F.col(n) * F.ln(F.col(n) / (F.col(of) * share))).otherwise(0.0)
+    return rows.where(exact("n", "_b") > exact("n_before", "_t")).select(
+        "month", "term", "n", "n_before", (2 * (part("n", "_t") + part("n_before", "_b"))).alias("surge"))

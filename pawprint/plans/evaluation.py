@@ -73,6 +73,11 @@ def model_agreement(spark: SparkSession, root: str) -> DataFrame:
     return ev.model_agreement(scores)
 
 
+def model_auc_difference(spark: SparkSession, root: str) -> DataFrame:
+    """How certain one exported classifier's lead in AUC over another is."""
+    return ev.auc_differences(scored_rows(spark, root))
+
+
 def stratified_split(spark: SparkSession, root: str, seed: int = 100) -> DataFrame:
     """Train, test or unused per labeled comment by the fixed downsampling shares."""
     df = labeled(spark, root, ()).select("comment_id", "label")
@@ -186,3 +191,15 @@ SPLIT_COUNTS_SQL = """
 WITH x AS (""" + STRATIFIED_SPLIT_SQL + """),
 g AS (SELECT * FROM (VALUES ('train'), ('test'), ('unused')) a(split), (VALUES (0), (1)) b(label))
 SELECT g.split, g.label::INTEGER AS label, count(x.comment_id) AS n FROM g LEFT JOIN x USING (split, label) GROUP BY ALL"""
+
+MODEL_AUC_DIFFERENCE_SQL = SCORED_SQL + """
+, c AS (SELECT a.model_name AS ma, b.model_name AS mb, comment_id, a.label, a.score AS sa, b.score AS sb
+        FROM s a JOIN s b USING (comment_id) WHERE a.model_name < b.model_name)
+, p AS (SELECT x.ma, x.mb, x.comment_id, x.label,
+               avg(0.5 + 0.5 * sign((x.sa - y.sa) * (2 * x.label - 1))) AS pa,
+               avg(0.5 + 0.5 * sign((x.sb - y.sb) * (2 * x.label - 1))) AS pb
+        FROM c x LEFT JOIN c y ON x.ma = y.ma AND x.mb = y.mb AND x.label <> y.label GROUP BY ALL)
+SELECT ma, mb, count(*) FILTER (label = 1) AS n_pos, count(*) FILTER (label = 0) AS n_neg,
+       avg(pa) FILTER (label = 1) AS auc_a, avg(pb) FILTER (label = 1) AS auc_b,
+       sqrt(var_samp(pa - pb) FILTER (label = 1) / nullif(n_pos, 0) + var_samp(pa - pb) FILTER (label = 0) / nullif(n_neg, 0))
+FROM p GROUP BY ma, mb"""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawprint.functions import text
+from pawprint.functions.values import parse_user_id
 from pawprint.operators import terms as tm
 from pawprint.operators import word_space as ws
+from pawprint.operators.survey import owner_label, pick_words, survey_latest
 from pawprint.operators.topics import find_topics
 from pawprint.plans.common import LABELED_COMMENTS_SQL, labeled
 from pawprint.sources.tables import read_table
@@ -77,6 +79,25 @@ def related_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ws.related_words(ws.word_vectors(tokens), k)
 
 
+def owner_word_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Two-word expressions that owners use."""
+    owner = labeled(spark, root, ("userid", "comment")).where(F.col("label") == 1)
+    return tm.word_pairs(tm.with_tokens(owner))
+
+
+def rising_owner_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month, the terms that owners use more than they did before."""
+    return tm.rising_terms(_owner_terms(spark, root, ("posted_at",)))
+
+
+def survey_owner_words(spark: SparkSession, root: str, n_words: int = 7) -> DataFrame:
+    """The few words that best tell surveyed pet owners from others, as an alternative to a hand-made phrase list."""
+    users = tm.with_tokens(labeled(spark, root, ("userid", "comment"))).select(
+        parse_user_id("userid").alias("user_id"), "tokens")
+    answers = owner_label(survey_latest(read_table(spark, root, "owner_survey"))).where(F.col("owner").isNotNull())
+    return pick_words(users.join(answers, "user_id"), n_words)
+
+
 def embedding_vocabulary(spark: SparkSession, root: str, min_count: int = 5) -> DataFrame:
     """Tokens a word-vector fit would learn: at least ``min_count`` occurrences overall."""
     counts = tm.term_counts(tm.with_tokens(labeled(spark, root, ("comment",))), terms_col="tokens")
@@ -159,3 +180,32 @@ FROM c, t WHERE n_owner >= 20"""
 def embedding_vocabulary_sql() -> str:
     """DuckDB statement of :func:`embedding_vocabulary`."""
     return _sql_with_terms() + "SELECT term AS token, count(*) AS n FROM occ GROUP BY term HAVING count(*) >= 5"
+
+
+def owner_word_pairs_sql() -> str:
+    """DuckDB statement of :func:`owner_word_pairs`."""
+    words = ", ".join("'" + w.replace("'", "''") + "'" for w in text.ENGLISH_STOP_WORDS)
+    return _sql_with_terms() + f"""
+, pairs AS (SELECT a.term AS f, b.term AS s, coalesce('u' || a.userid, '') AS u
+            FROM occ a JOIN occ b ON a.comment_id = b.comment_id AND b.i = a.i + 1
+            WHERE a.label = 1 AND a.term NOT IN ({words}) AND b.term NOT IN ({words}))
+, counts AS (SELECT f, s, count(*) AS n, count(DISTINCT u) AS n_users FROM pairs GROUP BY f, s)
+, sums AS (SELECT *, sum(n) OVER (PARTITION BY f) AS nf, sum(n) OVER (PARTITION BY s) AS ns, sum(n) OVER () AS t FROM counts)
+SELECT f, s, n, nf::BIGINT, ns::BIGINT, n::DOUBLE * t / (nf * ns) AS lift, n_users FROM sums"""
+
+
+def rising_owner_terms_sql() -> str:
+    """DuckDB statement of :func:`rising_owner_terms`."""
+    return _sql_with_terms() + """
+, dated AS (SELECT date_trunc('month', posted_at AT TIME ZONE 'UTC')::DATE AS month, term
+            FROM termocc JOIN lab USING (comment_id) WHERE termocc.label = 1)
+, months AS (SELECT month, count(*) AS t FROM dated GROUP BY month)
+, counts AS (SELECT month, term, count(*) AS n FROM dated GROUP BY month, term)
+, both_counts AS (
+  SELECT c.month, c.term, c.n, m.t,
+         (SELECT coalesce(sum(n), 0) FROM counts e WHERE e.term = c.term AND e.month < c.month)::BIGINT AS k,
+         (SELECT coalesce(sum(t), 0) FROM months e WHERE e.month < c.month)::BIGINT AS b
+  FROM counts c JOIN months m USING (month))
+SELECT month, term, n, k AS n_before,
+       2 * (n * ln(n / (t * (n + k) / (t + b))) + CASE WHEN k > 0 THEN k * ln(k / (b * (n + k) / (t + b))) ELSE 0 END) AS surge
+FROM both_counts WHERE b > 0 AND n * b > k * t"""

@@ -76,6 +76,9 @@ CASES = {
     "creator_owner_retention": (audience.creator_owner_retention, audience.CREATOR_OWNER_RETENTION_SQL),
     "owner_churn_by_month": (audience.owner_churn_by_month, audience.OWNER_CHURN_BY_MONTH_SQL),
     "owner_reactivation_by_month": (audience.owner_reactivation_by_month, audience.OWNER_REACTIVATION_BY_MONTH_SQL),
+    "owner_word_pairs": (terms.owner_word_pairs, terms.owner_word_pairs_sql()),
+    "rising_owner_terms": (terms.rising_owner_terms, terms.rising_owner_terms_sql()),
+    "model_auc_difference": (evaluation.model_auc_difference, evaluation.MODEL_AUC_DIFFERENCE_SQL),
     "owner_segment_changes": (history.owner_segment_changes, history.OWNER_SEGMENT_CHANGES_SQL),
     "creator_audience_history": (history.creator_audience_history, history.CREATOR_AUDIENCE_HISTORY_SQL),
     "creator_owner_acquisition": (audience.creator_owner_acquisition, audience.CREATOR_OWNER_ACQUISITION_SQL),
