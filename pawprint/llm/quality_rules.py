@@ -20,14 +20,15 @@ CAPITALS = bytes(range(65, 91))
 WINDOW = 8
 #: Each share and the least distance from the median at which it can reject a document. The distance
 #: keeps groups whose documents are all alike from rejecting a document over a trifle.
-MARGINS = {"symbols": 0.03, "capitals": 0.15, "repeated_lines": 0.4, "repeated_words": 0.3}
-#: Beyond the margin, a share is rejected at so many times the distance from the 10 % quantile to the median.
-SPREADS = 6.0
+MARGINS = {"symbols": 0.03, "capitals": 0.02, "repeated_lines": 0.4}
+#: Beyond the margin, a share is rejected at so many times the distance from the median to the 75 % quantile. Up
+#: to a quarter of a group's documents may be bad without widening its limits.
+SPREADS = 12.0
 #: Rows from which a group's own sketch counts.
 LEAST_ROWS = 200
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "symbols double, capitals double, repeated_lines double, repeated_words double")
+            "symbols double, capitals double, repeated_lines double")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -59,7 +60,7 @@ def text_measures(text: bytes) -> tuple:
     capitals = len(joined) - len(joined.translate(None, CAPITALS))
     repeated, again = repeated_words(words), len(lines) - len(set(lines))
     return (len(words), chars, n_symbols, again, repeated, n_symbols / max(chars, 1), capitals / max(chars, 1),
-            again / max(len(lines), 1), repeated / max(len(words), 1))
+            again / max(len(lines), 1))
 
 
 def measured(docs: DataFrame, name: str) -> DataFrame:
@@ -74,7 +75,10 @@ def measured(docs: DataFrame, name: str) -> DataFrame:
 
 
 def group_limits(measures: DataFrame) -> DataFrame:
-    """The greatest allowed share of each kind for each (lang, source) of ``measures``."""
+    """The greatest allowed share of each kind for each (lang, source) of ``measures``.
+
+    A group of fewer than LEAST_ROWS rows gets the limits of its language, or of all rows where that is small too.
+    """
     sketches = stored(measures.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in MARGINS]), "share-sketches")
 
@@ -83,7 +87,7 @@ def group_limits(measures: DataFrame) -> DataFrame:
 
     def limits(df: DataFrame, level: str) -> DataFrame:
         at = lambda c, q: F.kll_sketch_get_quantile_double(c, F.lit(q))
-        limit = lambda c: at(c, 0.5) + F.greatest(F.lit(MARGINS[c]), SPREADS * (at(c, 0.5) - at(c, 0.1)))
+        limit = lambda c: at(c, 0.5) + F.greatest(F.lit(MARGINS[c]), SPREADS * (at(c, 0.75) - at(c, 0.5)))
         keys = [c for c in ("lang", "source") if c in df.columns]
         return df.select(*keys, F.struct("n", *[limit(c).alias(c) for c in MARGINS]).alias(level))
 
