@@ -25,13 +25,14 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
 KINDS = [kind for kind, *_ in PATTERNS] + ["random"]
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODES = np.full(256, len(ALPHABET), np.uint8)
 CODES[list(ALPHABET)] = np.arange(len(ALPHABET))
 SIZE = len(ALPHABET) + 1
-#: Mean log-likelihood ratio per character from which a string counts as random.
-LEAST_RATIO = 0.7
+#: Mean log-likelihood ratio per character from which a string counts as random. Keys score 3 to 6; long names in
+#: code, paths and rows of one character stay below 2.
+LEAST_RATIO = 2.5
 #: Random strings in the labelled sample, and the alphabets they are drawn from.
 RANDOM_SAMPLES = 20_000
 RANDOM_ALPHABETS = (b"0123456789abcdef", ALPHABET[:62], ALPHABET[:64], ALPHABET[:26] + b"234567", ALPHABET[26:62])
@@ -85,14 +86,17 @@ def pattern_spans(data: bytes) -> list[tuple[int, int, int]]:
 
 
 def random_spans(data: bytes, ratio: np.ndarray, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of random strings that overlap no known span."""
+    """(start, kind, end) of random strings, but for those that lie within a known span.
+
+    A pattern may find only part of a key, such as the hexadecimal digits in its middle; the whole key is kept then.
+    """
     found = []
     for m in CANDIDATE.finditer(data):
         codes = CODES[np.frombuffer(m[0], np.uint8)].astype(np.int64)
         if ratio[codes[:-1] * SIZE + codes[1:]].mean() >= LEAST_RATIO:
             start = len(data[:m.start()].decode("utf-8", "replace"))
             end = start + len(m[0])
-            if not any(s < end and start < e for s, _, e in known):
+            if not any(s <= start and end <= e for s, _, e in known):
                 found.append((start, len(PATTERNS), end))
     return found
 

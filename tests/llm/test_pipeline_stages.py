@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from pawprint.llm.quality_rules import keep_good_documents
+from pawprint.llm.quality_rules import group_limits, keep_good_documents
 from pawprint.llm.secret_scan import redact_secrets
 from pawprint.llm.similarity_join import keep_one_of_each
 from pawprint.llm.source_mixing import repeat_documents
@@ -57,3 +58,22 @@ def test_the_stages_follow_each_other(spark, tmp_path):
     pieces = run(spark, str(tmp_path))
     assert len(STAGES) == 5 and {"doc_id", "sequence_id", "offset", "length"} <= set(pieces.columns)
     assert pieces.count() > 0
+
+
+def test_keys_that_a_pattern_finds_in_part_leave_the_text_whole(spark):
+    key = "Zq8LmX2pTb03f9d2c4e5a6b7c8Kd9WvRtB5yHn"  # made up for the test, with hexadecimal digits inside
+    ordinary = [f"{t} {t.title()} {t.upper()}" for t in made_up(2000)]
+    got = {r.doc_id: r.text for r in redact_secrets(documents(spark, [f"see {key} there", *ordinary])).collect()}
+    assert got[0] == "see [secret] there" and got[1] == ordinary[0]
+
+
+def test_limits_follow_the_habits_of_each_source(spark):
+    def limits(shares):
+        rows = [("en", source, n / 300 * most, 0.0) for source, most in shares.items() for n in range(300)]
+        df = spark.createDataFrame(rows, "lang string, source string, capitals double, other double").select(
+            "lang", "source", "capitals", *[F.col("other").alias(c) for c in ("symbols", "repeated_lines")])
+        return {r.source: r.limits for r in group_limits(df).collect()}
+
+    found = limits({"plain": 0.02, "titles": 0.2})
+    assert 0.06 < found["plain"].capitals < 0.08 and 0.6 < found["titles"].capitals < 0.8
+    assert found["plain"].symbols == found["titles"].symbols == 0.03
