@@ -201,3 +201,16 @@ def test_one_fit_serves_all_numbers_of_rounds(spark):
     assert [(r.setting_id, r.settings, r.chosen) for r in got] == [(r.setting_id, r.settings, r.chosen) for r in expected]
     assert np.allclose([r.mean_auc for r in got], [r.mean_auc for r in expected], atol=1e-6)
     assert model.toDebugString.split(chr(10))[1:] == search.bestModel.toDebugString.split(chr(10))[1:]
+
+
+def test_a_search_takes_as_many_partitions_as_its_rows_call_for(spark, monkeypatch):
+    rows = [(i, i % 2, [float(i), 1.0]) for i in range(400)]
+    df = spark.createDataFrame(rows, "comment_id long, label int, features array<double>").repartition(50)
+    sizes = []
+    fit = md.GBTClassifier._fit
+    monkeypatch.setattr(md.GBTClassifier, "_fit", lambda self, data: sizes.append(data.rdd.getNumPartitions()) or fit(self, data))
+    md.tune_boosted_trees(df, {"maxDepth": [2], "maxBins": [20], "maxIter": [1]}, folds=2)
+    assert sizes == [1, 1, 1]
+    monkeypatch.setattr(md, "ROWS_PER_TASK", 100)
+    packed = md.search_rows(df, 2, 3)
+    assert packed.rdd.getNumPartitions() == 4 and packed.count() == 400
