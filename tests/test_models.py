@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pawprint.operators import models as md
 from pawprint.operators import sampling as sp
 from pawprint.plans import evaluation, models
+from tests.helpers import rows_of
 
 
 def test_logistic_fit_is_the_minimiser(spark, data_dir):
@@ -214,3 +215,14 @@ def test_a_search_takes_as_many_partitions_as_its_rows_call_for(spark, monkeypat
     monkeypatch.setattr(md, "ROWS_PER_TASK", 100)
     packed = md.search_rows(df, 2, 3)
     assert packed.rdd.getNumPartitions() == 4 and packed.count() == 400
+
+
+def test_training_features_are_computed_for_training_rows_alone(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    whole = models.training_split(spark, root).where("split = 'train'")
+    embedded = []
+    mean = models.ft.mean_word_vectors
+    monkeypatch.setattr(models.ft, "mean_word_vectors", lambda rows, *a, **k: embedded.append(rows.count()) or mean(rows, *a, **k))
+    part = models.training_split(spark, root, part="train")
+    assert embedded == [whole.count()]
+    assert rows_of(part) == rows_of(whole)
