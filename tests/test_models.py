@@ -226,3 +226,14 @@ def test_training_features_are_computed_for_training_rows_alone(spark, data_dir,
     part = models.training_split(spark, root, part="train")
     assert embedded == [whole.count()]
     assert rows_of(part) == rows_of(whole)
+
+
+def test_all_classifiers_learn_from_one_copy_of_the_training_rows(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(models, "_FITTED", {})
+    monkeypatch.setattr(models, "_fit_classifier", lambda name, train, folds: (name, folds))
+    read = []
+    split = models.training_split
+    monkeypatch.setattr(models, "training_split", lambda *a, **k: read.append(k) or split(*a, **k))
+    for _ in range(2):
+        assert list(models.fitted_models(spark, f"{data_dir}/sf0.001")) == list(models.CLASSIFIERS)
+    assert read == [{"part": "train"}]
