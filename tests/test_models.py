@@ -237,3 +237,13 @@ def test_all_classifiers_learn_from_one_copy_of_the_training_rows(spark, data_di
     for _ in range(2):
         assert list(models.fitted_models(spark, f"{data_dir}/sf0.001")) == list(models.CLASSIFIERS)
     assert read == [{"part": "train"}]
+
+
+def test_several_models_score_rows_read_once(spark):
+    rows = [(i, i % 2, [float(i % 2) + 0.3 * (i % 5), 0.5 * (i % 3)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "comment_id long, label int, features array<double>")
+    fitted = {"a": md.logistic_regression().fit(md.as_training(df)), "b": md.random_forest(3).fit(md.as_training(df))}
+    got = md.score_each(fitted, df)
+    for name, model in fitted.items():
+        assert rows_of(got.where(F.col("model_name") == name).drop("model_name")) == rows_of(md.score(model, df))
+    assert got._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
