@@ -247,3 +247,18 @@ def test_several_models_score_rows_read_once(spark):
     for name, model in fitted.items():
         assert rows_of(got.where(F.col("model_name") == name).drop("model_name")) == rows_of(md.score(model, df))
     assert got._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+def test_workflow_compares_on_test_rows_and_scores_every_comment(spark, data_dir, tmp_path, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    monkeypatch.setattr(models, "_FITTED", {})
+    forest = models._fit_classifier
+    monkeypatch.setattr(models, "_fit_classifier", lambda name, train, folds: forest("random_forest", train, folds))
+    read = []
+    mean = models.ft.mean_word_vectors
+    monkeypatch.setattr(models.ft, "mean_word_vectors", lambda rows, *a, **k: read.append(rows.count()) or mean(rows, *a, **k))
+    table = models.owner_classifier_workflow(spark, root, out_dir=str(tmp_path)).collect()
+    assert sorted(r.model_name for r in table) == sorted(models.CLASSIFIERS)
+    every = models.labeled(spark, root, ()).count()
+    train, test, scored = read
+    assert train + test < every == scored
