@@ -1,9 +1,11 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
 The words of each source are put in a shuffled order and taken in that order, over again after the last,
-until the source's target is reached. The schedule spaces the words of each source evenly from 0 to 1:
-the k-th of n words taken is at k / n. So every stretch of the schedule has the target mixture, to within
-a word of each source, however small a source is beside the others. All steps are DataFrame operations.
+until the source's target is reached. The schedule is a row of equal slots. The van der Corput sequence gives each
+slot a point from 0 to 1, and the source in whose share of all targets the point lies fills the slot. The points fill
+0 to 1 evenly at every length of the sequence, so every stretch of the schedule comes near the target mixture. A source's
+words are cut into as many equal blocks as it has slots, at least one, so that each source reaches its target, however
+small it is beside the others. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ WEIGHTS = (3, 1, 2)
 SHARE, MOST = 1.5, 2
 #: Each source's order is cut at these many places, so that a large source is summed by many tasks.
 STRETCH_BITS = 10
+#: The schedule has 2 ** SLOT_BITS slots.
+SLOT_BITS = 14
 
 
 def order_key() -> Column:
@@ -49,6 +53,21 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                            ).select("source", "source_no", "source_size", "target")
 
 
+def schedule(targets: DataFrame) -> DataFrame:
+    """The slots that each source fills: source_no, slot (from 0), block (which of the source's blocks) and blocks."""
+    upto = F.sum("target").over(W.orderBy("source_no"))
+    scale = 2**SLOT_BITS / F.sum("target").over(W.partitionBy())
+    rows = targets.where("target > 0").select("source_no", ((upto - F.col("target")) * scale).alias("low"), (upto * scale).alias("high"))
+    # A source between two points shares the slot of the next one.
+    first = F.least(F.ceil("low"), F.lit(2**SLOT_BITS - 1))
+    last = F.least(F.greatest(F.ceil("high") - 1, first), F.lit(2**SLOT_BITS - 1))
+    points = rows.select("source_no", F.explode(F.sequence(first, last)).alias("point"))
+    # The van der Corput sequence reaches a point at the slot whose number has the point's bits in reverse order.
+    slots = points.select("source_no", F.conv(F.reverse(F.lpad(F.bin("point"), SLOT_BITS, "0")), 2, 10).cast("long").alias("slot"))
+    return slots.withColumn("block", F.row_number().over(W.partitionBy("source_no").orderBy("slot")) - 1).withColumn(
+        "blocks", F.count("*").over(W.partitionBy("source_no")))
+
+
 def mixture(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What the schedule takes of each row of ``docs``, and its sources with their targets."""
     rows = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -68,8 +87,14 @@ def mixture(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = placed.withColumn("passes", F.expr("words div greatest(source_size, 1)")).withColumn(
         "rest", F.col("words") - F.col("passes") * F.col("source_size"))
     last = F.greatest(F.least("end", "rest") - F.col("start"), F.lit(0))
-    placed = placed.withColumn("taken", F.col("size") * F.col("passes") + last).withColumn(
-        "slot", F.when(F.col("taken") > 0, F.col("start") / F.col("words")))
+    placed = placed.withColumn("taken", F.col("size") * F.col("passes") + last)
+    slots = stored(schedule(targets), "schedule")
+    counts = slots.where("block = 0").select("source_no", "blocks")
+    # How many of its source's blocks are full before the document's first word; the rest is the way into its block.
+    placed = placed.join(F.broadcast(counts), "source_no", "left").withColumn(
+        "filled", F.when(F.col("taken") > 0, F.col("start") * F.col("blocks") / F.col("words"))).withColumn("block", F.floor("filled"))
+    placed = placed.join(F.broadcast(slots.drop("blocks")), ["source_no", "block"], "left").withColumn(
+        "slot", (F.col("slot") + F.col("filled") - F.col("block")) / 2**SLOT_BITS)
     return placed.withColumn("copies", F.col("passes") + (F.col("start") < F.col("rest")).cast("long")), targets
 
 
@@ -77,8 +102,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """How many words the mixture takes of each document of ``docs`` (doc_id, text, source).
 
     Returns doc_id, size (words), source_size, target (of the source), taken (repeats counted, at most MOST
-    times the size) and slot (where the schedule first takes the document, null where it never does; each
-    repeat is source_size / target later). What is taken of a source adds up to its target, rounded to words.
+    times the size) and slot (where the schedule first takes the document, from 0 to 1, null where it never does). What is taken of a source adds up to its target, rounded to words.
     A null text has size 0 and is taken 0 times; a null source is a source of its own, the last. Repeated rows
     are taken each by itself. The result depends on the rows alone, not on their order; other columns are
     ignored; an empty table gives an empty result.

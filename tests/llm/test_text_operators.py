@@ -18,7 +18,7 @@ from pawprint.llm.packing import pack_documents, read_tokenizer
 from pawprint.llm.quality_classifier import classify_quality
 from pawprint.llm.quality_rules import rate_documents
 from pawprint.llm.secret_scan import find_secrets
-from pawprint.llm.source_mixing import mix_documents
+from pawprint.llm.source_mixing import SLOT_BITS, mix_documents, schedule
 from pawprint.llm.term_fingerprints import fingerprint_documents
 from pawprint.llm.toxic_spans import tag_toxic
 from pawprint.llm.web_archive import archive_pages
@@ -176,6 +176,34 @@ def test_small_sources_beside_a_large_one_reach_their_targets(spark):
     assert abs(sum(r.slot < 0.5 for r in large) - large[0].target / 2 / 100_000) <= 1
 
 
+def test_van_der_corput_points_choose_the_source_of_each_slot(spark):
+    targets = spark.createDataFrame([(1, 50.0), (2, 30.0), (3, 1e-6), (4, 20.0), (5, 0.0)], "source_no int, target double")
+    found = {}
+    for r in schedule(targets).collect():
+        found.setdefault(r.source_no, {})[r.block] = r.slot
+    n = 2**SLOT_BITS
+    point = lambda slot: int(f"{slot:0{SLOT_BITS}b}"[::-1], 2) / n
+    share = {1: (0, 0.5), 2: (0.5, 0.8), 4: (0.8, 1)}
+    for source, (low, high) in share.items():
+        expected = [slot for slot in range(n) if low <= point(slot) < high]
+        assert [found[source][block] for block in range(len(found[source]))] == expected
+    assert len(found[3]) == 1 and 5 not in found
+
+
+def test_documents_stand_in_slots_of_their_source(spark):
+    rows = [(i, "w " * 50, "abc"[i % 3]) for i in range(600)]
+    mixed = [r for r in mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect() if r.taken]
+    whole = sum({r.doc_id % 3: r.target for r in mixed}.values())
+    low = 0
+    for source in range(3):
+        mine = [r for r in mixed if r.doc_id % 3 == source]
+        high = low + mine[0].target / whole
+        for r in mine:
+            slot = int(r.slot * 2**SLOT_BITS + 1e-6)
+            assert low - 1e-3 <= int(f"{slot:0{SLOT_BITS}b}"[::-1], 2) / 2**SLOT_BITS <= high + 1e-3
+        low = high
+
+
 @pytest.mark.parametrize("operator", [find_secrets, rate_documents, mix_documents, fingerprint_documents,
                                       lambda d: score_texts(d, F.lit(False))])
 def test_empty_tables(spark, operator):
