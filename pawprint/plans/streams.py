@@ -13,7 +13,7 @@ from pawprint.functions.text import keyword_label
 from pawprint.functions.values import utc_day
 from pawprint.operators.feed import FEED_COLUMNS, latest_versions
 from pawprint.plans.common import LABELED_COMMENTS_SQL
-from pawprint.streaming.feed_stream import FollowedTable, audience_changes, follow, read_feed_stream, summed_changes
+from pawprint.streaming.feed_stream import FollowedTable, follow, follow_audience, read_feed_stream
 from pawprint.workspace import fresh_folder
 
 
@@ -30,8 +30,7 @@ def _follow_audience(spark: SparkSession, feed: DataFrame, key: Column, base: st
     labeled = feed.select("comment_id", "ingested_at", "userid", key.alias("key"),
                           (~F.col("is_deleted") & F.col("comment").isNotNull()).alias("counted"),
                           keyword_label("comment").alias("owner"))
-    table = FollowedTable(base or fresh_folder(spark, "audience"), summed_changes)
-    return follow(audience_changes(labeled, table.base, once), table, "append", once).where("n_comments > 0")
+    return follow_audience(labeled, base or fresh_folder(spark, "audience"), once).where("n_comments > 0")
 
 
 def comment_upsert_stream(spark: SparkSession, root: str, base: str | None = None, once: bool = False, **source) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import uuid
 
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 from pawprint.plans import audience, feed, streams
 from pawprint.sources.sinks import committed_versions
 from pawprint.sources.tables import COMMENT_LOG_SCHEMA, read_comment_log
-from pawprint.streaming.feed_stream import FollowedTable, summed_changes
+from pawprint.streaming import feed_stream
+from pawprint.streaming.feed_stream import FollowedAudience, FollowedTable, summed_changes
 from pawprint.workspace import checkpoint_root
 from tests.helpers import rows_of
 
@@ -104,3 +106,33 @@ def test_merged_folders_replace_earlier_changes(spark, tmp_path):
 def test_an_empty_feed_gives_empty_tables(spark, tmp_path):
     for job in (streams.stream_daily_owner_comments, streams.stream_keyword_label):
         assert follow_batches(spark, f"{tmp_path}/{job.__name__}", job, [[]]) == [[]]
+
+
+def test_counts_equal_the_batch_job_after_each_batch_of_random_edits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FollowedTable.__init__, "__defaults__", (2,))  # merges every second batch
+    rng = random.Random(8)  # made-up comments that change their text, user and channel, in any order of arrival
+    for i in range(5):
+        rows = {(c, h): feed_row(c, rng.choice(["u", "v", "w", None]), h, rng.choice(["my dog", "hi", None]),
+                                 rng.choice(["A", "B", None]), rng.random() < 0.2)
+                for c, h in ((rng.randrange(12), rng.randrange(9) * 5 + i) for _ in range(10))}
+        table = follow_batches(spark, str(tmp_path), streams.stream_creator_owner_audience, [list(rows.values())])[0]
+        assert table == rows_of(audience.creator_owner_audience(spark, str(tmp_path)))
+
+
+def test_a_batch_that_is_run_again_counts_once(spark, tmp_path):
+    table = FollowedAudience(str(tmp_path))
+    columns = "comment_id long, ingested_at timestamp, counted boolean, key string, userid string, owner int"
+    at = dt.datetime(2020, 1, 1)
+    batches = [[(1, at, True, "A", "u", 1), (2, at, True, "B", "u", 0)], [(1, at + dt.timedelta(1), True, "B", "u", 0)]]
+    for batch_id in (0, 0, 1, 1):
+        table.write_batch(spark.createDataFrame(batches[batch_id], columns), batch_id)
+    counts = table.counts.read(spark, StructType.fromDDL(feed_stream.KEY_CHANGE))
+    assert rows_of(counts) == [("A", 0, 0, 0, 0), ("B", 2, 0, 1, 0)]
+
+
+def test_a_batch_is_counted_without_python_workers(spark):
+    comments = spark.range(10).selectExpr("id AS comment_id", "current_timestamp() AS ingested_at", "true AS counted",
+                                          "'A' AS key", "string(id % 3) AS userid", "1 AS owner")
+    changed = feed_stream.comment_changes(comments, comments)
+    plan = feed_stream.user_changes(changed, changed)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
