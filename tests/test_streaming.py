@@ -136,3 +136,12 @@ def test_a_batch_is_counted_without_python_workers(spark):
     changed = feed_stream.comment_changes(comments, comments)
     plan = feed_stream.user_changes(changed, changed)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_a_comment_that_moves_to_another_day_is_counted_there(spark, tmp_path):
+    row = list(feed_row(1, "u", 30, "my dog"))
+    row[5] += dt.timedelta(days=1)  # posted_at
+    batches = [[feed_row(1, "u", 1, "my dog"), feed_row(2, "u", 1, "hi"), feed_row(3, None, 1, "hi")], [tuple(row)]]
+    tables = follow_batches(spark, str(tmp_path), streams.stream_daily_owner_comments, batches)
+    first, second = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    assert tables == [[(first, 3, 1, 2)], [(first, 2, 0, 2), (second, 1, 1, 1)]]
