@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ DIMS = 48
 ROUNDS = 3
 #: Words compared with as many others at a time, on average.
 BLOCK_WORDS = 8192
+#: Tokens whose pairs a task counts at a time.
+CHUNK_TOKENS = 1_000_000
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -30,21 +33,58 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _counted(texts: list[pa.Array], reach: int) -> pa.RecordBatch:
+    """(word, context, n) of some comments' tokens: each pair in one direction, and words alone without context."""
+    column = pa.concat_arrays(texts)
+    coded = column.flatten().dictionary_encode()
+    words, at = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    comment = np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
+    near = []
+    for step in range(1, reach + 1):
+        a, b = at[:-step][same := comment[:-step] == comment[step:]], at[step:][same]
+        near.append(np.minimum(a, b) * len(words) + np.maximum(a, b))
+    pairs, n_pairs = np.unique(np.concatenate(near), return_counts=True)
+    alone = pa.nulls(len(words), pa.string())
+    return pa.RecordBatch.from_arrays([
+        pa.concat_arrays([words.take(pa.array(pairs // len(words))), words]),
+        pa.concat_arrays([words.take(pa.array(pairs % len(words))), alone]),
+        pa.array(np.concatenate([n_pairs, np.bincount(at, minlength=len(words))]))], ["word", "context", "n"])
+
+
+def near_words(comments: DataFrame, reach: int) -> DataFrame:
+    """(word, context, n): how often two words stand within ``reach`` tokens, in one direction only.
+
+    Rows without context have the number of times that the word occurs. Each task counts many comments at once,
+    so that far fewer rows than pairs of tokens are left to sum.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, size = [], 0
+        for batch in batches:
+            column = batch.column(0).filter(pc.greater(pc.list_value_length(batch.column(0)), 0))
+            if len(column):
+                texts.append(column)
+                size += len(column.flatten())
+            if size >= CHUNK_TOKENS:
+                yield _counted(texts, reach)
+                texts, size = [], 0
+        if texts:
+            yield _counted(texts, reach)
+
+    parts = comments.select("tokens").mapInArrow(run, "word string, context string, n long")
+    return parts.groupBy("word", "context").agg(F.sum("n").alias("n"))
+
+
 def word_pairs(comments: DataFrame, reach: int = 5, min_count: int = 5) -> DataFrame:
     """(word, context, weight): how much more often than by chance two words stand within ``reach`` tokens.
 
     ``comments`` has tokens. The weight is the log of that ratio, and pairs below chance are left out. Only
     words that occur ``min_count`` times or more take part. Each pair appears in both directions.
     """
-    known = comments.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(
-        F.col("n") >= min_count).select("word")
-    size = F.size("tokens")
-    near = F.flatten(F.transform(F.sequence(F.lit(1), F.least(F.lit(reach), size - 1)), lambda k: F.arrays_zip(
-        F.slice("tokens", 1, size - k).alias("a"), F.slice("tokens", k + 1, size - k).alias("b"))))
-    counts = comments.where(size > 1).select(F.explode(near).alias("p")).groupBy(
-        F.col("p.a"), F.col("p.b")).agg(F.count("*").alias("n"))
-    counts = counts.select("n", F.inline(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("context")),
-                                                 F.struct(F.col("b").alias("word"), F.col("a").alias("context")))))
+    found = _stored(near_words(comments, reach), "near-words")
+    known = found.where(F.col("context").isNull() & (F.col("n") >= min_count)).select("word")
+    both = F.array(F.struct("word", "context"), F.struct(F.col("context").alias("word"), F.col("word").alias("context")))
+    counts = found.where(F.col("context").isNotNull()).select("n", F.inline(both))
     counts = _stored(counts.join(known, "word", "left_semi").join(
         known.withColumnRenamed("word", "context"), "context", "left_semi").groupBy("word", "context").agg(F.sum("n").alias("n")),
         "word-pairs")

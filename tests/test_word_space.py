@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -50,6 +51,23 @@ def test_vectors_factorise_the_pair_table(spark):
     assert np.allclose(got[:len(words)], sizes[:len(got)], atol=1e-6)
 
 
+def test_pairs_are_counted_in_chunks_and_read_the_comments_once(spark, monkeypatch):
+    comments = spark.createDataFrame(
+        [(["a", "b", "a", "a"],), (["c"],), ([],), (None,), (["b", "c", "b"],)] * 30, "tokens array<string>").repartition(2)
+    expected = Counter()
+    for (tokens,) in comments.collect():
+        for i, word in enumerate(tokens or []):
+            expected[word, None] += 1
+            for other in tokens[i + 1:i + 3]:
+                expected[min(word, other), max(word, other)] += 1
+    for chunk in (ws.CHUNK_TOKENS, 1):
+        monkeypatch.setattr(ws, "CHUNK_TOKENS", chunk)
+        got = Counter()
+        for r in ws.near_words(comments, 2).collect():
+            got[(r.word, None) if r.context is None else tuple(sorted((r.word, r.context)))] += r.n
+        assert got == expected
+
+
 def test_no_comments(spark):
     none = spark.createDataFrame([], "tokens array<string>")
     assert ws.related_words(ws.word_vectors(none, dims=4)).count() == 0
